@@ -1,0 +1,89 @@
+"""The shared folder for intermediate tables and default outputs, and the few file calls needed.
+
+Paths go through Hadoop's file system layer, so anything Spark can read works: HDFS, S3, GCS or a
+shared mount.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, unless it is there already."""
+    files, location = _locate(spark, path)
+    files.createNewFile(location)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside ``path``, by name; none if it does not exist."""
+    files, location = _locate(spark, path)
+    entries = files.listStatus(location) if files.exists(location) else []
+    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
+
+@contextmanager
+def folder_kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that is removed again if the block ends without an error."""
+    path = f"{parent}/{uuid4().hex}"
+    yield path
+    files, location = _locate(spark, path)
+    files.delete(location, True)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfline-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder in the shared workspace that nothing else uses."""
+    return f"{shared_root(spark)}/shelfline/{label}-{uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """The caller's chosen output path, or a new folder in the shared workspace."""
+    return chosen or new_folder(spark, label)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table, which survives the loss of executors.
+
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "intermediate")
+    rows.write.parquet(path)
+    files, location = _locate(spark, path)
+    files.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
