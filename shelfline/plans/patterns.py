@@ -57,14 +57,14 @@ def demand_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     fewer than two selling days is ``too_few``.
     """
     is_demand = F.col("sales") > 0
-    days = series_days(read_sales_panel(spark, data_dir).where("sales IS NOT NULL"))
+    days = series_days(read_sales_panel(spark, data_dir))
     demand = F.when(is_demand, F.col("sales").cast("decimal(16, 0)"))
     sums = (
         days.withColumn("has_started", F.bool_or(is_demand).over(so_far(SERIES_KEYS)))
         .groupBy("id")
         .agg(
             F.count(demand).alias("demand_days"),
-            F.count_if("has_started").alias("active_days"),
+            F.count(F.when(F.col("has_started"), F.col("sales"))).alias("active_days"),
             F.sum(demand).cast("decimal(18, 0)").alias("total"),
             F.sum(demand * demand).alias("squares"),
         )

@@ -1,4 +1,6 @@
-"""Spark sessions for running the jobs. The jobs themselves accept any session and never alter it."""
+"""Spark sessions for running the jobs, which accept any session and leave its settings alone."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +19,15 @@ def job_session(app_name: str = "shelfline") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "8g", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, sized for tables of up to some tens of millions of rows."""
     single_machine = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
         "spark.sql.shuffle.partitions": "8",
         # Sales compress so well that a file of a few megabytes is worth several tasks.
         "spark.sql.files.openCostInBytes": "256k",
@@ -29,4 +36,4 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("shelfline")
-    return builder.config(map=_SETTINGS | single_machine).getOrCreate()
+    return builder.config(map={**_SETTINGS, **single_machine, **(overrides or {})}).getOrCreate()
