@@ -11,10 +11,12 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from shelfline.columns import MONTH_FOLDERS
 from shelfline.functions.dates import date_parts
+from shelfline.functions.parsing import lenient_number
 from shelfline.operators.series import distinct_days
 from shelfline.operators.updates import apply_changes, winning_changes
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.tables import table_path
+from shelfline.sources.workspace import subfolders
 
 _CHANGE_FIELDS = (StructField("update_id", LongType()), StructField("deleted", BooleanType()))
 
@@ -32,10 +34,16 @@ def read_panel_with_changes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a panel file or folder. Dates stored as text or timestamps are typed."""
+    """The current rows of a panel file or folder.
+
+    Other tools may store dates as text or timestamps and missing sales as NaN; both are repaired.
+    """
     rows = read_panel_with_changes(spark, path).where("deleted IS NOT TRUE").drop("deleted")
-    if dict(rows.dtypes)["date"] != "date":
+    types = dict(rows.dtypes)
+    if types["date"] != "date":
         rows = rows.withColumn("date", F.col("date").try_cast("date")).dropna(subset="date")
+    if types["sales"] in ("string", "float", "double"):
+        rows = rows.withColumn("sales", lenient_number(F.col("sales")))
     return rows
 
 
@@ -49,9 +57,14 @@ def write_panel(rows: DataFrame, path: str, replace_all: bool = False) -> None:
 
     Only those months are replaced, unless ``replace_all``.
     """
-    table = panel_table(rows.sparkSession, path)
-    write = table.overwrite if replace_all else table.replace_folders
-    write(rows.withColumns(date_parts(*MONTH_FOLDERS)))
+    table, dated = panel_table(rows.sparkSession, path), rows.withColumns(date_parts(*MONTH_FOLDERS))
+    if replace_all:
+        table.overwrite(dated)
+    else:
+        table.replace_folders(dated)
+    if not subfolders(rows.sparkSession, path):
+        # Readers take the columns from a file, so even a panel without rows needs one.
+        table.empty_folder("year=1970/month=1", like=dated)
 
 
 def start_panel(rows: DataFrame, path: str) -> None:

@@ -49,3 +49,14 @@ def make_dir(tmp_path_factory):
         return sample_data.write_tables(tmp_path_factory.mktemp("data"), **tables)
 
     return make
+
+
+@pytest.fixture
+def panel_of(spark):
+    """Turn lists of panel rows into one DataFrame."""
+
+    def build(*series):
+        rows = [row for one in series for row in one]
+        return spark.createDataFrame(sample_data.to_arrow("sales_panel", rows))
+
+    return build
