@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, fields
 from pathlib import Path
 
-from shelfline.columns import HORIZON
+from shelfline.columns import HORIZON, quoted
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +44,11 @@ class FeedConfig:
         if min(self.n_splits, self.horizon, *self.lags, *self.rolling_windows) < 1:
             raise ValueError("n_splits, horizon, lags and rolling_windows must be at least 1")
 
+    @property
+    def keys(self) -> list[str]:
+        """``id_cols`` as operators take them, quoted since headers may hold dots or spaces."""
+        return [quoted(name) for name in self.id_cols]
+
     @classmethod
     def from_yaml(cls, path: str) -> "FeedConfig":
         """Load settings from a YAML file that groups them in sections, as ``config.yaml`` does."""

@@ -7,54 +7,39 @@ would flatter a model that skipped the hard ones. Filter first to score only com
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What the percentage errors use to keep a zero actual from dividing by zero.
-PERCENT_FLOOR = 1e-9
-PERCENT_OFFSET = 1e-5
+# What each metric averages over the days; RMSE then takes the root. The small constants keep a zero
+# actual from dividing by zero. Such days still count, and make both forms of MAPE enormous.
+_DAILY_TERMS = {
+    "mae": "abs({actual} - {pred})",
+    "rmse": "({actual} - {pred}) * ({actual} - {pred})",
+    "mape": "100 * abs({actual} - {pred}) / greatest(abs({actual}), 1e-9)",
+    "smape": "200 * abs({actual} - {pred}) / (abs({actual}) + abs({pred}) + 1e-9)",
+    "mape_offset": "try_divide(100 * abs({actual} - {pred}), abs({actual} + 1e-5))",
+}
 
 STANDARD_METRICS = ("mae", "rmse", "mape", "smape")
 
 
-def _miss(actual: str, pred: str) -> Column:
-    return F.abs(F.col(actual).cast("double") - F.col(pred))
+def _from_mean(name: str, mean: str) -> Column:
+    return F.expr(f"sqrt({mean})" if name == "rmse" else mean)
 
 
-def _mean_of_all(term: Column) -> Column:
-    return F.when(F.count(term) == F.count("*"), F.avg(term))
-
-
-def mae(actual: str = "sales", pred: str = "pred") -> Column:
-    """Mean absolute error."""
-    return _mean_of_all(_miss(actual, pred))
-
-
-def rmse(actual: str = "sales", pred: str = "pred") -> Column:
-    """Root mean squared error."""
-    miss = _miss(actual, pred)
-    return F.sqrt(_mean_of_all(miss * miss))
-
-
-def mape(actual: str = "sales", pred: str = "pred", floor: float = PERCENT_FLOOR) -> Column:
-    """Mean absolute percentage error. Zero actuals count, and make it enormous."""
-    return _mean_of_all(100 * _miss(actual, pred) / F.greatest(F.abs(actual), F.lit(floor)))
-
-
-def smape(actual: str = "sales", pred: str = "pred", floor: float = PERCENT_FLOOR) -> Column:
-    """Symmetric percentage error, from 0 to 200."""
-    return _mean_of_all(200 * _miss(actual, pred) / (F.abs(actual) + F.abs(pred) + floor))
-
-
-def mape_offset(actual: str = "sales", pred: str = "pred") -> Column:
-    """Percentage error that shifts the actual by a small offset instead of flooring it."""
-    shifted = F.abs(F.col(actual) + PERCENT_OFFSET)
-    return _mean_of_all(F.try_divide(100 * _miss(actual, pred), shifted))
-
-
-_BY_NAME = {metric.__name__: metric for metric in (mae, rmse, mape, smape, mape_offset)}
+def metric(name: str, pred: str = "pred", actual: str = "sales") -> Column:
+    """``mae``, ``rmse``, ``mape``, ``smape`` (0 to 200) or ``mape_offset``, as an aggregate."""
+    term = _DAILY_TERMS[name].format(actual=f"double({actual})", pred=pred)
+    return _from_mean(name, f"CASE WHEN count({actual}, {pred}) = count(*) THEN avg({term}) END")
 
 
 def scores(*names: str) -> list[Column]:
     """The named metrics of ``pred`` against ``sales``, each under its own name."""
-    return [_BY_NAME[name]().alias(name) for name in names]
+    return [metric(name).alias(name) for name in names]
+
+
+def array_metric(name: str, days: str, pred: str = "day.pred") -> Column:
+    """A metric within one row, over the array column ``days`` whose entries are called ``day``."""
+    term = _DAILY_TERMS[name].format(actual="double(day.sales)", pred=pred)
+    total = f"aggregate({days}, 0D, (total, day) -> total + {term})"
+    return _from_mean(name, f"try_divide({total}, size({days}))")
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -12,11 +12,6 @@ def by_date(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date")
 
 
-def between_days(keys: Sequence[str], first: int, last: int) -> WindowSpec:
-    """Each series from ``first`` to ``last`` calendar days after the current row."""
-    return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(first, last)
-
-
 def so_far(keys: Sequence[str], include_current: bool = True) -> WindowSpec:
     """Each series from its first row up to the current one."""
     return by_date(keys).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
@@ -45,15 +40,22 @@ def running_sales(keys: Sequence[str], include_current: bool = True) -> Column:
     """
     total = F.sum("sales").over(so_far(keys, include_current))
     if include_current:
-        return F.when(F.col("sales").isNotNull(), total)
+        return F.when(F.isnotnull("sales"), total)
     return F.coalesce(total, F.lit(0))
 
 
+def _bound(steps: int | None, unbounded: str) -> str:
+    if steps is None:
+        return f"UNBOUNDED {unbounded}"
+    return f"{-steps} PRECEDING" if steps < 0 else f"{steps} FOLLOWING"
+
+
 @dataclass(frozen=True)
 class Span:
-    """The sales from ``first`` to ``last`` steps after the current row; negative is earlier.
+    """A series from ``first`` to ``last`` steps after the current row; negative is earlier.
 
-    Steps are rows, or calendar days if ``in_days``. Statistics skip null sales.
+    Steps are rows, or calendar days if ``in_days``, and ``None`` is that end of the series.
+    Statistics are of ``sales`` and skip nulls.
 
     Spark adds up a sliding frame afresh for every row. For ``whole_units`` a span's total is taken
     as the difference of two running totals instead, which is exact and costs the same at any
@@ -61,50 +63,60 @@ class Span:
     """
 
     keys: Sequence[str]
-    first: int
-    last: int
+    first: int | None
+    last: int | None
     in_days: bool = False
     whole_units: bool = True
 
-    def count(self) -> Column:
-        """How many of the span's rows have sales."""
-        return self._total(F.count("sales"))
+    def aggregate(self, function: str) -> Column:
+        """Any SQL aggregate, such as ``max(sales)``, over the span."""
+        return F.expr(self._over(function, self.first, self.last))
 
     def is_full(self) -> Column:
         """Whether every step of the span exists and has sales."""
-        return self.count() == self.last - self.first + 1
-
-    def total(self) -> Column:
-        """The sum, which is 0 or null without values."""
-        if not self.whole_units:
-            return F.sum("sales").over(self._frame(self.first, self.last))
-        return self._total(F.sum("sales"))
-
-    def mean(self) -> Column:
-        """The mean, null without values."""
-        if self.first == self.last:
-            return F.avg("sales").over(self._frame(self.first, self.last))
-        return F.try_divide(self.total(), self.count())
-
-    def std(self, count: Column | None = None) -> Column:
-        """The sample standard deviation, null with fewer than two values.
-
-        A caller that knows the ``count`` of values can save Spark from counting them.
-        """
-        if not self.whole_units:
-            return F.stddev_samp("sales").over(self._frame(self.first, self.last))
-        count = self.count() if count is None else count
-        # Decimals, because squared bulk orders overflow a long.
-        units, total = F.col("sales").cast("decimal(18, 0)"), self.total().cast("decimal(18, 0)")
-        spread = self._total(F.sum(units * units)) * count - total * total
-        return F.sqrt(F.try_divide(spread.cast("double"), count * (count - 1)))
-
-    def _total(self, aggregate: Column) -> Column:
-        through_last = aggregate.over(self._frame(Window.unboundedPreceding, self.last))
-        before_first = aggregate.over(self._frame(Window.unboundedPreceding, self.first - 1))
-        return through_last - F.coalesce(before_first, F.lit(0))
-
-    def _frame(self, first: int, last: int) -> WindowSpec:
-        if self.in_days:
-            return between_days(self.keys, first, last)
-        return by_date(self.keys).rowsBetween(first, last)
+        return F.expr(f"{self._count} = {self._length}")
+
+    def mean(self, only_full: bool = False) -> Column:
+        """The mean; null without values, or with ``only_full`` unless every step has one."""
+        if only_full:
+            return self._if_full(f"{self._total} / {self._length}")
+        return F.expr(f"try_divide({self._total}, {self._count})")
+
+    def std(self, only_full: bool = False) -> Column:
+        """The sample standard deviation; null with fewer than two values, or as for ``mean``."""
+        count = self._length if only_full else self._count
+        if self.whole_units:
+            # Decimals, because squared bulk orders overflow a long.
+            units, total = (f"cast({value} AS decimal(18, 0))" for value in ("sales", self._total))
+            spread = f"{self._difference(f'sum({units} * {units})')} * {count} - {total} * {total}"
+            std = f"sqrt(try_divide(double({spread}), {count} * ({count} - 1)))"
+        else:
+            std = self._over("stddev_samp(sales)", self.first, self.last)
+        return self._if_full(std) if only_full else F.expr(std)
+
+    @property
+    def _length(self) -> int:
+        return self.last - self.first + 1
+
+    @property
+    def _count(self) -> str:
+        return self._difference("count(sales)")
+
+    @property
+    def _total(self) -> str:
+        if self.whole_units:
+            return self._difference("sum(sales)")
+        return self._over("sum(sales)", self.first, self.last)
+
+    def _if_full(self, value: str) -> Column:
+        return F.expr(f"CASE WHEN {self._count} = {self._length} THEN {value} END")
+
+    def _difference(self, function: str) -> str:
+        before = self._over(function, None, self.first - 1) if self.first is not None else "0"
+        return f"({self._over(function, None, self.last)} - coalesce({before}, 0))"
+
+    def _over(self, function: str, first: int | None, last: int | None) -> str:
+        series = f"PARTITION BY {', '.join(self.keys)} " if self.keys else ""
+        frame = f"BETWEEN {_bound(first, 'PRECEDING')} AND {_bound(last, 'FOLLOWING')}"
+        unit = "RANGE" if self.in_days else "ROWS"
+        return f"{function} OVER ({series}ORDER BY date {unit} {frame})"

@@ -7,13 +7,13 @@ share one shuffle and one sort, and Spark drops the features that a caller does
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfline.columns import EXPORT_KEYS, HORIZON, SERIES_KEYS
 from shelfline.functions.dates import BENEFIT_FLAGS, EVENT_NAME, date_parts
-from shelfline.functions.windows import Span, between_days, change, lagged, running_sales
+from shelfline.functions.windows import Span, change, lagged, running_sales
 from shelfline.operators.cleaning import is_complete
 from shelfline.operators.occasions import with_occasions
 from shelfline.operators.series import series_days
@@ -82,14 +82,12 @@ def rolling_mean(
 ) -> Column:
     """The mean of the ``rows`` rows before this one, null unless all exist and have sales."""
     last = 0 if include_current else -1
-    span = _span(days, keys, last - rows + 1, last)
-    return F.when(span.is_full(), span.total() / rows)
+    return _span(days, keys, last - rows + 1, last).mean(only_full=True)
 
 
 def rolling_std(days: DataFrame, rows: int, keys: Sequence[str] = SERIES_KEYS) -> Column:
     """The sample standard deviation of the same rows as ``rolling_mean``."""
-    span = _span(days, keys, -rows, -1)
-    return F.when(span.is_full(), span.std(F.lit(rows)))
+    return _span(days, keys, -rows, -1).std(only_full=True)
 
 
 def has_full_past(rows: int, keys: Sequence[str] = SERIES_KEYS) -> Column:
@@ -107,22 +105,26 @@ def with_sales_features(days: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
             "cum_sales": running_sales(keys),
         }
     )
-    level, spread = F.col("roll_28"), F.coalesce("roll_std_28", F.lit(0.0))
-    relative = {"z_7_28": F.try_divide(F.col("lag_7") - level, spread + RATIO_OFFSET)}
+    relative = {"z_7_28": f"try_divide(lag_7 - roll_28, coalesce(roll_std_28, 0) + {RATIO_OFFSET})"}
     for rows in (7, 14, 28):
-        relative[f"lag{rows}_over_roll28"] = F.try_divide(f"lag_{rows}", level + RATIO_OFFSET)
-        relative[f"mom_{rows}_28"] = F.col(f"lag_{rows}") - level
-    return windowed.withColumns(relative)
+        relative[f"lag{rows}_over_roll28"] = f"try_divide(lag_{rows}, roll_28 + {RATIO_OFFSET})"
+        relative[f"mom_{rows}_28"] = f"lag_{rows} - roll_28"
+    return windowed.selectExpr("*", *(f"{value} AS {name}" for name, value in relative.items()))
 
 
 def panel_feature_rows(panel: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """Every day of every series, warm-up included, with the features of all feature sets."""
-    needed = {"state_id"}
-    if calendar is None:
-        own = {EVENT_NAME, "snap", *BENEFIT_FLAGS.values()} & set(map(str.lower, panel.columns))
-        needed = own and own | needed
-    days = series_days(panel, carry=[name for name in panel.columns if name.lower() in needed])
-    return with_occasions(with_sales_features(days), calendar).withColumns(date_parts(*_DATE_PARTS))
+    """Every day of every series, warm-up included, with the features of all feature sets.
+
+    Without a calendar, events and benefit days come from the panel's own columns, if it has them.
+    """
+    occasion_columns = {EVENT_NAME, "snap", *BENEFIT_FLAGS.values()}
+    own = [name for name in panel.columns if name.lower() in occasion_columns]
+    if calendar is not None:
+        carry = ["state_id"]
+    else:
+        carry = ["state_id", *own] if own else []
+    rows = with_sales_features(series_days(panel, carry=carry))
+    return with_occasions(rows, calendar).withColumns(date_parts(*_DATE_PARTS))
 
 
 def past_warm_up() -> Column:
@@ -189,13 +191,13 @@ def horizon_safe_features(days: DataFrame) -> FeatureMatrix:
     def ending(days_back: int, length: int) -> Span:
         return _span(days, SERIES_KEYS, -days_back - length + 1, -days_back, in_days=True)
 
-    known = between_days(SERIES_KEYS, Window.unboundedPreceding, -HORIZON)
-    last_sale = F.max(F.when(F.col("sales") > 0, F.col("date"))).over(known)
+    known = Span(SERIES_KEYS, None, -HORIZON, in_days=True)
+    last_sale = known.aggregate("max(if(sales > 0, date, NULL))")
     features = {
-        **{f"lag_{back}": ending(back, 1).mean() for back in (28, 35, 42, 364)},
+        **{f"lag_{back}": ending(back, 1).aggregate("avg(sales)") for back in (28, 35, 42, 364)},
         **{f"mean_{length}": ending(HORIZON, length).mean() for length in (7, 28, 56)},
         "std_28": ending(HORIZON, 28).std(),
-        "prior_sales": F.coalesce(F.sum("sales").over(known), F.lit(0)),
+        "prior_sales": F.coalesce(known.aggregate("sum(sales)"), F.lit(0)),
         "days_since_sale": F.datediff("date", last_sale) - HORIZON,
     }
     return FeatureMatrix(days.withColumns(features), tuple(features))

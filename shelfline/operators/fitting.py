@@ -5,6 +5,7 @@ per model that holds its examples. Such a row has at most one example per calend
 small however large the panel is.
 """
 
+import math
 import time
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.metrics import scores
+from shelfline.functions.metrics import array_metric
 from shelfline.learners.base import Fit, Learner, Problem
 
 TOO_SHORT = "too_short"
@@ -123,7 +124,7 @@ def fit_models(splits: DataFrame, recipes: Mapping[str, Recipe], expected_fits:
     )
     labels = splits.drop("train", "test", "train_rows", "test_rows").columns
     cores = splits.sparkSession.sparkContext.defaultParallelism
-    waves = -(-expected_fits // (cores * _FITS_PER_TASK))
+    waves = math.ceil(expected_fits / (cores * _FITS_PER_TASK))
     return (
         splits.select(*labels, "train", "test")
         .repartition(max(1, min(expected_fits, waves * cores)))
@@ -154,6 +155,5 @@ def coefficient_columns(features: Sequence[str]) -> list[Column]:
 
 def score_fits(fits: DataFrame, metrics: Sequence[str] = ("rmse", "mae")) -> DataFrame:
     """Replace each fit's predictions with their scores, which are null for a failed fit."""
-    others = fits.drop("predictions").columns
-    days = fits.select(*others, F.inline_outer("predictions"))
-    return days.groupBy(*others).agg(*scores(*metrics))
+    scored = fits.withColumns({name: array_metric(name, "predictions") for name in metrics})
+    return scored.drop("predictions")

@@ -87,6 +87,12 @@ def distinct_days(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unmask_days(month_masks(panel, columns))
 
 
+def without_copies(panel: DataFrame) -> DataFrame:
+    """One row per ``id`` and ``date``, with all the panel's columns."""
+    others = [name for name in panel.columns if name not in ("id", "date")]
+    return distinct_days(panel, others).select(*panel.columns)
+
+
 def sales_frequencies(panel: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """On how many ``days`` of a month a series had each ``sales`` value, and the ``units`` sold."""
     days = F.bit_count("day_mask").cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.columns import HIERARCHY, SERIES_KEYS
-from shelfline.functions.metrics import STANDARD_METRICS, best_first, mae, scores, sum_or_zero
+from shelfline.functions.metrics import STANDARD_METRICS, best_first, metric, scores, sum_or_zero
 from shelfline.functions.windows import by_date, so_far
 from shelfline.operators.actuals import distinct_forecasts, scored_pairs, with_actuals
 from shelfline.operators.asof import join_as_of
@@ -15,8 +15,8 @@ from shelfline.operators.hierarchy import at_levels
 from shelfline.operators.prices import PRICE_KEYS, with_week_price
 from shelfline.operators.ranking import with_position
 from shelfline.operators.selection import in_dates_of, series_in
-from shelfline.operators.series import distinct_days, series_days
-from shelfline.sources.csv_files import write_ranking
+from shelfline.operators.series import distinct_days, histories
+from shelfline.sources.csv_files import write_csv
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import publish, read_table
 from shelfline.sources.workspace import output_folder
@@ -41,7 +41,8 @@ def _origins(log: DataFrame) -> DataFrame:
 
 def _known_sales(log: DataFrame, panel: DataFrame) -> DataFrame:
     """The days with sales of the series that have forecasts."""
-    return series_days(series_in(panel.where("sales IS NOT NULL"), log))
+    known = histories(panel.where("sales IS NOT NULL"))
+    return series_in(known, log).select("id", F.inline("history"))
 
 
 def _at_origins(log: DataFrame, daily: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("pairs"),
         *scores("mae", "rmse"),
         F.avg(F.col("pred") - F.col("sales")).alias("bias"),
-        mae(pred="naive").alias("naive_mae"),
+        metric("mae", pred="naive").alias("naive_mae"),
     )
     return by_step.withColumn("relative_mae", F.try_divide("mae", "naive_mae"))
 
@@ -123,7 +124,7 @@ def _recent_revenue(log: DataFrame, panel: DataFrame, sell_prices: DataFrame) ->
     """Per series and origin, the ``revenue`` of the 28 days that end on the origin."""
     period = F.explode(F.sequence(F.date_sub("origin_date", 27), "origin_date")).alias("date")
     periods = log.select("origin_date").distinct().select("origin_date", period)
-    days = distinct_days(series_in(in_dates_of(panel, periods), log), [*PRICE_KEYS, "sales"])
+    days = series_in(distinct_days(in_dates_of(panel, periods), [*PRICE_KEYS, "sales"]), log)
     revenue = sum_or_zero(F.col("sales") * F.col("sell_price")).alias("revenue")
     in_periods = with_week_price(days, sell_prices).join(periods, "date")
     return in_periods.groupBy("id", "origin_date").agg(revenue)
@@ -176,7 +177,7 @@ def series_leaderboard(
     ranked = with_position(entries, [best_first(), "id"], "rank", groups=["model"])
     leaderboard = ranked.select("model", "id", "rank", "pairs", "rmse", "error")
     path = f"{output_folder(spark, output_dir, 'leaderboard')}/leaderboard"
-    write_ranking(leaderboard, path, ["model", "rank"])
+    write_csv(leaderboard.orderBy("model", "rank"), path)
     return leaderboard
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.columns import EXPORT_KEYS, HORIZON
 from shelfline.config import FeedConfig
 from shelfline.functions.arrays import array_mean
-from shelfline.functions.metrics import scores
+from shelfline.functions.metrics import array_metric, scores
 from shelfline.learners.base import Learner
 from shelfline.learners.presets import PRICE_MODELS, TOTAL_MODELS
 from shelfline.operators.baselines import rank_models
@@ -44,10 +44,9 @@ def cross_validate_total(
     )
     recipes = {name: Recipe(each, matrix.names, F.lit(True)) for name, each in learners.items()}
     folds = with_parts(expanding_folds(gather_examples(matrix.rows, [], recipes), config.n_splits))
-    flat_squares = F.transform("test.sales", lambda sales: F.pow(sales - F.col("train_mean"), 2))
     folds = (
         folds.withColumn("train_mean", array_mean(F.col("train.sales")))
-        .withColumn("flat_rmse", F.sqrt(array_mean(flat_squares)))
+        .withColumn("flat_rmse", array_metric("rmse", "test", pred="train_mean"))
         .drop("train_mean")
     )
     scored = score_fits(fit_models(folds, recipes, config.n_splits * len(recipes)))

@@ -17,9 +17,11 @@ from shelfline.operators.ranking import with_position
 from shelfline.operators.reshape import fill_absent_days, melt, to_panel, with_calendar
 from shelfline.operators.selection import (
     date_bounds,
+    first_ids,
     in_date_range,
     in_month_folders,
     listed_series,
+    series_in,
 )
 from shelfline.operators.series import distinct_days, month_masks, unmask_days
 from shelfline.sources import csv_files
@@ -41,15 +43,19 @@ def curate_sales(
     calendar_path: str,
     panel_path: str,
     extra_calendar_columns: Sequence[str] = (),
+    max_series: int | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Turn the wide sales CSV and the calendar CSV into the stored long panel, and return it.
 
     Only the months that the file covers are replaced, so the job can simply be run again after a
     stop. Pass the event and food-benefit columns as ``extra_calendar_columns`` to keep them on the
-    panel. Every input split holds whole series and fills all months, so nothing is shuffled.
+    panel, and ``max_series`` for a dry run on the first few ids. Every input split holds whole
+    series and fills all months, so nothing is shuffled.
     """
     wide = csv_files.read_wide_sales(spark, wide_path, multiline)
+    if max_series is not None:
+        wide = series_in(wide, first_ids(wide, max_series))
     calendar = csv_files.read_calendar(spark, calendar_path, extra_calendar_columns)
     long_rows = to_panel(wide, calendar)
     table = panel_table(spark, panel_path)
@@ -72,8 +78,8 @@ def load_sales_csv(spark: SparkSession, config: FeedConfig) -> DataFrame:
     """Load sales postings into a typed table sorted by date, setting aside those without one."""
     # Stored first, because a sort samples its input and would parse the text twice.
     postings = materialize(accept_postings(spark, config))
-    # The hash lets one very busy day spread over several tasks.
-    spread = F.xxhash64(*postings.columns, "_metadata.row_index")
+    # Hashing each row's place in the files lets one very busy day spread over several tasks.
+    spread = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     ordered = postings.repartitionByRange("date", spread).sortWithinPartitions("date")
     return write_table(ordered, output_folder(spark, config.processed_path, "sales_postings"))
 

@@ -111,7 +111,7 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every series into a centred weekly trend, a weekday pattern and a remainder."""
     week = Span(SERIES_KEYS, -3, 3, in_days=True)
     days = series_days(read_sales_panel(spark, data_dir))
-    trended = days.withColumn("trend", F.when(week.is_full(), week.total() / 7))
+    trended = days.withColumn("trend", week.mean(only_full=True))
 
     whole = whole_series(SERIES_KEYS)
     detrended, dow = F.col("sales") - F.col("trend"), F.weekday("date")

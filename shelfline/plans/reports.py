@@ -12,7 +12,13 @@ from shelfline.operators.hierarchy import at_levels
 from shelfline.operators.prices import PRICE_KEYS, with_week_price
 from shelfline.operators.ranking import with_position
 from shelfline.operators.selection import best_sellers, best_selling_first, series_in
-from shelfline.operators.series import mean_sales, month_masks, sales_frequencies
+from shelfline.operators.series import (
+    mean_sales,
+    month_masks,
+    sales_frequencies,
+    unmask_days,
+    without_copies,
+)
 from shelfline.sources.panel import read_sales_panel, write_panel
 from shelfline.sources.tables import publish, read_table
 from shelfline.sources.workspace import materialize, output_folder
@@ -32,8 +38,11 @@ def top_series_history(spark: SparkSession, data_dir: str, count: int = 10) -> D
     pair = ["store_id", "id"]
     # Spark keeps only each task's best rows ahead of the shuffle, so a large store is no burden.
     rank = F.row_number().over(Window.partitionBy("store_id").orderBy(*best_selling_first()))
-    leaders = mean_sales(panel, pair).withColumn("rank", rank).where(F.col("rank") <= count)
-    return panel.join(leaders, pair).select(*pair, "rank", "mean_sales", "date", "sales").distinct()
+    ranked = mean_sales(panel, pair).withColumn("rank", rank)
+    # Stored, so that Spark knows their size and can filter the panel by them without a shuffle.
+    leaders = materialize(ranked.where(F.col("rank") <= count))
+    masks = series_in(month_masks(panel, ["store_id", "sales"]), leaders, pair)
+    return unmask_days(masks.join(leaders, pair)).select(*pair, "rank", "mean_sales", "date", "sales")
 
 
 def sales_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,12 +148,12 @@ def sample_series(
         .groupBy("id")
         .agg(F.min("dept_id").alias("dept_id"), F.sum(F.bit_count("day_mask")).alias("days"))
     )
-    # A decimal, because a tenth of 30 in floating point rounds up to 4.
+    # A decimal, because 7% of 100 is just over 7 in floating point and would become 8.
     quota = F.ceil(F.count("*") * F.lit(Decimal(str(fraction)))).alias("quota")
     drawn = with_position(series, [F.xxhash64(F.lit(seed), "id"), "id"], "draw", ["dept_id"])
     sample = drawn.join(series.groupBy("dept_id").agg(quota), "dept_id").select(
         "id", "dept_id", "days", (F.col("draw") <= F.col("quota")).alias("chosen")
     )
     path = f"{output_folder(spark, output_dir, 'sample')}/sales_panel.parquet"
-    write_panel(series_in(panel, sample.where("chosen")), path, replace_all=True)
+    write_panel(series_in(without_copies(panel), sample.where("chosen")), path, replace_all=True)
     return sample

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.columns import (
@@ -16,6 +16,7 @@ from shelfline.columns import (
 )
 from shelfline.functions.dates import BENEFIT_FLAGS
 from shelfline.functions.parsing import NULL_MARKER
+from shelfline.operators.ranking import with_position
 
 # Quotes are doubled inside quoted cells. A null value that no cell holds keeps "" apart from null.
 READ_OPTIONS = {"escape": '"', "nullValue": "\x00"}
@@ -110,12 +111,18 @@ def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> D
     return read_csv(rows.sparkSession, path, rows.schema, multiLine=True)
 
 
-def write_ranking(ranked: DataFrame, path: str, order: Sequence[str] = ("rank",)) -> None:
-    """Write an already computed ranking: one CSV file, or ordered parts if too long for one."""
-    if ranked.count() <= SINGLE_FILE_ROWS:
-        write_report(ranked, path, order)
-    else:
-        write_csv(ranked.orderBy(*order), path)
+def write_ranking(scored: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``rank``, write the rows in that order and return them.
+
+    The ranking is one CSV file, or, if it is too long for that, is ranked and written in ordered
+    parts. ``scored`` is counted first, so it should be a stored table.
+    """
+    if scored.count() <= SINGLE_FILE_ROWS:
+        rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return write_report(scored.withColumn("rank", rank), path, ["rank"])
+    ranked = with_position(scored, order, "rank")
+    write_csv(ranked.orderBy("rank"), path)
+    return ranked
 
 
 def write_series_files(predictions: DataFrame, path: str) -> None:

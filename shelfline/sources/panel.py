@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from shelfline.columns import MONTH_FOLDERS
 from shelfline.functions.dates import date_parts
 from shelfline.functions.parsing import lenient_number
-from shelfline.operators.series import distinct_days
+from shelfline.operators.series import without_copies
 from shelfline.operators.updates import apply_changes, winning_changes
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.tables import table_path
@@ -70,8 +70,7 @@ def write_panel(rows: DataFrame, path: str, replace_all: bool = False) -> None:
 def start_panel(rows: DataFrame, path: str) -> None:
     """Store ``rows`` without repeats as the panel at ``path``, unless one is there already."""
     if not panel_table(rows.sparkSession, path).is_written():
-        others = [name for name in rows.columns if name not in ("id", "date", *MONTH_FOLDERS)]
-        write_panel(distinct_days(rows, others), path)
+        write_panel(without_copies(rows), path)
 
 
 def merge_updates(updates: DataFrame, path: str) -> None:

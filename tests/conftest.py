@@ -22,6 +22,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps tiny tables in several partitions, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    return session
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     """The smallest copy of the invented chain's tables."""

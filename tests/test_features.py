@@ -1,6 +1,5 @@
 """What features may and may not depend on."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

@@ -58,6 +58,11 @@ def test_curation_replaces_only_the_months_it_touches(curate):
         assert rows_of(panel, "d", "sales") == [("d_1", 1), ("d_3", 5)]
 
 
+def test_a_dry_run_curates_the_first_ids(curate):
+    lines = ([*keys(name).values(), 1] for name in "cab")
+    assert rows_of(curate(["d_1"], *lines, max_series=2), "id") == [("a",), ("b",)]
+
+
 def test_curation_fails_on_a_missing_column_or_an_unreadable_cell(curate):
     with pytest.raises(ValueError, match="state_id"):
         curate(["d_1"], header=PANEL_KEYS[:-1])

@@ -92,11 +92,8 @@ def test_as_of_join_takes_the_latest_row_even_if_its_value_is_null(spark):
 
 
 @pytest.mark.parametrize("groups", [[], ["group"]])
-def test_positions_run_without_gaps_across_many_blocks(spark, groups):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "7")
-    table = session.range(500).selectExpr(
+def test_positions_run_without_gaps_across_many_blocks(uncoalesced, groups):
+    table = uncoalesced.range(500).selectExpr(
         "if(id % 10 < 7, 'hot', string(id % 10)) AS group", "nullif(id * 37 % 11, 3) AS score", "id"
     )
     ranked = with_position(table, [F.desc_nulls_last("score"), "id"], "position", groups).toPandas()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfline.plans import accuracy, backtests, features, forecasts, ingest, patterns, quality, reports
+from shelfline.plans import accuracy, backtests, features, forecasts, ingest, patterns, quality, runs
 
 
 @pytest.fixture
@@ -42,10 +42,10 @@ def test_series_are_shuffled_once_after_losing_their_copies(plan_of, job):
     assert "Python" not in plan and "SinglePartition" not in plan
 
 
-def test_all_features_come_from_one_window_over_four_columns(plan_of):
+def test_all_features_come_from_one_window_over_only_the_needed_columns(plan_of):
     plan = plan_of(features.features_ratios_momentum)
     assert plan.count("- Window ") == 1 and "BroadcastHashJoin" in plan
-    assert "ReadSchema: struct<id:string,state_id:string,sales:bigint,date:date>" in plan
+    assert "struct<id:string,state_id:string,sales:bigint,date:date,deleted:boolean>" in plan
 
 
 def test_reshaping_shuffles_nothing(plan_of):
@@ -73,5 +73,5 @@ def test_scoring_reads_only_the_forecast_period_of_the_panel(plan_of):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date,", scan)
 
 
-def test_a_stores_best_sellers_are_thinned_out_before_the_shuffle(plan_of):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(reports.top_series_history))
+def test_a_series_runs_are_thinned_out_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(runs.best_run_per_series))

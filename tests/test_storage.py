@@ -81,17 +81,23 @@ def test_a_batch_id_cannot_leave_the_output_folder(spark):
         RunBatch.start(spark, "baselines", batch_id="../elsewhere")
 
 
-def test_a_ranking_too_long_for_one_file_is_split_in_order(spark, awkward_dir, tmp_path, monkeypatch):
-    accuracy.series_leaderboard(spark, awkward_dir, str(tmp_path / "single"))
+def csv_lines(folder):
+    return [line for part in sorted(folder.rglob("*.csv")) for line in part.read_text().split("\n")[1:-1]]
+
+
+def test_a_ranking_too_long_for_one_file_is_split_in_order(uncoalesced, tmp_path, monkeypatch):
+    scored = uncoalesced.range(40).selectExpr("id", "id * 7 % 11 AS rmse")
+    csv_files.write_ranking(scored, str(tmp_path / "single"), ["rmse", "id"])
     monkeypatch.setattr(csv_files, "SINGLE_FILE_ROWS", 5)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    accuracy.series_leaderboard(session, awkward_dir, str(tmp_path / "parts"))
-
-    single, parts = (sorted((tmp_path / name).rglob("*.csv")) for name in ("single", "parts"))
-    lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
-    assert len(parts) > 1 and lines == single[0].read_text().splitlines()[1:]
-    assert [int(line["rank"]) for line in only_csv(tmp_path / "single")] == [*range(1, 12)] * 2
+    csv_files.write_ranking(scored, str(tmp_path / "parts"), ["rmse", "id"])
+    assert [int(line["rank"]) for line in only_csv(tmp_path / "single")] == list(range(1, 41))
+    assert len(list(tmp_path.glob("parts/*.csv"))) > 1
+    assert csv_lines(tmp_path / "parts") == csv_lines(tmp_path / "single")
+
+
+def test_the_series_leaderboard_is_written_in_rank_order(uncoalesced, awkward_dir, tmp_path):
+    accuracy.series_leaderboard(uncoalesced, awkward_dir, str(tmp_path))
+    assert [int(line.split(",")[-4]) for line in csv_lines(tmp_path)] == [*range(1, 12)] * 2
 
 
 def test_wide_forecasts_have_a_folder_per_model(spark, awkward_dir, tmp_path):
