@@ -61,6 +61,6 @@ def parse_date(cell: Column, date_format: str | None = None, strict: bool = Fals
 
     An unreadable date is null, or fails the job if ``strict``.
     """
-    text = trimmed(cell)
+    text = F.trim(cell)
     parsed = iso_date(text) if date_format is None else F.try_to_date(text, date_format)
-    return required(parsed, text, "date") if strict else parsed
+    return required(parsed, trimmed(cell), "date") if strict else parsed

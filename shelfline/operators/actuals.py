@@ -28,7 +28,7 @@ def with_actuals(
     ``in_panel`` tells a day with null sales from one that a left join did not find. Both sides
     lose their copies first, so copies cannot multiply each other.
     """
-    actuals = distinct_days(in_dates_of(panel, forecast_log), ["sales", *carry])
+    actuals = distinct_days(in_dates_of(panel, forecast_log), carry)
     found = actuals.withColumn("in_panel", F.lit(True))
     return distinct_forecasts(forecast_log).join(found, ["id", "date"], how)
 

@@ -1,6 +1,8 @@
 """Typing raw rows and setting aside those that cannot be used."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +34,12 @@ class Screened(NamedTuple):
     """The others as they were delivered, with a ``reason``."""
 
 
-def screen(raw: DataFrame, typed: Mapping[str, Column], faults: Mapping[str, Column]) -> Screened:
-    """Split rows by named fault conditions; the first that holds is a row's reason."""
-    reason = F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))
+def screen(raw: DataFrame, typed: Mapping[str, Column], checks: Mapping[str, Column]) -> Screened:
+    """Accept the rows that pass every check. The first check that a row fails names its reason."""
+    reason = F.coalesce(*(F.when(check, None).otherwise(name) for name, check in checks.items()))
+    passed = raw.where(reduce(and_, checks.values()))
     return Screened(
-        raw.where(reason.isNull()).select(*(value.alias(name) for name, value in typed.items())),
+        passed.select(*(value.alias(name) for name, value in typed.items())),
         raw.where(reason.isNotNull()).withColumn("reason", reason),
     )
 
@@ -54,7 +57,7 @@ def screen_postings(
 
     Text cells are trimmed. Unreadable sales become null and do not reject the row. Columns that
     are typed already are taken as they are. ``rules`` names further reasons to reject a row, each
-    a condition on the typed columns.
+    with the condition that its typed columns must meet.
     """
     require_columns(raw.columns, [date_col, target_col, *keys], "The sales table")
     types = {field.name: field.dataType for field in raw.schema}
@@ -74,8 +77,8 @@ def screen_postings(
         ),
         **{name: F.col(name) for name in carry},
     }
-    faults = {name: rule(typed) for name, rule in (rules or {}).items()}
-    return screen(raw, typed, {"bad_date": typed["date"].isNull(), **faults})
+    checks = {name: rule(typed) for name, rule in (rules or {}).items()}
+    return screen(raw, typed, {"bad_date": typed["date"].isNotNull(), **checks})
 
 
 def screen_export_lines(lines: DataFrame) -> Screened:
@@ -92,12 +95,12 @@ def screen_export_lines(lines: DataFrame) -> Screened:
     for name in ("lag_7", "roll_7", "sell_price"):
         typed[name] = cast_matching(F.col(name), DECIMAL_NUMBER, "double")
 
-    faults = {"bad_date": typed["date"].isNull(), "bad_sales": typed["sales"].isNull()}
+    checks = {"bad_date": typed["date"].isNotNull(), "bad_sales": typed["sales"].isNotNull()}
     for name in ("roll_7", "sell_price"):
-        faults[f"bad_{name}"] = typed[name].isNull() & without_null_marker(F.col(name)).isNotNull()
+        checks[f"bad_{name}"] = typed[name].isNotNull() | without_null_marker(F.col(name)).isNull()
     if "malformed_line" in lines.columns:
-        faults = {"bad_cell_count": F.col("malformed_line").isNotNull(), **faults}
-    return screen(lines, typed, faults)
+        checks = {"bad_cell_count": F.col("malformed_line").isNull(), **checks}
+    return screen(lines, typed, checks)
 
 
 def clear_null_markers(rows: DataFrame) -> DataFrame:
@@ -110,4 +113,4 @@ def clear_null_markers(rows: DataFrame) -> DataFrame:
 
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns) or "true")

@@ -56,7 +56,10 @@ def with_event_distances(rows: DataFrame, calendar: DataFrame, dates: DataFrame)
         F.datediff(coming.date, "date").alias("days_to_event"),
         coming[EVENT_NAME].alias("next_event"),
         F.datediff("date", past.date).alias("days_since_event"),
-        *(F.count_if(days[flag] == 1).over(last_week).alias(flag) for flag in BENEFIT_FLAGS.values()),
+        *(
+            F.count_if(days[flag] == 1).over(last_week).alias(flag)
+            for flag in BENEFIT_FLAGS.values()
+        ),
     )
     return (
         rows.drop(*BENEFIT_FLAGS.values())

@@ -5,8 +5,8 @@ that reads them, so a flood of copies never reaches a shuffle:
 
 - ``histories`` and ``series_days`` are for work along a series. A series has at most one entry per
   calendar day, so its size does not grow with the panel.
-- ``month_masks`` and ``distinct_days`` are for totals across series, where order is not needed
-  and the rows carry long text keys.
+- ``week_rows`` and ``distinct_days`` are for joins and totals across series. They shuffle the long
+  text keys once a week instead of once a day, and a week's row is what a price attaches to.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfline.columns import SERIES_KEYS
 from shelfline.functions.arrays import from_end, zero_filled_sales
 from shelfline.functions.metrics import sum_or_zero
+from shelfline.operators.cleaning import is_complete
 
 
 def histories(
@@ -62,56 +63,54 @@ def forecast_days(series: DataFrame, preds: Column) -> DataFrame:
     return steps.withColumns({"step": step, "date": F.date_add("last_date", step)})
 
 
-def month_masks(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``id``, ``month_start`` and value of ``columns``, with its days as bits.
+def week_rows(panel: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per ``id``, ``week_start`` and value of the ``carry`` columns.
 
-    Copies set the same bit of ``day_mask``, and so do not count again.
+    ``week_sales`` has the week's seven days, and a day's bit in ``day_mask`` says that the panel
+    has a row for it. Copies land in the same slot, and so do not count again.
     """
-    month_start = F.trunc("date", "month").alias("month_start")
-    day_bit = F.expr("shiftleft(1, dayofmonth(date) - 1)")
-    return panel.groupBy("id", *columns, month_start).agg(F.bit_or(day_bit).alias("day_mask"))
+    # Weeks start on Saturday, as retail weeks do; day 2 of the epoch was one.
+    slotted = panel.selectExpr("*", "pmod(unix_date(date) - 2, 7) AS slot")
+    slots = ", ".join(f"max(if(slot = {slot}, sales, NULL))" for slot in range(7))
+    return slotted.groupBy("id", *carry, F.date_sub("date", "slot").alias("week_start")).agg(
+        F.expr(f"array({slots}) AS week_sales"), F.expr("bit_or(shiftleft(1, slot)) AS day_mask")
+    )
 
 
-def unmask_days(masks: DataFrame) -> DataFrame:
-    """Turn each row of ``month_masks`` back into one row per ``date``."""
-    offsets = masks.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+def week_days(weeks: DataFrame) -> DataFrame:
+    """Turn ``week_rows`` back into one row per ``date``, with its ``sales``."""
     return (
-        offsets.where(F.getbit("day_mask", "day_offset") == 1)
-        .withColumn("date", F.date_add("month_start", "day_offset"))
-        .drop("month_start", "day_mask", "day_offset")
+        weeks.select("*", F.posexplode("week_sales").alias("slot", "sales"))
+        .where("getbit(day_mask, slot) = 1")
+        .withColumn("date", F.date_add("week_start", "slot"))
+        .drop("week_start", "week_sales", "day_mask", "slot")
     )
 
 
-def distinct_days(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``id`` and ``date``, with the given other columns."""
-    return unmask_days(month_masks(panel, columns))
+def distinct_days(panel: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per ``id`` and ``date``, with ``sales`` and the ``carry`` columns."""
+    return week_days(week_rows(panel, carry))
 
 
 def without_copies(panel: DataFrame) -> DataFrame:
     """One row per ``id`` and ``date``, with all the panel's columns."""
-    others = [name for name in panel.columns if name not in ("id", "date")]
+    others = [name for name in panel.columns if name not in ("id", "date", "sales")]
     return distinct_days(panel, others).select(*panel.columns)
 
 
-def sales_frequencies(panel: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """On how many ``days`` of a month a series had each ``sales`` value, and the ``units`` sold."""
-    days = F.bit_count("day_mask").cast("bigint")
-    counted = {"days": days, "units": days * F.col("sales")}
-    return month_masks(panel, [*columns, "sales"]).withColumns(counted).drop("day_mask")
-
-
 def mean_sales(panel: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Per value of ``keys``: the ``days`` that have sales, their ``units`` and ``mean_sales``."""
-    days = sum_or_zero(F.when(F.col("sales").isNotNull(), F.col("days")))
+    days = " + ".join(f"int(week_sales[{slot}] IS NOT NULL)" for slot in range(7))
+    units = " + ".join(f"coalesce(week_sales[{slot}], 0)" for slot in range(7))
     return (
-        sales_frequencies(panel, [key for key in keys if key != "id"])
+        week_rows(panel, [key for key in keys if key != "id"])
         .groupBy(*keys)
-        .agg(days.alias("days"), sum_or_zero("units").alias("units"))
+        .agg(F.expr(f"sum({days}) AS days"), F.expr(f"sum({units}) AS units"))
         .withColumn("mean_sales", F.try_divide("units", "days"))
     )
 
 
 def daily_totals(postings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add up postings per date and value of ``keys``. Repeats count; all-null days total 0."""
-    dated = postings.dropna(subset=["date", *keys])
+    dated = postings.where(is_complete(["date", *keys]))
     return dated.groupBy(*keys, "date").agg(sum_or_zero("sales").alias("sales"))

@@ -124,7 +124,7 @@ def _recent_revenue(log: DataFrame, panel: DataFrame, sell_prices: DataFrame) ->
     """Per series and origin, the ``revenue`` of the 28 days that end on the origin."""
     period = F.explode(F.sequence(F.date_sub("origin_date", 27), "origin_date")).alias("date")
     periods = log.select("origin_date").distinct().select("origin_date", period)
-    days = series_in(distinct_days(in_dates_of(panel, periods), [*PRICE_KEYS, "sales"]), log)
+    days = series_in(distinct_days(in_dates_of(panel, periods), PRICE_KEYS), log)
     revenue = sum_or_zero(F.col("sales") * F.col("sell_price")).alias("revenue")
     in_periods = with_week_price(days, sell_prices).join(periods, "date")
     return in_periods.groupBy("id", "origin_date").agg(revenue)
@@ -164,7 +164,9 @@ def series_leaderboard(
     scored = (
         with_actuals(log, panel, how="left")
         .groupBy("model", "id")
-        .agg(F.count(_squared_error()).alias("pairs"), F.sqrt(F.avg(_squared_error())).alias("rmse"))
+        .agg(
+            F.count(_squared_error()).alias("pairs"), F.sqrt(F.avg(_squared_error())).alias("rmse")
+        )
     )
     models = log.agg(F.collect_set("model")).scalar()
     series = panel.select("id").distinct().withColumn("models", models)
@@ -196,7 +198,9 @@ def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     past_error = F.sum("squares").over(so_far(track)) / F.sum("pairs").over(so_far(track))
     record = daily.select(
-        *track, F.col("date").alias("origin_date"), (1 / (past_error + _BLEND_OFFSET)).alias("weight")
+        *track,
+        F.col("date").alias("origin_date"),
+        (1 / (past_error + _BLEND_OFFSET)).alias("weight"),
     )
     forecasts = distinct_forecasts(log).where("pred IS NOT NULL")
     all_known = F.count("weight") == F.count("*")

@@ -50,7 +50,9 @@ def _rank_on_table(
     return rank_baselines(spark, table_config(data_dir, table, **columns, **paths))
 
 
-def baseline_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def baseline_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank the three baselines by their mean backtest scores on the feed's total daily sales."""
     return _rank_on_table(spark, data_dir, output_dir, "sales_feed")
 

@@ -106,7 +106,8 @@ def price_model(
     exports = load_price_export(spark, export_dir, folder, multiline=multiline)
     fits = materialize(fit_exports(exports, PRICE_MODELS, test_rows))
     publish(prediction_rows(fits, "export_name", "model"), folder, "predictions")
-    scored = score_fits(fits, ["rmse", "mae", "mape_offset"]).withColumnRenamed("mape_offset", "mape")
+    scored = score_fits(fits, ["rmse", "mae", "mape_offset"])
+    scored = scored.withColumnRenamed("mape_offset", "mape")
     return scored.select("export_name", "model", "train_rows", "test_rows", "rmse", "mae", "mape")
 
 

@@ -84,7 +84,8 @@ FEATURES_PRICE = f"SELECT * FROM {ALL_EXPORT_FEATURES} WHERE COLUMNS(*) IS NOT N
 
 
 def _days_back(earliest: int | str, latest: int) -> str:
-    return f"(PARTITION BY id ORDER BY day RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING)"
+    frame = f"RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING"
+    return f"(PARTITION BY id ORDER BY day {frame})"
 
 
 FEATURES_HORIZON_SAFE = f"""

@@ -54,7 +54,8 @@ def best_baseline_forecast(
         .select("id", "step", "date", "model", "best.backtest_rmse", "pred")
     )
     stored = publish(forecasts, folder, "forecasts")
-    publish(stored.where("step = 1").select("id", "model", "backtest_rmse"), folder, "chosen_models")
+    choices = stored.where("step = 1").select("id", "model", "backtest_rmse")
+    publish(choices, folder, "chosen_models")
     return stored
 
 
@@ -87,7 +88,7 @@ def top_down_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON
     panel = read_sales_panel(spark, data_dir)
     latest = date_bounds(panel)[1]
     group = ["store_id", "dept_id"]
-    recent = distinct_days(panel.where(F.col("date") > days_before(latest, 28)), [*group, "sales"])
+    recent = distinct_days(panel.where(F.col("date") > days_before(latest, 28)), group)
     last_week = {f"day_{day}": days_before(latest, WEEK - day) for day in range(1, WEEK + 1)}
     series = recent.groupBy(*group, "id").agg(
         F.greatest(sum_or_zero("sales"), F.lit(0)).alias("volume"),

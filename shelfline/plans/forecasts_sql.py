@@ -34,7 +34,7 @@ WITH recent AS (
 ), series AS (
     SELECT store_id, dept_id, id, step, latest + step AS ahead,
            greatest(coalesce(sum(sales), 0), 0) AS volume,
-           coalesce(sum(sales) FILTER (date > latest - 7 AND isodow(date) = isodow(latest + step)), 0)
+           sum(if(date > latest - 7 AND isodow(date) = isodow(latest + step), ifnull(sales, 0), 0))
                AS same_weekday
     FROM recent, {STEPS} GROUP BY ALL
 )

@@ -23,7 +23,7 @@ from shelfline.operators.selection import (
     listed_series,
     series_in,
 )
-from shelfline.operators.series import distinct_days, month_masks, unmask_days
+from shelfline.operators.series import week_days, week_rows, without_copies
 from shelfline.sources import csv_files
 from shelfline.sources.panel import (
     merge_updates,
@@ -112,8 +112,8 @@ def feed_to_dense_panel(
     config = table_config(data_dir, rejected_path=f"{folder}/rejected")
     first, last = date_bounds(read_table(spark, data_dir, "retail_calendar"))
     rules = {
-        "missing_key": lambda row: row["store_id"].isNull() | row["item_id"].isNull(),
-        "outside_calendar": lambda row: ~row["date"].between(first, last),
+        "missing_key": lambda row: row["store_id"].isNotNull() & row["item_id"].isNotNull(),
+        "outside_calendar": lambda row: row["date"].between(first, last),
     }
     postings = accept_postings(spark, config, rules=rules)
     daily = postings.groupBy(*config.id_cols, "date").agg(
@@ -157,9 +157,9 @@ def extract_date_range(
     stored = read_panel(spark, panel_path).drop("update_id")
     chosen = choose_columns(stored, columns, prefix=prefix, exclude=exclude).columns
     order = ["store_id", "item_id", "date", "id"]
-    others = [name for name in dict.fromkeys([*order, *chosen]) if name not in ("id", "date")]
     rows = listed_series(in_date_range(in_month_folders(stored, cut, end), cut, end), ids)
-    numbered = with_position(distinct_days(rows, others), order, "position")
+    needed = choose_columns(rows, [*order, "sales", *chosen])
+    numbered = with_position(without_copies(needed), order, "position")
     return publish(numbered.select("position", *chosen).orderBy("position"), output_dir, "extract")
 
 
@@ -170,9 +170,9 @@ def build_price_export(
 
     The files have no header and hold each series' lines together in date order.
     """
-    masks = month_masks(read_sales_panel(spark, data_dir), [*PRICE_KEYS, "sales"])
-    priced = with_week_price(masks, read_table(spark, data_dir, "sell_prices")).drop(*PRICE_KEYS)
-    days = unmask_days(priced.repartition("id"))
+    weeks = week_rows(read_sales_panel(spark, data_dir), PRICE_KEYS)
+    priced = with_week_price(weeks, read_table(spark, data_dir, "sell_prices")).drop(*PRICE_KEYS)
+    days = week_days(priced.repartition("id"))
     lines = days.withColumns({**lags([7]), "roll_7": rolling_mean(days, 7)}).select(
         "id", "date", "sales", "lag_7", "roll_7", "sell_price"
     )

@@ -27,7 +27,7 @@ def calendar_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = read_table(spark, data_dir, "retail_calendar")
     known = read_sales_panel(spark, data_dir).where("sales IS NOT NULL")
     listed = known.join(F.broadcast(calendar.select("date").distinct()), "date", "left_semi")
-    days = with_occasions(distinct_days(listed, ["state_id", "cat_id", "sales"]), calendar)
+    days = with_occasions(distinct_days(listed, ["state_id", "cat_id"]), calendar)
     is_benefit = (F.col("snap") == 1).alias("is_benefit")
     kinds = days.groupBy(
         "id", "state_id", "cat_id", F.weekday("date").alias("dow"), is_benefit, EVENT_NAME
@@ -115,7 +115,9 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     whole = whole_series(SERIES_KEYS)
     detrended, dow = F.col("sales") - F.col("trend"), F.weekday("date")
-    effects = {f"effect_{day}": F.avg(F.when(dow == day, detrended)).over(whole) for day in range(7)}
+    effects = {
+        f"effect_{day}": F.avg(F.when(dow == day, detrended)).over(whole) for day in range(7)
+    }
     seasonal = F.get(F.array(*effects), dow) - F.expr(" + ".join(effects)) / 7
     return trended.withColumns(effects).select(
         *trended.columns, seasonal.alias("seasonal"), (detrended - seasonal).alias("remainder")
@@ -151,7 +153,7 @@ def cluster_weekly_shapes(
 
     A ``profile`` is each weekday's share of mean weekly sales, Monday first, with returns as 0.
     """
-    days = distinct_days(read_sales_panel(spark, data_dir).where("sales IS NOT NULL"), ["sales"])
+    days = distinct_days(read_sales_panel(spark, data_dir).where("sales IS NOT NULL"))
     sold, dow = F.greatest("sales", F.lit(0)), F.weekday("date")
     means = F.array(*(F.avg(F.when(dow == day, sold)) for day in range(7))).alias("means")
     weeks = days.groupBy("id").agg(means).withColumn("total", array_sum(F.col("means")))

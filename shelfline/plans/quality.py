@@ -28,7 +28,8 @@ def curation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "negative_cells": F.count_if(sales < 0),
         "units": F.sum(sales),
     }
-    counted = melt(wide, []).groupBy("d").agg(*(value.alias(name) for name, value in counts.items()))
+    by_label = melt(wide, []).groupBy("d")
+    counted = by_label.agg(*(value.alias(name) for name, value in counts.items()))
     labels = spark.range(1).select(
         F.explode(text_array(day_columns(wide))).alias("d"), F.lit(True).alias("is_column")
     )

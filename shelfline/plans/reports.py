@@ -13,10 +13,10 @@ from shelfline.operators.prices import PRICE_KEYS, with_week_price
 from shelfline.operators.ranking import with_position
 from shelfline.operators.selection import best_sellers, best_selling_first, series_in
 from shelfline.operators.series import (
+    distinct_days,
     mean_sales,
-    month_masks,
-    sales_frequencies,
-    unmask_days,
+    week_days,
+    week_rows,
     without_copies,
 )
 from shelfline.sources.panel import read_sales_panel, write_panel
@@ -41,17 +41,17 @@ def top_series_history(spark: SparkSession, data_dir: str, count: int = 10) -> D
     ranked = mean_sales(panel, pair).withColumn("rank", rank)
     # Stored, so that Spark knows their size and can filter the panel by them without a shuffle.
     leaders = materialize(ranked.where(F.col("rank") <= count))
-    masks = series_in(month_masks(panel, ["store_id", "sales"]), leaders, pair)
-    return unmask_days(masks.join(leaders, pair)).select(*pair, "rank", "mean_sales", "date", "sales")
+    weeks = series_in(week_rows(panel, ["store_id"]), leaders, pair).join(leaders, pair)
+    return week_days(weeks).select(*pair, "rank", "mean_sales", "date", "sales")
 
 
 def sales_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total monthly units for every place and product group, with growth over the year before."""
     labels = ["state_id", "store_id", "cat_id", "dept_id"]
     months = (
-        sales_frequencies(read_sales_panel(spark, data_dir), labels)
-        .groupBy("id", *labels, "month_start")
-        .agg(sum_or_zero("units").alias("units"), F.bool_or(F.col("sales") > 0).alias("sold"))
+        distinct_days(read_sales_panel(spark, data_dir), labels)
+        .groupBy("id", *labels, F.trunc("date", "month").alias("month_start"))
+        .agg(sum_or_zero("sales").alias("units"), F.bool_or(F.col("sales") > 0).alias("sold"))
     )
     places = at_levels(months, ["total", "state", "store"], "place_level", "place")
     cells = at_levels(places, ["total", "cat", "dept"], "product_level", "product")
@@ -61,7 +61,7 @@ def sales_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = No
         F.count_distinct(F.when(F.col("sold"), F.col("id"))).alias("selling_series"),
     )
     by_month = Window.partitionBy(*cell).orderBy(month_number(F.col("month_start")))
-    year_ago = F.max(F.when(F.col("units") > 0, F.col("units"))).over(by_month.rangeBetween(-12, -12))
+    year_ago = F.expr("max(if(units > 0, units, NULL))").over(by_month.rangeBetween(-12, -12))
     rollup = totals.withColumn("growth", F.col("units") / year_ago - 1)
     return publish(rollup, output_dir, "sales_rollup")
 
@@ -86,7 +86,7 @@ def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     group = ["store_id", "dept_id"]
     known = read_sales_panel(spark, data_dir).where("sales IS NOT NULL")
-    counts = sales_frequencies(known, group).groupBy(*group, "sales").agg(F.sum("days").alias("days"))
+    counts = distinct_days(known, group).groupBy(*group, "sales").agg(F.count("*").alias("days"))
     in_group = Window.partitionBy(*group)
     cumulative = counts.withColumns(
         {
@@ -144,7 +144,7 @@ def sample_series(
         raise ValueError("fraction must be between 0 and 1")
     panel = read_sales_panel(spark, data_dir)
     series = materialize(
-        month_masks(panel, ["dept_id"])
+        week_rows(panel, ["dept_id"])
         .groupBy("id")
         .agg(F.min("dept_id").alias("dept_id"), F.sum(F.bit_count("day_mask")).alias("days"))
     )

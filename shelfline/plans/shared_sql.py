@@ -12,7 +12,7 @@ def valid_date(cell: str) -> str:
 
 
 def _matching(cell: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({cell}, '{pattern}') THEN try_cast({cell} AS {data_type}) END"
+    return f"if(regexp_full_match({cell}, '{pattern}'), try_cast({cell} AS {data_type}), NULL)"
 
 
 TYPED_FEED = f"""(
@@ -26,7 +26,9 @@ TYPED_FEED = f"""(
 
 POSTINGS = f"(SELECT * EXCLUDE (delivered) FROM {TYPED_FEED} WHERE date IS NOT NULL)"
 
-DAILY_TOTAL = f"(SELECT date, coalesce(sum(sales), 0)::BIGINT AS sales FROM {POSTINGS} GROUP BY date)"
+DAILY_TOTAL = f"""(
+    SELECT date, coalesce(sum(sales), 0)::BIGINT AS sales FROM {POSTINGS} GROUP BY date
+)"""
 
 _NUMBER = "-?[0-9]{1,9}([.][0-9]+)?"
 

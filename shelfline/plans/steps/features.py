@@ -24,7 +24,8 @@ def _from_calendar(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _from_date(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return distinct_days(read_sales_panel(spark, data_dir), []).withColumns(date_parts(*names))
+    days = distinct_days(read_sales_panel(spark, data_dir))
+    return days.select("id", "date").withColumns(date_parts(*names))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each lag as a multiple of the four-week mean."""
-    return _from_sales(spark, data_dir, "lag7_over_roll28", "lag14_over_roll28", "lag28_over_roll28")
+    return _from_sales(spark, data_dir, *(f"lag{rows}_over_roll28" for rows in (7, 14, 28)))
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ from shelfline.sources.workspace import materialize
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the coefficients of each export's linear price model, null without training rows."""
     fits = fit_exports(read_exports(spark, data_dir), {"linear": LeastSquares()})
-    return fits.select("export_name", "train_rows", *coefficient_columns(PRICE_FEATURE_SETS["linear"]))
+    coefficients = coefficient_columns(PRICE_FEATURE_SETS["linear"])
+    return fits.select("export_name", "train_rows", *coefficients)
 
 
 def _predict_total(spark: SparkSession, data_dir: str, model: str) -> DataFrame:

@@ -19,7 +19,8 @@ from shelfline.sources.workspace import output_folder
 
 def _forecast(spark: SparkSession, data_dir: str, baseline: baselines.Baseline) -> DataFrame:
     series = histories(read_sales_panel(spark, data_dir))
-    return baselines.forecast_ahead(series, baselines=[baseline]).select("id", "step", "date", "pred")
+    forecasts = baselines.forecast_ahead(series, baselines=[baseline])
+    return forecasts.select("id", "step", "date", "pred")
 
 
 def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:

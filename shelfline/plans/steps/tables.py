@@ -43,7 +43,9 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filter_series(spark: SparkSession, data_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
+def filter_series(
+    spark: SparkSession, data_dir: str, ids: Sequence[str] | None = None
+) -> DataFrame:
     """Keep the panel rows of a list of series, by default the ten best sellers."""
     panel = read_sales_panel(spark, data_dir)
     return listed_series(panel, best_seller_ids(panel, 10) if ids is None else ids)
@@ -68,7 +70,7 @@ def first_series(spark: SparkSession, data_dir: str, count: int = 20) -> DataFra
 
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the panel's distinct rows in the order of series and date."""
-    days = distinct_days(read_sales_panel(spark, data_dir), ["sales"])
+    days = distinct_days(read_sales_panel(spark, data_dir))
     return with_position(days, ["id", "date"], "position").select("position", "id", "date", "sales")
 
 

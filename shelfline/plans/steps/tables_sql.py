@@ -5,7 +5,9 @@ from shelfline.plans.features_sql import FEATURES_RICH
 from shelfline.plans.reports_sql import TOP_SERIES
 from shelfline.plans.shared_sql import EXPORTS, PANEL, TYPED_FEED, WIDE_CELLS
 
-STORE_PANEL = "SELECT * REPLACE (year(date)::INT AS year, month(date)::INT AS month) FROM sales_panel"
+STORE_PANEL = """
+SELECT * REPLACE (year(date)::INT AS year, month(date)::INT AS month) FROM sales_panel
+"""
 
 SELECT_COLUMNS = "SELECT id, date, sales, state_id FROM sales_panel"
 
@@ -17,7 +19,9 @@ KEEP_SELECTED_SERIES = "SELECT * FROM sales_panel WHERE id IN (SELECT id FROM fo
 
 FIRST_SERIES = "SELECT DISTINCT id FROM sales_panel ORDER BY id LIMIT 20"
 
-SORT_PANEL = f"SELECT row_number() OVER (ORDER BY id, date) AS position, id, date, sales FROM {PANEL}"
+SORT_PANEL = f"""
+SELECT row_number() OVER (ORDER BY id, date) AS position, id, date, sales FROM {PANEL}
+"""
 
 REPLACE_NULL_SENTINEL = r"""
 SELECT nullif(nullif(COLUMNS('.*'), '\N'), '') AS "\0" FROM price_export

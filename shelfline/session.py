@@ -26,7 +26,8 @@ def local_session(
     single_machine = {
         "spark.driver.memory": memory,
         "spark.driver.defaultJavaOptions": (
-            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+            f"-Xms{memory} -XX:+UseParallelGC "
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
         ),
         "spark.sql.shuffle.partitions": "8",
         # Sales compress so well that a file of a few megabytes is worth several tasks.

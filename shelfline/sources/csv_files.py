@@ -20,7 +20,11 @@ from shelfline.operators.ranking import with_position
 
 # Quotes are doubled inside quoted cells. A null value that no cell holds keeps "" apart from null.
 READ_OPTIONS = {"escape": '"', "nullValue": "\x00"}
-_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _CALENDAR_TYPES = {
     "date": "date",

@@ -57,7 +57,8 @@ def write_panel(rows: DataFrame, path: str, replace_all: bool = False) -> None:
 
     Only those months are replaced, unless ``replace_all``.
     """
-    table, dated = panel_table(rows.sparkSession, path), rows.withColumns(date_parts(*MONTH_FOLDERS))
+    table = panel_table(rows.sparkSession, path)
+    dated = rows.withColumns(date_parts(*MONTH_FOLDERS))
     if replace_all:
         table.overwrite(dated)
     else:

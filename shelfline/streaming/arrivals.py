@@ -12,7 +12,9 @@ from shelfline.sources.csv_files import READ_OPTIONS
 _KEYS = ", ".join(f"{name} string" for name in PANEL_KEYS)
 
 # The columns that the streams read from arriving files.
-POSTING_SCHEMA = "date string, store_id string, item_id string, sales string, received_at timestamp_ntz"
+POSTING_SCHEMA = (
+    "date string, store_id string, item_id string, sales string, received_at timestamp_ntz"
+)
 UPDATE_SCHEMA = f"update_id bigint, {_KEYS}, date date, sales bigint, is_delete boolean"
 SALES_SCHEMA = "id string, date date, sales bigint"
 FORECAST_SCHEMA = "id string, model string, origin_date date, date date, pred double"
@@ -30,7 +32,7 @@ class Inbox:
         """The rows of the folder's files as a stream. CSV files must have a matching header."""
         reader = spark.readStream.format(self.file_format).schema(schema)
         if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS, header=True, enforceSchema=False, mode="FAILFAST")
+            reader.options(**READ_OPTIONS, header=True, enforceSchema=False, mode="FAILFAST")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path)

@@ -26,7 +26,8 @@ _ACCURACY_SCHEMA = (
 
 def _next_day_features(series: DataFrame) -> DataFrame:
     """Trim each ``history`` to the rows still needed, and describe the day that would follow."""
-    tails = series.select("id", last_n(F.col("history"), _LONGEST_WINDOW).alias("history"), "bucket")
+    tail = last_n(F.col("history"), _LONGEST_WINDOW)
+    tails = series.select("id", tail.alias("history"), "bucket")
     sales = F.col("history.sales").cast("array<double>")
     windows = {rows: F.when(F.size(sales) >= rows, last_n(sales, rows)) for rows in (7, 28, 56)}
     features = {

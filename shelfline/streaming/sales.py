@@ -72,10 +72,11 @@ def stream_panel_upsert(
     path = f"{output_dir}/panel"
     start_panel(original.select(*PANEL_KEYS, "date", "sales"), path)
     updates = inbox.stream(spark, UPDATE_SCHEMA)
-    catch_up(each_batch(updates, lambda rows: merge_updates(rows, path), f"{output_dir}/checkpoint"))
+    checkpoint = f"{output_dir}/checkpoint"
+    catch_up(each_batch(updates, lambda batch: merge_updates(batch, path), checkpoint))
 
     changed = read_panel_with_changes(spark, path).where("update_id IS NOT NULL")
-    before = distinct_days(in_dates_of(original, changed), ["sales"])
+    before = distinct_days(in_dates_of(original, changed))
     return changed.select("id", "date", "update_id", "deleted", "sales").join(
         before.withColumnRenamed("sales", "original_sales"), ["id", "date"], "left"
     )

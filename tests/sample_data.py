@@ -208,7 +208,7 @@ def _awkward_exports():
 def _awkward_forecasts():
     rows = [
         (series_id, model, day(origin), day(origin + step), (origin + step * len(model)) % 11 / 1.7)
-        for series_id in ("patchy", ' comma, "quote" ', "Zéro", "constant", "moved", "void", "ghost")
+        for series_id in ("patchy", ' comma, "quote" ', "Zéro", "constant", "moved", "void", "x")
         for model in ("linear", "the planner's/2")[: 1 + (series_id != "constant")]
         for origin in (290, 360, 380, 405)
         for step in range(0 if origin == 405 else 1, 31)

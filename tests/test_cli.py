@@ -21,7 +21,8 @@ def test_options_are_typed_like_the_jobs_parameters():
 
 def test_the_example_configuration_loads():
     config = build_parser().parse_args(["baseline_backtest", "--config", EXAMPLE_CONFIG]).config
-    assert (config.id_cols, config.horizon, config.lags) == (("store_id", "item_id"), 28, (1, 7, 14, 28))
+    assert config.id_cols == ("store_id", "item_id")
+    assert (config.horizon, config.lags) == (28, (1, 7, 14, 28))
 
 
 def test_unknown_settings_are_reported_and_impossible_ones_refused(tmp_path, caplog):

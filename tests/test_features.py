@@ -53,7 +53,8 @@ def test_only_running_sales_see_a_rows_own_label(panel_of):
             panel_of(series("a", values[:70] + [999] * 20)[::-1], series("other", [5] * 90)),
         )
     )
-    assert {name for name in before.asDict() if before[name] != after[name]} == {"sales", "cum_sales"}
+    changed = {name for name in before.asDict() if before[name] != after[name]}
+    assert changed == {"sales", "cum_sales"}
 
 
 def test_horizon_safe_features_ignore_the_last_28_days(panel_of):

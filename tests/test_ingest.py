@@ -40,7 +40,8 @@ def curate(spark, tmp_path):
 def test_curation_writes_sorted_months_and_drops_days_without_a_date(curate, tmp_path):
     late, early = keys("a", store="TX_1").values(), keys("b").values()
     days = ["d_2", "d_1", "d_9"]
-    panel = curate(days, [*late, "", 1, 9], [*early, -2, 0, 9], extra_calendar_columns=["event_name_1"])
+    lines = [*late, "", 1, 9], [*early, -2, 0, 9]
+    panel = curate(days, *lines, extra_calendar_columns=["event_name_1"])
     assert rows_of(panel, "id", "d", "sales", "month", "event_name_1") == [
         ("a", "d_1", 1, 1, None),
         ("a", "d_2", None, 1, "Fair"),
@@ -113,7 +114,8 @@ def test_backtest_follows_the_configuration_and_overwrites_one_report(spark, con
     ]
     report = only_csv(f"{config.metrics_dir}/baseline_comparison")
     models = ["seasonal_naive_7", "moving_avg_7", "naive"]
-    assert [(line["fold"], line["model"]) for line in report] == [(f, m) for f in "23" for m in models]
+    expected = [(fold, model) for fold in "23" for model in models]
+    assert [(line["fold"], line["model"]) for line in report] == expected
 
 
 def test_features_follow_the_configuration(spark, config):
@@ -161,14 +163,17 @@ def test_the_dense_panel_accounts_for_every_posting(spark, awkward_dir, tmp_path
     dense = ingest.feed_to_dense_panel(spark, awkward_dir, str(tmp_path)).toPandas()
     reasons = pq.read_table(tmp_path / "rejected")["reason"].to_pylist()
     assert set(reasons) == {"bad_date", "missing_key", "outside_calendar"}
-    assert dense.postings.sum() + len(reasons) == len(pq.read_table(f"{awkward_dir}/sales_feed.parquet"))
+    feed = pq.read_table(f"{awkward_dir}/sales_feed.parquet")
+    assert dense.postings.sum() + len(reasons) == len(feed)
 
 
 def test_extract_chooses_columns_and_series_and_is_written_in_order(spark, panel_of, tmp_path):
-    rows = series("a", range(70), store="TX_1") * 2 + series("b", range(70)) + series("c", range(70))
+    rows = series("a", range(70), store="TX_1") * 2
+    rows += series("b", range(70)) + series("c", range(70))
     panel_path = str(tmp_path / "panel")
     write_panel(panel_of(rows), panel_path)
-    choice = {"columns": ["id"], "prefix": "s", "exclude": ["store_id", "state_id"], "ids": ["a", "b"]}
+    choice = {"columns": ["id"], "prefix": "s", "exclude": ["store_id", "state_id"]}
+    choice["ids"] = ["a", "b"]
     ingest.extract_date_range(spark, panel_path, day(28), day(30), str(tmp_path), **choice)
     assert pq.read_table(tmp_path / "extract").to_pydict() == {
         "position": [1, 2, 3, 4],

@@ -18,7 +18,7 @@ def test_both_ways_of_merging_copies_give_the_distinct_rows(panel_of):
     panel = panel_of(rows * 3).repartition(5)
     expected = rows_of(panel_of(rows), "id", "date", "sales")
     assert rows_of(series_days(panel), "id", "date", "sales") == expected
-    assert rows_of(distinct_days(panel, ["sales"]), "id", "date", "sales") == expected
+    assert rows_of(distinct_days(panel), "id", "date", "sales") == expected
 
 
 def test_mean_sales_skips_nulls_and_copies(panel_of):
@@ -77,7 +77,8 @@ def test_rolling_folds_keep_their_numbers_when_earlier_ones_are_skipped(panel_of
 
 
 def test_expanding_folds_give_the_remainder_to_the_first(panel_of):
-    folds = splits.expanding_folds(histories(panel_of(series("a", range(23)), series("b", range(4)))))
+    panel = panel_of(series("a", range(23)), series("b", range(4)))
+    folds = splits.expanding_folds(histories(panel))
     assert rows_of(folds, "id", "train_rows", "test_rows") == [("a", n, 4) for n in (7, 11, 15, 19)]
 
 

@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from shelfline.plans import accuracy, backtests, features, forecasts, ingest, patterns, quality, runs
+from shelfline.plans import (
+    accuracy,
+    backtests,
+    features,
+    forecasts,
+    ingest,
+    patterns,
+    quality,
+    runs,
+)
 
 
 @pytest.fixture
@@ -69,7 +78,7 @@ def test_growing_tables_are_neither_broadcast_nor_paired_off(plan_of, job):
 
 
 def test_scoring_reads_only_the_forecast_period_of_the_panel(plan_of):
-    scan = next(line for line in plan_of(accuracy.score_forecasts).splitlines() if "sales_panel" in line)
+    (scan,) = re.findall(".*sales_panel.*", plan_of(accuracy.score_forecasts))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date,", scan)
 
 

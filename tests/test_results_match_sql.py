@@ -30,7 +30,8 @@ def comparisons(request, spark, shop_dir, awkward_dir):
         job, sql = JOBS[name]
         assert_matches_sql(job(spark, folders[data]), sql, folders[data])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

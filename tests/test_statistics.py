@@ -41,7 +41,7 @@ def recursive_regression(values):
     [
         (forecasts.holt_winters_forecast, 14, holt_winters),
         (forecasts.recursive_linear_forecast, 180, recursive_regression),
-        (forecasts.seasonal_arima_forecast, 180, lambda values: fit_seasonal_arima(values, 28).preds),
+        (forecasts.seasonal_arima_forecast, 180, lambda days: fit_seasonal_arima(days, 28).preds),
     ],
 )
 def test_forecasts_of_zero_filled_series(spark, awkward_dir, job, min_days, by_loop):
@@ -82,12 +82,13 @@ def test_error_bands_are_close_in_rank(spark, shop_dir):
 
 def test_selling_items_are_estimated_over_calendar_months(spark, make_dir):
     def sold(items, number, store):
-        return [series(f"{store}/{i}", [1], start=number, store=store, item=str(i))[0] for i in items]
+        return [series(f"{store}/{i}", [1], number, store=store, item=str(i))[0] for i in items]
 
     panel = sold(range(6000), 0, "CA_1") + sold(range(3000, 9000), 1, "CA_2")
     panel += sold(range(8000, 12000), 65, "CA_1") + sold(range(5), 100, "CA_1")
-    estimates = reports.approx_selling_items(spark, make_dir(sales_panel=panel + series("x", [0] * 200)))
-    state = rows_of(estimates.where("level = 'state'"), "month_start", "items_month", "items_3_months")
+    panel += series("unsold", [0] * 200)
+    estimates = reports.approx_selling_items(spark, make_dir(sales_panel=panel))
+    state = rows_of(estimates.where("level = 'state'").drop("level", "node"))
     assert [row[0].month for row in state] == [12, 2, 3]
     expected = [(9000, 9000), (4000, 12000), (5, 4005)]
     np.testing.assert_allclose([row[1:] for row in state], expected, rtol=0.03)
@@ -120,7 +121,10 @@ def test_weekly_clusters_are_settled_and_repeatable(spark, shop_dir):
     )
     assert set(result.cluster) == {0, 1, 2, 3} and list(result.cluster) == list(again.cluster)
     means = pd.DataFrame(
-        {name: s.clip(0).groupby(s.index.weekday).mean() for name, s in panel_series(shop_dir).items()}
+        {
+            name: sales.clip(0).groupby(sales.index.weekday).mean()
+            for name, sales in panel_series(shop_dir).items()
+        }
     )
     profiles = (means / means.sum()).T.dropna().sort_index()
     np.testing.assert_allclose(np.stack(result.profile), profiles)

@@ -27,7 +27,7 @@ def test_merging_leaves_other_months_unwritten_and_can_be_repeated(spark, make_d
     assert not data_files(f"{path}/_pending")
 
 
-def test_a_merge_stopped_while_a_month_is_gone_loses_nothing(spark, make_dir, tmp_path, monkeypatch):
+def test_a_stop_while_a_month_is_gone_loses_nothing(spark, make_dir, tmp_path, monkeypatch):
     path, source = str(tmp_path / "panel"), make_dir(sales_panel=PANEL, panel_updates=UPDATES)
     ingest.merge_panel_updates(spark, make_dir(sales_panel=PANEL, panel_updates=[]), path)
 
@@ -82,7 +82,8 @@ def test_a_batch_id_cannot_leave_the_output_folder(spark):
 
 
 def csv_lines(folder):
-    return [line for part in sorted(folder.rglob("*.csv")) for line in part.read_text().split("\n")[1:-1]]
+    parts = sorted(folder.rglob("*.csv"))
+    return [line for part in parts for line in part.read_text().splitlines()[1:]]
 
 
 def test_a_ranking_too_long_for_one_file_is_split_in_order(uncoalesced, tmp_path, monkeypatch):

@@ -56,7 +56,8 @@ def test_later_wide_files_add_series_to_written_months(spark, tmp_path):
         lines = [*keys(name), "d_1", "d_32"], [*keys(name).values(), cell, 9]
         write_csv_file(tmp_path / "in" / f"{name}.csv", *lines)
         panel = sales.stream_curate_sales(spark, inbox, schema, dates, str(tmp_path))
-    assert rows_of(panel, "id", "date", "sales", "month") == [("a", day(0), 4, 12), ("b", day(0), None, 12)]
+    expected = [("a", day(0), 4, 12), ("b", day(0), None, 12)]
+    assert rows_of(panel, "id", "date", "sales", "month") == expected
 
 
 def test_daily_totals_take_in_late_postings_once(spark, deliver, tmp_path):
@@ -70,7 +71,8 @@ def test_daily_totals_take_in_late_postings_once(spark, deliver, tmp_path):
         (day(0), "CA_1", 9, 3, moment(90)),
         (day(40), "", 0, 1, moment(41)),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected"), "date", "reason") == [("soon", "bad_date")]
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert rows_of(rejected, "date", "reason") == [("soon", "bad_date")]
 
 
 def test_an_older_change_neither_overwrites_nor_revives(spark, panel_of, deliver, tmp_path):

@@ -72,7 +72,8 @@ def test_top_series_are_ranked_with_failures_last(spark, make_dir, tmp_path):
     ]
     assert rows_of(board.where("id != 'busy'"), "mean_sales", "rmse") == [(20, 0), (90, None)]
     assert [line["id"] for line in only_csv(tmp_path / "leaderboard")] == ["even", "busy", "brief"]
-    assert len(list(tmp_path.glob("predictions/*/series=*/*.csv"))) == len(logged(spark, tmp_path)) == 2
+    files = list(tmp_path.glob("predictions/*/series=*/*.csv"))
+    assert len(files) == len(logged(spark, tmp_path)) == 2
 
 
 def test_listed_series_include_unknown_ones_as_failures(spark, weekly_dir, tmp_path):
@@ -173,7 +174,8 @@ def linear_price_fit(lines):
 def test_the_pooled_price_model_is_exact(spark, awkward_dir):
     *counts, fit, misses = linear_price_fit(run_sql(ALL_EXPORT_FEATURES, awkward_dir).to_pandas())
     (result,) = comparisons.price_linear_pooled(spark, awkward_dir).collect()
-    assert list(result) == pytest.approx([*counts, *fit, root_mean_square(misses), misses.abs().mean()])
+    expected = [*counts, *fit, root_mean_square(misses), misses.abs().mean()]
+    assert list(result) == pytest.approx(expected)
 
 
 def test_price_models_each_use_their_own_rows(spark, awkward_dir, tmp_path):
@@ -182,7 +184,8 @@ def test_price_models_each_use_their_own_rows(spark, awkward_dir, tmp_path):
     writer.save(folders, compression="gzip")
     result = comparisons.price_model(spark, folders, str(tmp_path / "out")).toPandas()
     result = result.set_index(["export_name", "model"]).sort_index()
-    assert result.loc["unpriced", ["train_rows", "test_rows"]].values.tolist() == [[42, 28], [0, 0], [0, 0]]
+    unpriced = result.loc["unpriced", ["train_rows", "test_rows"]]
+    assert unpriced.values.tolist() == [[42, 28], [0, 0], [0, 0]]
     assert list(result.rmse.notna()) == list((result.train_rows > 0) & (result.test_rows > 0))
     assert len(pd.read_parquet(tmp_path / "out" / "predictions")) == result.dropna().test_rows.sum()
 
@@ -199,7 +202,8 @@ def test_price_models_each_use_their_own_rows(spark, awkward_dir, tmp_path):
 def test_every_tree_model_of_the_total_beats_its_mean(spark, tmp_path):
     postings = [(day(number), sales) for number, sales in enumerate(weekly_sales(400, 241, seed=1))]
     source = write_csv_file(tmp_path / "postings.csv", ["date", "sales"], *postings)
-    result = comparisons.model_comparison(spark, FeedConfig(source, id_cols=[], metrics_dir=str(tmp_path)))
+    config = FeedConfig(source, id_cols=[], metrics_dir=str(tmp_path))
+    result = comparisons.model_comparison(spark, config)
     sizes = {(fold, 3 + 42 * fold, 42) for fold in (1, 2, 3, 4)}
     assert set(rows_of(result, "fold", "train_rows", "test_rows")) == sizes
     means = result.toPandas().groupby("model").mean().sort_values("rmse")
@@ -215,4 +219,5 @@ def test_single_tree_models_find_the_weekly_pattern(spark, make_dir, job):
     totals = enumerate(weekly_sales(400, 180, seed=2))
     feed = [(str(day(number)), "CA_1", "tea", str(sales), moment(0)) for number, sales in totals]
     result = job(spark, make_dir(sales_feed=feed)).toPandas()
-    assert len(result) == 28 and root_mean_square(result.pred - result.sales) < 0.4 * result.sales.std()
+    assert len(result) == 28
+    assert root_mean_square(result.pred - result.sales) < 0.4 * result.sales.std()
