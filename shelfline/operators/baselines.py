@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.columns import HORIZON, SERIES_KEYS
 from shelfline.functions.arrays import array_mean, from_end, last_n
+from shelfline.functions.constants import one_to
 from shelfline.functions.metrics import STANDARD_METRICS, best_first, scores
 from shelfline.operators.series import last_date
 from shelfline.operators.splits import held_out_part, train_part, with_fold_dates
@@ -71,9 +72,7 @@ def forecast_ahead(
 ) -> DataFrame:
     """Forecast the days after each ``history``: adds ``model``, ``step``, ``date`` and ``pred``."""
     whole = series.select("*", F.size("history").alias("train_rows"), last_date())
-    steps = _with_patterns(whole, baselines).withColumn(
-        "step", F.explode(F.sequence(F.lit(1), F.lit(horizon), F.lit(1)))
-    )
+    steps = _with_patterns(whole, baselines).withColumn("step", F.explode(one_to(horizon)))
     return steps.withColumns(
         {"date": F.date_add("last_date", "step"), "pred": _pattern_at(F.col("step") - 1)}
     ).drop("train_rows", "last_date", "pattern")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.arrays import array_sum
 from shelfline.operators.pooled import fixed_layout
-from shelfline.sources.workspace import materialize
+from shelfline.workspace import materialize
 
 _ATTEMPTS = 5
 

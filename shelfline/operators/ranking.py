@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.sources.workspace import materialize
+from shelfline.workspace import materialize
 
 
 def with_position(

@@ -1,6 +1,5 @@
 """Moving between wide, long and gap-free layouts of daily sales."""
 
-import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfline.columns import CALENDAR_COLUMNS, DAY_PREFIX, PANEL_KEYS, quoted, require_columns
+from shelfline.functions.constants import text_array
 from shelfline.functions.windows import by_date
 
 
@@ -19,11 +19,6 @@ def day_columns(wide: DataFrame) -> list[str]:
     return [name for name in wide.columns if name.startswith(DAY_PREFIX)]
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A constant array of strings, sent to Spark in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows that the job holds already, as a table that needs no Python task to read."""
     struct = StructType.fromDDL(schema)

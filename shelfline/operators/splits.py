@@ -11,15 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.columns import HORIZON, SERIES_KEYS
+from shelfline.functions.constants import one_to
 from shelfline.functions.windows import so_far, whole_series
 
 
 def _numbered(series: DataFrame, folds: int, test_rows: Column) -> DataFrame:
     """Folds whose test sets follow each other and end with the history."""
-    if folds < 1:
-        raise ValueError("There must be at least one fold")
     held_back = (folds + 1 - F.col("fold")) * test_rows
-    numbered = series.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+    numbered = series.withColumn("fold", F.explode(one_to(folds)))
     return numbered.withColumns(
         {"train_rows": F.size("history") - held_back, "test_rows": test_rows}
     )

@@ -19,7 +19,7 @@ from shelfline.operators.series import distinct_days, histories
 from shelfline.sources.csv_files import write_csv
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import publish, read_table
-from shelfline.sources.workspace import output_folder
+from shelfline.workspace import output_folder
 
 # Keeps the weight of a model that has never been wrong finite.
 _BLEND_OFFSET = 1e-6
@@ -168,6 +168,7 @@ def series_leaderboard(
             F.count(_squared_error()).alias("pairs"), F.sqrt(F.avg(_squared_error())).alias("rmse")
         )
     )
+    # The handful of model names travels with the plan, so no join has to pair them with series.
     models = log.agg(F.collect_set("model")).scalar()
     series = panel.select("id").distinct().withColumn("models", models)
     error = F.when(F.col("pairs").isNull(), "not_forecast").when(F.col("pairs") == 0, "not_scored")

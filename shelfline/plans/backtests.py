@@ -18,7 +18,7 @@ from shelfline.sources.csv_files import write_report
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.postings import accept_postings, table_config
 from shelfline.sources.tables import publish
-from shelfline.sources.workspace import output_folder
+from shelfline.workspace import output_folder
 
 _FOLD_DATES = ("train_start", "train_end", "test_start", "test_end")
 

@@ -29,7 +29,7 @@ from shelfline.plans.ingest import load_price_export
 from shelfline.sources.csv_files import write_report
 from shelfline.sources.postings import accept_postings, read_exports
 from shelfline.sources.tables import publish
-from shelfline.sources.workspace import materialize, output_folder
+from shelfline.workspace import materialize, output_folder
 
 
 def cross_validate_total(

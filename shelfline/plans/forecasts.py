@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.columns import HORIZON
 from shelfline.functions import smoothing
+from shelfline.functions.constants import one_to
 from shelfline.functions.metrics import sum_or_zero
 from shelfline.functions.parsing import finite
 from shelfline.functions.smoothing import WEEK
@@ -20,7 +21,7 @@ from shelfline.operators.splits import rolling_folds
 from shelfline.sources.csv_files import write_csv
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import publish, read_table
-from shelfline.sources.workspace import materialize, output_folder
+from shelfline.workspace import materialize, output_folder
 
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -102,9 +103,7 @@ def top_down_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON
         F.count("*").alias("members"),
         F.array(*map(F.sum, last_week)).cast("array<double>").alias("last_week"),
     )
-    steps = series.join(totals, group).withColumn(
-        "step", F.explode(F.sequence(F.lit(1), F.lit(horizon), F.lit(1)))
-    )
+    steps = series.join(totals, group).withColumn("step", F.explode(one_to(horizon)))
     group_pred = F.get("last_week", (F.col("step") - 1) % WEEK)
     share = F.coalesce(F.try_divide("volume", "group_volume"), 1 / F.col("members"))
     return steps.select(

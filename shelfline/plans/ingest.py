@@ -34,7 +34,7 @@ from shelfline.sources.panel import (
 )
 from shelfline.sources.postings import accept_exports, accept_postings, table_config
 from shelfline.sources.tables import publish, read_table, write_table
-from shelfline.sources.workspace import materialize, output_folder
+from shelfline.workspace import materialize, output_folder
 
 
 def curate_sales(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.columns import SEED, SERIES_KEYS
 from shelfline.functions.arrays import array_sum
+from shelfline.functions.constants import one_to
 from shelfline.functions.dates import EVENT_NAME
 from shelfline.functions.windows import Span, so_far, whole_series
 from shelfline.operators.clustering import with_clusters
@@ -95,7 +96,7 @@ def lag_correlations(spark: SparkSession, data_dir: str, max_lag: int = 28) -> D
     values = F.col("history.sales").cast("array<double>").alias("values")
     series = histories(read_sales_panel(spark, data_dir)).select("id", values)
     pairs = (
-        series.withColumn("lag_rows", F.explode(F.sequence(F.lit(1), F.lit(max_lag), F.lit(1))))
+        series.withColumn("lag_rows", F.explode(one_to(max_lag)))
         .select("*", F.posexplode("values").alias("row", "now"))
         .select("id", "lag_rows", "now", F.get("values", F.expr("row - lag_rows")).alias("earlier"))
     )

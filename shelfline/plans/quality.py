@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.columns import HORIZON, SERIES_KEYS
+from shelfline.functions.constants import text_array
 from shelfline.functions.metrics import sum_or_zero
 from shelfline.functions.parsing import SIGNED_UNITS, parse_date, trimmed
 from shelfline.functions.windows import Span, by_date, so_far
 from shelfline.operators.features import has_full_past, rolling_mean, rolling_std
-from shelfline.operators.reshape import day_columns, melt, text_array
+from shelfline.operators.reshape import day_columns, melt
 from shelfline.operators.series import histories, series_days
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table

@@ -21,7 +21,7 @@ from shelfline.operators.series import (
 )
 from shelfline.sources.panel import read_sales_panel, write_panel
 from shelfline.sources.tables import publish, read_table
-from shelfline.sources.workspace import materialize, output_folder
+from shelfline.workspace import materialize, output_folder
 
 # Sketches with 2 ** 14 buckets have a standard error of 0.8%.
 _SKETCH_BITS = 14

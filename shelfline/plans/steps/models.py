@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.columns import EXPORT_KEYS
-from shelfline.config import FeedConfig
 from shelfline.learners.base import Learner
 from shelfline.learners.least_squares import LeastSquares
 from shelfline.learners.presets import TOTAL_MODELS
@@ -19,13 +18,14 @@ from shelfline.operators.fitting import (
     score_fits,
 )
 from shelfline.operators.pooled import evaluate, sales_model
+from shelfline.operators.selection import estimate_series
+from shelfline.operators.series import daily_totals
 from shelfline.operators.splits import holdout, with_holdout_roles, with_parts
 from shelfline.plans.comparisons import fit_exports
-from shelfline.plans.steps.tables import daily_total
 from shelfline.plans.training import fit_series
 from shelfline.sources.panel import read_sales_panel
-from shelfline.sources.postings import read_exports
-from shelfline.sources.workspace import materialize
+from shelfline.sources.postings import read_exports, read_postings, table_config
+from shelfline.workspace import materialize
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,27 +35,28 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.select("export_name", "train_rows", *coefficients)
 
 
-def _predict_total(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    totals = daily_total(spark, data_dir)
-    matrix = lag_window_features(totals, [], FeedConfig.lags, FeedConfig.rolling_windows)
+def _predict_stores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    config, store = table_config(data_dir), ["store_id"]
+    totals = materialize(daily_totals(read_postings(spark, config).accepted, store))
+    matrix = lag_window_features(totals, store, config.lags, config.rolling_windows)
     recipes = {model: Recipe(TOTAL_MODELS[model], matrix.names, F.lit(True))}
-    split = with_parts(holdout(gather_examples(matrix.rows, [], recipes)))
-    return prediction_rows(fit_models(split, recipes, expected_fits=1))
+    splits = with_parts(holdout(gather_examples(matrix.rows, store, recipes)))
+    return prediction_rows(fit_models(splits, recipes, estimate_series(totals, *store)), *store)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the last 28 days of the daily total with a random forest."""
-    return _predict_total(spark, data_dir, "random_forest")
+    """Predict the last 28 days of each store's total with a random forest."""
+    return _predict_stores(spark, data_dir, "random_forest")
 
 
 def fit_boosted_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the last 28 days of the daily total with boosted trees limited by depth."""
-    return _predict_total(spark, data_dir, "boosted_depthwise")
+    """Predict the last 28 days of each store's total with boosted trees limited by depth."""
+    return _predict_stores(spark, data_dir, "boosted_depthwise")
 
 
 def fit_boosted_leaf_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the last 28 days of the daily total with boosted trees limited by leaves."""
-    return _predict_total(spark, data_dir, "boosted_leafwise")
+    """Predict the last 28 days of each store's total with boosted trees limited by leaves."""
+    return _predict_stores(spark, data_dir, "boosted_leafwise")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfline.sources.csv_files import write_report
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.runs import run_name
 from shelfline.sources.tables import publish, read_table
-from shelfline.sources.workspace import output_folder
+from shelfline.workspace import output_folder
 
 
 def _forecast(spark: SparkSession, data_dir: str, baseline: baselines.Baseline) -> DataFrame:

@@ -25,7 +25,7 @@ from shelfline.operators.series import daily_totals, distinct_days, mean_sales
 from shelfline.sources.panel import read_panel, read_sales_panel, write_panel
 from shelfline.sources.postings import read_exports, read_postings, table_config
 from shelfline.sources.tables import read_table
-from shelfline.sources.workspace import output_folder
+from shelfline.workspace import output_folder
 
 
 def store_panel(spark: SparkSession, data_dir: str, panel_path: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from shelfline.columns import (
 from shelfline.functions.dates import BENEFIT_FLAGS
 from shelfline.functions.parsing import NULL_MARKER
 from shelfline.operators.ranking import with_position
+from shelfline.workspace import require_replaceable
 
 # Quotes are doubled inside quoted cells. A null value that no cell holds keeps "" apart from null.
 READ_OPTIONS = {"escape": '"', "nullValue": "\x00"}
@@ -24,6 +25,7 @@ _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "partitionOverwriteMode": "static",
 }
 
 _CALENDAR_TYPES = {
@@ -106,6 +108,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
     """Overwrite CSV files with a header, optionally in one folder per value of some columns."""
+    require_replaceable(rows.sparkSession, path)
     csv_writer(rows).partitionBy(*folder_per).save(path, header=True)
 
 
@@ -137,6 +140,7 @@ def write_series_files(predictions: DataFrame, path: str) -> None:
 
 def write_export(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite headerless gzip CSV with the null marker, and return it as stored."""
+    require_replaceable(rows.sparkSession, path)
     csv_writer(rows).save(path, compression="gzip", nullValue=NULL_MARKER)
     reader = rows.sparkSession.read.options(**READ_OPTIONS)
     return reader.csv(path, rows.schema, nullValue=NULL_MARKER, multiLine=True)

@@ -16,7 +16,7 @@ from shelfline.operators.series import without_copies
 from shelfline.operators.updates import apply_changes, winning_changes
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.tables import table_path
-from shelfline.sources.workspace import subfolders
+from shelfline.workspace import subfolders
 
 _CHANGE_FIELDS = (StructField("update_id", LongType()), StructField("deleted", BooleanType()))
 
@@ -37,14 +37,15 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a panel file or folder.
 
     Other tools may store dates as text or timestamps and missing sales as NaN; both are repaired.
+    A row without an id or a readable date belongs to no series, and is left out.
     """
     rows = read_panel_with_changes(spark, path).where("deleted IS NOT TRUE").drop("deleted")
     types = dict(rows.dtypes)
     if types["date"] != "date":
-        rows = rows.withColumn("date", F.col("date").try_cast("date")).dropna(subset="date")
+        rows = rows.withColumn("date", F.col("date").try_cast("date"))
     if types["sales"] in ("string", "float", "double"):
         rows = rows.withColumn("sales", lenient_number(F.col("sales")))
-    return rows
+    return rows.where("id IS NOT NULL AND date IS NOT NULL")
 
 
 def read_sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:

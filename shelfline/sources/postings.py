@@ -6,7 +6,7 @@ from shelfline.config import FeedConfig
 from shelfline.operators.cleaning import Screened, screen_export_lines, screen_postings
 from shelfline.sources.csv_files import read_export_lines, read_text_cells
 from shelfline.sources.tables import read_table, table_path, write_table
-from shelfline.sources.workspace import output_folder
+from shelfline.workspace import output_folder
 
 
 def table_config(data_dir: str, table: str = "sales_feed", **settings) -> FeedConfig:

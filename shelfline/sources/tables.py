@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.sources.workspace import output_folder
+from shelfline.workspace import output_folder, require_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so that nothing is computed twice."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

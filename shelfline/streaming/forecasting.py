@@ -12,11 +12,11 @@ from shelfline.functions.arrays import array_mean, array_std, from_end, last_n
 from shelfline.functions.dates import date_parts
 from shelfline.functions.metrics import scores
 from shelfline.operators.actuals import scored_pairs
-from shelfline.operators.selection import in_month_folders
+from shelfline.operators.selection import date_bounds, in_month_folders
 from shelfline.operators.series import histories, last_date
 from shelfline.sources.partitioned import PartitionedTable
-from shelfline.sources.workspace import cached
 from shelfline.streaming.arrivals import FORECAST_SCHEMA, SALES_SCHEMA, Inbox, catch_up, each_batch
+from shelfline.workspace import cached
 
 _LONGEST_WINDOW = 56
 _ACCURACY_SCHEMA = (
@@ -80,11 +80,11 @@ def stream_forecast_accuracy(
     accuracy = PartitionedTable(spark, f"{output_dir}/accuracy", ["year"], ["model", "date"])
 
     def rescore(batch: DataFrame) -> None:
-        dates = [row.date for row in batch.select("date").distinct().collect()]
-        if not dates:
+        first, last = date_bounds(batch)
+        if first is None:
             return
         received.append(batch)
-        known = in_month_folders(received.read(arrivals.schema), min(dates), max(dates))
+        known = in_month_folders(received.read(arrivals.schema), first, last)
         known = known.join(F.broadcast(batch.select("date").distinct()), "date", "left_semi")
         log = known.where("kind = 'forecast'").drop("sales")
         pairs = scored_pairs(log, known.where("kind = 'sales'"))

@@ -16,8 +16,8 @@ from shelfline.operators.selection import in_dates_of
 from shelfline.operators.series import distinct_days
 from shelfline.sources.panel import merge_updates, read_panel_with_changes, start_panel
 from shelfline.sources.partitioned import PartitionedTable
-from shelfline.sources.workspace import cached
 from shelfline.streaming.arrivals import POSTING_SCHEMA, UPDATE_SCHEMA, Inbox, catch_up, each_batch
+from shelfline.workspace import cached
 
 
 def stream_curate_sales(

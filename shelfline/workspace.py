@@ -11,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SPARK_FILE_PREFIXES = ("part-", ".part-", "_temporary", ".spark-staging")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,6 +38,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is new, empty or an earlier Spark output, and so safe to overwrite."""
+    if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"):
+        return
+    files, location = _locate(spark, path)
+    for entry in files.listStatus(location):
+        name = entry.getPath().getName()
+        if not name.startswith(_SPARK_FILE_PREFIXES) and "=" not in name:
+            raise FileExistsError(f"Not overwriting {path}: it holds {name}, which no job wrote")
+
+
 @contextmanager
 def folder_kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder in ``parent`` that is removed again if the block ends without an error."""

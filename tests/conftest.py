@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
+        "spark.master": "local[*,2]",
     }
     session = local_session(memory="6g", overrides=settings)
     session.sparkContext.setLogLevel("ERROR")

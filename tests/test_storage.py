@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from shelfline import workspace
 from shelfline.plans import accuracy, forecasts, ingest, runs
-from shelfline.sources import csv_files, workspace
+from shelfline.sources import csv_files
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.runs import RunBatch, read_runs
+from shelfline.sources.tables import write_table
 from tests.helpers import data_files, only_csv, rows_of
 from tests.sample_data import day, series, update, weekly_sales
 
@@ -107,6 +109,13 @@ def test_wide_forecasts_have_a_folder_per_model(spark, awkward_dir, tmp_path):
     assert len(only_csv(tmp_path / "wide_forecasts" / "model=linear")) == 7
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

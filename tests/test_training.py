@@ -1,11 +1,16 @@
 """Models per series, per export and of the daily total: exact fits and held-out accuracy."""
 
+import os
+import signal
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from shelfline.config import FeedConfig
 from shelfline.learners.base import ExternalEstimator
+from shelfline.learners.least_squares import LeastSquares
 from shelfline.plans import comparisons, training
 from shelfline.plans.features_sql import ALL_EXPORT_FEATURES
 from shelfline.plans.steps import models
@@ -149,6 +154,17 @@ def test_a_failing_estimator_stops_only_its_own_series(spark, weekly_dir):
     assert result.rmse["s060"] == pytest.approx(flat_rmse(panel_series(weekly_dir)["s060"]))
 
 
+def test_fits_survive_the_death_of_their_process(spark, weekly_dir):
+    class DiesOnce:
+        def fit_predict(self, problems):
+            if TaskContext.get().attemptNumber() == 0:
+                os.kill(os.getpid(), signal.SIGKILL)
+            return LeastSquares().fit_predict(problems)
+
+    retried = models.fit_per_series(spark, weekly_dir, DiesOnce())
+    assert rows_of(retried) == rows_of(models.fit_per_series(spark, weekly_dir))
+
+
 def test_linear_models_per_series_are_exact(spark, awkward_dir):
     result = {row.id: row[1:] for row in training.linear_per_series(spark, awkward_dir).collect()}
     for name, sales in panel_series(awkward_dir).items():
