@@ -88,3 +88,5 @@ SELECT id, origin_date, date, count(*)::INT AS model_count, count(weight) = coun
 FROM {FORECASTS} f LEFT JOIN weights USING (id, model, origin_date)
 WHERE f.pred IS NOT NULL GROUP BY id, origin_date, date
 """
+
+FORECAST_RESIDUALS = f"SELECT model, step, sales - pred AS residual FROM {PAIRS}"

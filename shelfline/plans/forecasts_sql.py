@@ -5,7 +5,7 @@ from shelfline.plans.shared_sql import FORECASTS, PANEL, STEPS, backtest, baseli
 _WHOLE_SERIES = f"(SELECT id, count(*) AS cut, max(date) AS last_date FROM {PANEL} GROUP BY id)"
 
 BASELINE_FORECASTS = f"""
-SELECT id, model, step, last_date + step AS date, boxed_pred[1] AS pred
+SELECT id, model, step, last_date + step AS date, pred
 FROM {baseline_steps(PANEL, _WHOLE_SERIES)}
 """
 

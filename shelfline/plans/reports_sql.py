@@ -46,3 +46,9 @@ SELECT store_id, dept_id, wm_yr_wk, coalesce(sum(sales), 0)::BIGINT AS units,
        coalesce(sum(sales) FILTER (sell_price IS NULL), 0)::BIGINT AS unpriced_units
 FROM {PANEL} LEFT JOIN {PRICES} USING (store_id, item_id, wm_yr_wk) GROUP BY ALL
 """
+
+APPROX_SALES_QUANTILES = f"""
+SELECT store_id, dept_id, count(*) AS row_count, quantile_disc(sales, 0.5) AS p50,
+       quantile_disc(sales, 0.9) AS p90, quantile_disc(sales, 0.99) AS p99
+FROM {PANEL} WHERE sales IS NOT NULL GROUP BY ALL
+"""

@@ -109,16 +109,15 @@ def numbered(series: str) -> str:
 def baseline_steps(series: str, cuts: str) -> str:
     """The baselines' 28 forecasts from the first ``cut`` rows, for each row of ``cuts``."""
     return f"""(
-        UNPIVOT (
-            SELECT c.*, step,
-                   [max(sales) FILTER (position = cut)::DOUBLE] AS naive,
-                   [avg(sales)] AS moving_avg_7,
-                   [max(sales) FILTER (cut >= 7 AND position = cut - 6 + (step - 1) % 7)::DOUBLE]
-                       AS seasonal_naive_7
-            FROM {cuts} c
-            JOIN {numbered(series)} s ON s.id = c.id AND position BETWEEN cut - 6 AND cut, {STEPS}
-            GROUP BY ALL
-        ) ON naive, moving_avg_7, seasonal_naive_7 INTO NAME model VALUE boxed_pred
+        SELECT c.*, step, last_date, unnest(['naive', 'moving_avg_7', 'seasonal_naive_7']) AS model,
+               unnest([
+                   recent[-1], list_avg(recent), if(cut >= 7, recent[(step - 1) % 7 + 1], NULL)
+               ]) AS pred
+        FROM (
+            SELECT c, list(sales::DOUBLE ORDER BY date) AS recent, max(date) AS last_date, cut
+            FROM {cuts} c JOIN {numbered(series)} s ON s.id = c.id
+            WHERE position BETWEEN cut - 6 AND cut GROUP BY ALL
+        ), {STEPS}
     )"""
 
 
@@ -129,14 +128,10 @@ def backtest(series: str) -> str:
         FROM {series}, {FOLDS} GROUP BY id, fold HAVING cut > 0
     )"""
     return f"""(
-        SELECT id, fold, model, {scores()}, fold_start, fold_end
-        FROM (
-            SELECT f.*, boxed_pred[1] AS pred, actual.sales, trained.date AS fold_end
-            FROM {baseline_steps(series, cuts)} f
-            JOIN {numbered(series)} actual ON actual.id = f.id AND actual.position = cut + step
-            JOIN {numbered(series)} trained ON trained.id = f.id AND trained.position = cut
-        )
-        GROUP BY id, fold, model, fold_start, fold_end
+        SELECT id, fold, model, {scores()}, fold_start, last_date AS fold_end
+        FROM (SELECT *, cut + step AS position FROM {baseline_steps(series, cuts)})
+        JOIN {numbered(series)} USING (id, position)
+        GROUP BY id, fold, model, fold_start, last_date
     )"""
 
 

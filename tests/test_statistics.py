@@ -10,7 +10,7 @@ import pytest
 from shelfline.learners.arima import fit_seasonal_arima
 from shelfline.plans import forecasts, patterns, reports
 from shelfline.plans.accuracy import approx_error_bands
-from shelfline.plans.shared_sql import PAIRS, PANEL
+from shelfline.plans.accuracy_sql import FORECAST_RESIDUALS
 from tests.helpers import panel_series, rows_of, smallest_norm_fit
 from tests.sample_data import series
 from tests.sql_check import run_sql
@@ -56,20 +56,9 @@ def test_forecasts_of_zero_filled_series(spark, awkward_dir, job, min_days, by_l
     assert {row[:3]: row[3] for row in result} == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
-def test_sales_quantiles_are_values_of_the_right_rank(spark, awkward_dir):
-    expected = run_sql(
-        f"""SELECT store_id, dept_id, count(*), quantile_disc(sales, 0.5),
-                   quantile_disc(sales, 0.9), quantile_disc(sales, 0.99)
-            FROM {PANEL} WHERE sales IS NOT NULL GROUP BY ALL ORDER BY ALL""",
-        awkward_dir,
-    )
-    result = reports.approx_sales_quantiles(spark, awkward_dir)
-    assert rows_of(result) == [tuple(row.values()) for row in expected.to_pylist()]
-
-
 def test_error_bands_are_close_in_rank(spark, shop_dir):
-    pairs = run_sql(f"SELECT model, step, sales - pred AS miss FROM {PAIRS}", shop_dir).to_pandas()
-    groups = {key: np.sort(rows.miss) for key, rows in pairs.groupby(["model", "step"])}
+    pairs = run_sql(FORECAST_RESIDUALS, shop_dir).to_pandas()
+    groups = {key: np.sort(rows.residual) for key, rows in pairs.groupby(["model", "step"])}
     bands = approx_error_bands(spark, shop_dir).collect()
     assert len(bands) == len(groups)
     for model, step, count, *estimates in bands:
