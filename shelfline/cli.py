@@ -1,4 +1,4 @@
-"""The command line. Every batch job is a command, and its parameters are the command's options."""
+"""The command line. Every job is a command, and its parameters are the command's options."""
 
 import argparse
 import datetime as dt
@@ -28,6 +28,9 @@ from shelfline.plans import (
 from shelfline.plans.steps import features as feature_steps
 from shelfline.plans.steps import models, scores, tables
 from shelfline.session import job_session
+from shelfline.streaming import forecasting as forecasting_streams
+from shelfline.streaming import sales as sales_streams
+from shelfline.streaming.arrivals import Inbox
 
 JOB_MODULES = (
     ingest,
@@ -43,17 +46,26 @@ JOB_MODULES = (
     runs,
     reports,
     patterns,
+    sales_streams,
+    forecasting_streams,
     tables,
     feature_steps,
     scores,
     models,
 )
 
-_READERS = {FeedConfig: FeedConfig.from_yaml, dt.date: dt.date.fromisoformat}
-_READERS |= {plain: plain for plain in (str, int, float)}
+# How an option's text becomes a value. A parameter of any other type is only for Python callers.
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    dt.date: dt.date.fromisoformat,
+    FeedConfig: FeedConfig.from_yaml,
+    Inbox: Inbox,
+}
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: job
@@ -88,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     parser.add_argument("--save", help="also write the result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in batch_jobs().items():
+    for name, job in all_jobs().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -99,7 +111,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    try:
+        options = vars(parser.parse_args(argv))
+    except OSError as error:
+        parser.error(str(error))
     job, rows_to_show, save_path = (options.pop(name) for name in ("job", "show", "save"))
     spark = job_session(job.__name__)
     result = job(spark, **options)

@@ -55,7 +55,7 @@ class Span:
     """A series from ``first`` to ``last`` steps after the current row; negative is earlier.
 
     Steps are rows, or calendar days if ``in_days``, and ``None`` is that end of the series.
-    Statistics are of ``sales`` and skip nulls.
+    The statistics are of ``sales``, skip nulls and need both ends to be given.
 
     Spark adds up a sliding frame afresh for every row. For ``whole_units`` a span's total is taken
     as the difference of two running totals instead, which is exact and costs the same at any
@@ -112,7 +112,7 @@ class Span:
         return F.expr(f"CASE WHEN {self._count} = {self._length} THEN {value} END")
 
     def _difference(self, function: str) -> str:
-        before = self._over(function, None, self.first - 1) if self.first is not None else "0"
+        before = self._over(function, None, self.first - 1)
         return f"({self._over(function, None, self.last)} - coalesce({before}, 0))"
 
     def _over(self, function: str, first: int | None, last: int | None) -> str:

@@ -1,4 +1,4 @@
-"""Numbering rows in order without sorting a whole table, or a whole group, in one task."""
+"""Ordering and numbering rows without putting a whole table, or a whole group, in one task."""
 
 from collections.abc import Sequence
 
@@ -34,3 +34,13 @@ def with_position(
         shifts = F.broadcast(shifts)
     position = (F.col("serial") + F.col("shift") + 1).alias(name)
     return blocks.join(shifts, [*groups, "block"]).select(*rows.columns, position)
+
+
+def in_date_order(rows: DataFrame) -> DataFrame:
+    """Sort by date, letting one very busy day spread over several tasks.
+
+    The rows are stored first. A sort samples its input and would compute it twice, and a row's
+    place in the stored files tells even exact copies apart.
+    """
+    spread = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return materialize(rows).repartitionByRange("date", spread).sortWithinPartitions("date")

@@ -13,7 +13,7 @@ from shelfline.functions.metrics import sum_or_zero
 from shelfline.operators.features import lags, rolling_mean
 from shelfline.operators.occasions import with_occasions
 from shelfline.operators.prices import PRICE_KEYS, with_week_price
-from shelfline.operators.ranking import with_position
+from shelfline.operators.ranking import in_date_order, with_position
 from shelfline.operators.reshape import fill_absent_days, melt, to_panel, with_calendar
 from shelfline.operators.selection import (
     date_bounds,
@@ -34,7 +34,7 @@ from shelfline.sources.panel import (
 )
 from shelfline.sources.postings import accept_exports, accept_postings, table_config
 from shelfline.sources.tables import publish, read_table, write_table
-from shelfline.workspace import materialize, output_folder
+from shelfline.workspace import output_folder
 
 
 def curate_sales(
@@ -76,11 +76,7 @@ def melt_with_calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_csv(spark: SparkSession, config: FeedConfig) -> DataFrame:
     """Load sales postings into a typed table sorted by date, setting aside those without one."""
-    # Stored first, because a sort samples its input and would parse the text twice.
-    postings = materialize(accept_postings(spark, config))
-    # Hashing each row's place in the files lets one very busy day spread over several tasks.
-    spread = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    ordered = postings.repartitionByRange("date", spread).sortWithinPartitions("date")
+    ordered = in_date_order(accept_postings(spark, config))
     return write_table(ordered, output_folder(spark, config.processed_path, "sales_postings"))
 
 

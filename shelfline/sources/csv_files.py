@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.columns import (
     CALENDAR_COLUMNS,
@@ -46,7 +47,7 @@ def _header_schema(spark: SparkSession, path: str, type_of: Callable[[str], str]
     return ", ".join(f"{quoted(name)} {type_of(name)}" for name in header)
 
 
-def read_csv(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Read CSV files with a header, failing on a file whose header differs from ``schema``."""
     reader = spark.read.schema(schema).options(**READ_OPTIONS, **options)
     return reader.csv(path, header=True, enforceSchema=False)

@@ -71,7 +71,7 @@ def write_panel(rows: DataFrame, path: str, replace_all: bool = False) -> None:
 
 def start_panel(rows: DataFrame, path: str) -> None:
     """Store ``rows`` without repeats as the panel at ``path``, unless one is there already."""
-    if not panel_table(rows.sparkSession, path).is_written():
+    if panel_table(rows.sparkSession, path).claim_first_write():
         write_panel(without_copies(rows), path)
 
 

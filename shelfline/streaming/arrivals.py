@@ -1,12 +1,12 @@
 """Reading folders that files arrive in, and running streams over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfline.columns import PANEL_KEYS
+from shelfline.columns import PANEL_KEYS, quoted
 from shelfline.sources.csv_files import READ_OPTIONS
 
 _KEYS = ", ".join(f"{name} string" for name in PANEL_KEYS)
@@ -20,6 +20,11 @@ SALES_SCHEMA = "id string, date date, sales bigint"
 FORECAST_SCHEMA = "id string, model string, origin_date date, date date, pred double"
 
 
+def wide_schema(days: Sequence[str]) -> str:
+    """The columns of a wide sales file with the given day labels."""
+    return ", ".join([_KEYS, *(f"{quoted(day)} bigint" for day in days)])
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder that complete files are moved into. ``files_per_batch`` limits a batch's size."""
@@ -28,7 +33,7 @@ class Inbox:
     file_format: str = "parquet"
     files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession, schema) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the folder's files as a stream. CSV files must have a matching header."""
         reader = spark.readStream.format(self.file_format).schema(schema)
         if self.file_format == "csv":

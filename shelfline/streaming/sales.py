@@ -4,6 +4,8 @@ Each job takes in what has arrived since its last call, keeps its table and its
 ``output_dir``, and returns the table. Arrival order, batch sizes and restarts don't change it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +16,30 @@ from shelfline.operators.cleaning import screen_postings
 from shelfline.operators.reshape import to_panel
 from shelfline.operators.selection import in_dates_of
 from shelfline.operators.series import distinct_days
-from shelfline.sources.panel import merge_updates, read_panel_with_changes, start_panel
+from shelfline.sources.panel import merge_updates, read_panel, read_panel_with_changes, start_panel
 from shelfline.sources.partitioned import PartitionedTable
-from shelfline.streaming.arrivals import POSTING_SCHEMA, UPDATE_SCHEMA, Inbox, catch_up, each_batch
+from shelfline.streaming.arrivals import (
+    POSTING_SCHEMA,
+    UPDATE_SCHEMA,
+    Inbox,
+    catch_up,
+    each_batch,
+    wide_schema,
+)
 from shelfline.workspace import cached
 
 
 def stream_curate_sales(
-    spark: SparkSession, inbox: Inbox, wide_schema, calendar: DataFrame, output_dir: str
+    spark: SparkSession, inbox: Inbox, days: Sequence[str], calendar_path: str, output_dir: str
 ) -> DataFrame:
     """Reshape wide sales files as they arrive, appending them to the long table ``panel``.
 
-    Later files add series to months already written. Spark's file sink lists the files of every
-    finished batch, so those of a stopped one are never read.
+    ``days`` names the files' day columns, and the calendar is a Parquet table. Later files add
+    series to months already written. Spark's file sink lists the files of every finished batch, so
+    those of a stopped one are never read.
     """
-    long_rows = to_panel(inbox.stream(spark, wide_schema), calendar.select(*CALENDAR_COLUMNS))
+    calendar = spark.read.parquet(calendar_path).select(*CALENDAR_COLUMNS)
+    long_rows = to_panel(inbox.stream(spark, wide_schema(days)), calendar)
     path = f"{output_dir}/panel"
     writer = long_rows.writeStream.format("parquet").partitionBy(*MONTH_FOLDERS)
     catch_up(writer.options(path=path, checkpointLocation=f"{output_dir}/checkpoint"))
@@ -63,13 +74,14 @@ def stream_daily_total(spark: SparkSession, inbox: Inbox, output_dir: str) -> Da
 
 
 def stream_panel_upsert(
-    spark: SparkSession, inbox: Inbox, original: DataFrame, output_dir: str
+    spark: SparkSession, inbox: Inbox, original_path: str, output_dir: str
 ) -> DataFrame:
-    """Apply sales changes, arriving in any order, to ``panel``, which starts as ``original``.
+    """Apply sales changes, arriving in any order, to the stored table ``panel``.
 
+    The table starts as a copy of the panel at ``original_path``, which itself is left alone.
     Returns every day that a change has named, with its stored and its original sales.
     """
-    path = f"{output_dir}/panel"
+    original, path = read_panel(spark, original_path), f"{output_dir}/panel"
     start_panel(original.select(*PANEL_KEYS, "date", "sales"), path)
     updates = inbox.stream(spark, UPDATE_SCHEMA)
     checkpoint = f"{output_dir}/checkpoint"

@@ -118,6 +118,12 @@ def test_backtest_follows_the_configuration_and_overwrites_one_report(spark, con
     assert [(line["fold"], line["model"]) for line in report] == expected
 
 
+def test_known_baseline_scores_on_shipped_quantity(spark, shop_dir):
+    ranking = backtests.configured_backtest(spark, shop_dir).orderBy("rank").collect()
+    assert [row.model for row in ranking] == ["moving_avg_7", "seasonal_naive_7", "naive"]
+    assert list(ranking[0][3:]) == pytest.approx([35.1964, 45.8950, 141.3410, 58.4481], abs=1e-4)
+
+
 def test_features_follow_the_configuration(spark, config):
     custom = replace(config, id_cols=[], lags=[2], rolling_windows=[3], add_calendar=False)
     table = features.configured_features(spark, custom)

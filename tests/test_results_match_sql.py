@@ -6,12 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfline.cli import batch_jobs
+from shelfline.cli import all_jobs
 from tests.sql_check import assert_matches_sql
 
 
 def _jobs_with_sql():
-    for name, job in batch_jobs().items():
+    for name, job in all_jobs().items():
         module = f"{job.__module__}_sql"
         if importlib.util.find_spec(module):
             if sql := getattr(importlib.import_module(module), name.upper(), None):

@@ -2,16 +2,18 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfline import workspace
 from shelfline.plans import accuracy, forecasts, ingest, runs
 from shelfline.sources import csv_files
+from shelfline.sources.panel import read_panel
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.runs import RunBatch, read_runs
 from shelfline.sources.tables import write_table
 from tests.helpers import data_files, only_csv, rows_of
-from tests.sample_data import day, series, update, weekly_sales
+from tests.sample_data import day, series, to_arrow, update, weekly_sales
 
 PANEL = series("a", range(62))
 UPDATES = [update(2, "a", 40, 400), update(1, "a", 40, 1), update(3, "a", 61, delete=True)]
@@ -38,7 +40,7 @@ def test_a_stop_while_a_month_is_gone_loses_nothing(spark, make_dir, tmp_path, m
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(PartitionedTable, "replace_folders", stop_halfway)
+        patched.setattr(PartitionedTable, "_replace", stop_halfway)
         ingest.merge_panel_updates(spark, source, path)
     assert rows_of(ingest.merge_panel_updates(spark, source, path), "date", "sales") == MERGED
 
@@ -47,6 +49,14 @@ def test_a_stop_while_a_month_is_gone_loses_nothing(spark, make_dir, tmp_path, m
     assert (day(40), 7) in rows_of(ingest.merge_panel_updates(spark, source, path), "date", "sales")
 
 
+def test_a_panel_from_another_tool_is_merged_into_and_keeps_its_columns(spark, make_dir, tmp_path):
+    path = str(tmp_path / "panel")
+    pq.write_to_dataset(to_arrow("sales_panel", PANEL), path, partition_cols=["year", "month"])
+    source = make_dir(sales_panel=series("unrelated", [1]), panel_updates=UPDATES)
+    assert rows_of(ingest.merge_panel_updates(spark, source, path), "date", "sales") == MERGED
+    assert rows_of(read_panel(spark, path).where("update_id = 2"), "d") == [("d_41",)]
+
+
 def test_updates_can_start_an_empty_panel(spark, make_dir):
     merged = ingest.merge_panel_updates(spark, make_dir(sales_panel=[], panel_updates=UPDATES))
     assert rows_of(merged, "date", "sales", "update_id") == [(day(40), 400, 2)]

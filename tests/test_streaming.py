@@ -16,7 +16,7 @@ from shelfline.sources.partitioned import PartitionedTable
 from shelfline.streaming import forecasting, sales
 from shelfline.streaming.arrivals import Inbox
 from tests.helpers import rows_of, write_csv_file
-from tests.sample_data import calendar, day, keys, moment, series, to_arrow, update
+from tests.sample_data import day, keys, moment, series, to_arrow, update
 
 
 @pytest.fixture
@@ -47,15 +47,14 @@ def stop_after_the_next_merge():
         yield
 
 
-def test_later_wide_files_add_series_to_written_months(spark, tmp_path):
+def test_later_wide_files_add_series_to_written_months(spark, make_dir, tmp_path):
     (tmp_path / "in").mkdir()
     inbox = Inbox(str(tmp_path / "in"), "csv")
-    schema = ", ".join([*(f"{name} string" for name in keys("")), "d_1 bigint", "d_32 bigint"])
-    dates = spark.createDataFrame(to_arrow("retail_calendar", calendar()))
+    dates = f"{make_dir()}/retail_calendar.parquet"
     for name, cell in (("a", 4), ("b", "")):
         lines = [*keys(name), "d_1", "d_32"], [*keys(name).values(), cell, 9]
         write_csv_file(tmp_path / "in" / f"{name}.csv", *lines)
-        panel = sales.stream_curate_sales(spark, inbox, schema, dates, str(tmp_path))
+        panel = sales.stream_curate_sales(spark, inbox, ["d_1", "d_32"], dates, str(tmp_path))
     expected = [("a", day(0), 4, 12), ("b", day(0), None, 12)]
     assert rows_of(panel, "id", "date", "sales", "month") == expected
 
@@ -75,8 +74,8 @@ def test_daily_totals_take_in_late_postings_once(spark, deliver, tmp_path):
     assert rows_of(rejected, "date", "reason") == [("soon", "bad_date")]
 
 
-def test_an_older_change_neither_overwrites_nor_revives(spark, panel_of, deliver, tmp_path):
-    original = panel_of(series("a", [10, 11, 12]) * 2)
+def test_an_older_change_neither_overwrites_nor_revives(spark, make_dir, deliver, tmp_path):
+    original = make_dir(sales_panel=series("a", [10, 11, 12]) * 2) + "/sales_panel.parquet"
     inbox = deliver("panel_updates", [update(5, "a", 0, delete=True), update(6, "a", 1, 60)])
     with stop_after_the_next_merge():
         sales.stream_panel_upsert(spark, inbox, original, str(tmp_path))
