@@ -138,7 +138,8 @@ def sample_series(
     """Draw a repeatable share of each department's series, and store their rows for dry runs.
 
     Series are ordered by a seeded hash of their id, and each department's first ``fraction``,
-    rounded up, are chosen. Returns every series with whether it was chosen.
+    rounded up, are chosen. Their panel goes to the data folder ``sample``. Returns every series
+    with whether it was chosen.
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must be between 0 and 1")
@@ -154,6 +155,6 @@ def sample_series(
     sample = drawn.join(series.groupBy("dept_id").agg(quota), "dept_id").select(
         "id", "dept_id", "days", (F.col("draw") <= F.col("quota")).alias("chosen")
     )
-    path = f"{output_folder(spark, output_dir, 'sample')}/sales_panel.parquet"
+    path = f"{output_folder(spark, output_dir, 'sample')}/sample/sales_panel.parquet"
     write_panel(series_in(without_copies(panel), sample.where("chosen")), path, replace_all=True)
     return sample

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfline.learners import recurrent
 from shelfline.learners.arima import fit_seasonal_arima
@@ -76,6 +78,21 @@ def test_a_constant_series_is_predicted_exactly(learner, rows):
     assert set(learner.fit_predict([Problem(x, np.full(rows, 7.0), x + 1)])[0].pred) == {7.0}
 
 
+CELLS = st.one_of(st.integers(-3, 3), st.just(np.nan), st.floats(-1e9, 1e9))
+SALES = st.one_of(st.integers(-3, 9), st.just(999_999_999))
+TABLES = st.lists(st.tuples(CELLS, CELLS, SALES), min_size=2, max_size=40).map(np.float64)
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=60)
+@given(st.lists(TABLES, min_size=1, max_size=3), st.sampled_from([None, 1, 2, 5]))
+def test_any_rows_give_finite_predictions_that_ignore_other_problems(tables, max_leaves):
+    learner = BoostedTrees(trees=3, max_leaves=max_leaves, min_leaf_rows=2, row_fraction=0.7)
+    problems = [Problem(table[1:, :2], table[1:, 2], table[:1, :2]) for table in tables]
+    for one, together in zip(problems, learner.fit_predict(problems)):
+        assert np.isfinite(together.pred).all()
+        assert learner.fit_predict([one])[0].pred == together.pred
+
+
 def test_trees_learn_from_a_value_being_missing():
     x = np.array([[np.nan], [0.0], [1.0]] * 30)
     y = np.array([9.0, 1.0, 2.0] * 30)

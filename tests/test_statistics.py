@@ -99,7 +99,7 @@ def test_sample_has_exact_quotas_whole_histories_and_follows_its_seed(spark, mak
     other, first = chosen(panel, seed=7), chosen(panel[::-1] * 2)
     assert first == chosen(panel) != other
     assert [dept for dept, _, _ in first] == ["FOOD_1"] * 3 + ["FOOD_2"] * 4 + ["HOME_1"]
-    stored = spark.read.parquet(str(tmp_path / "sales_panel.parquet"))
+    stored = spark.read.parquet(str(tmp_path / "sample" / "sales_panel.parquet"))
     assert rows_of(stored.groupBy("dept_id", "id").count()) == first
 
 

@@ -1,6 +1,6 @@
 """Streams resume from their checkpoints and end the same, whatever arrives when.
 
-Each test delivers files in two lots and stops the stream once in the middle of a batch.
+Each test delivers made-up files in two lots, and most stop the stream in the middle of a batch.
 """
 
 from contextlib import contextmanager
