@@ -31,3 +31,13 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     applies = F.col("change").isNotNull() & is_newer
     overlay = {name: F.when(applies, both.change[name]).otherwise(both[name]) for name in changed}
     return both.withColumns(overlay).select(*stored.columns)
+
+
+def with_day_labels(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fill the null ``d`` and ``wm_yr_wk`` of new days from the calendar, one row per date."""
+    labels = [name for name in ("d", "wm_yr_wk") if name in rows.columns]
+    if not labels:
+        return rows
+    by_date = calendar.groupBy("date").agg(F.min(F.struct(*labels)).alias("listed"))
+    filled = {name: F.coalesce(name, f"listed.{name}") for name in labels}
+    return rows.join(F.broadcast(by_date), "date", "left").withColumns(filled).select(*rows.columns)

@@ -121,16 +121,21 @@ def feed_to_dense_panel(
 
 
 def merge_panel_updates(
-    spark: SparkSession, data_dir: str, panel_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    panel_path: str | None = None,
+    calendar_path: str | None = None,
 ) -> DataFrame:
     """Merge new days, restatements and deletes into the stored panel, and return all of it.
 
     The panel at ``panel_path`` starts as a copy of ``sales_panel`` if it does not exist yet. Only
-    months with updates are rewritten, and merging the same updates again changes nothing.
+    months with updates are rewritten, and merging the same updates again changes nothing. For a
+    curated panel, give the Parquet calendar too, so that new days get their retail week.
     """
     path = output_folder(spark, panel_path, "panel")
     start_panel(read_sales_panel(spark, data_dir).select(*PANEL_KEYS, "date", "sales"), path)
-    merge_updates(read_table(spark, data_dir, "panel_updates"), path)
+    calendar = spark.read.parquet(calendar_path) if calendar_path else None
+    merge_updates(read_table(spark, data_dir, "panel_updates"), path, calendar)
     return read_panel(spark, path).select(*PANEL_KEYS, "date", "sales", *MONTH_FOLDERS, "update_id")
 
 

@@ -100,11 +100,13 @@ def lag_correlations(spark: SparkSession, data_dir: str, max_lag: int = 28) -> D
         .select("*", F.posexplode("values").alias("row", "now"))
         .select("id", "lag_rows", "now", F.get("values", F.expr("row - lag_rows")).alias("earlier"))
     )
-    # Spark's own correlation fails on a constant series; this one is null there.
-    spreads = F.sqrt(F.regr_sxx("now", "earlier") * F.regr_syy("now", "earlier"))
+    # Spark's own correlation fails on a constant side. Merged partial sums can leave such a side a
+    # trace of variance, hence the small limit.
+    spreads = F.regr_sxx("now", "earlier"), F.regr_syy("now", "earlier")
+    correlation = F.regr_sxy("now", "earlier") / F.sqrt(spreads[0] * spreads[1])
     return pairs.groupBy("id", "lag_rows").agg(
         F.regr_count("now", "earlier").alias("pairs"),
-        F.try_divide(F.regr_sxy("now", "earlier"), spreads).alias("correlation"),
+        F.when(F.least(*spreads) > 1e-9, correlation).alias("correlation"),
     )
 
 

@@ -13,7 +13,7 @@ from shelfline.columns import MONTH_FOLDERS
 from shelfline.functions.dates import date_parts
 from shelfline.functions.parsing import lenient_number
 from shelfline.operators.series import without_copies
-from shelfline.operators.updates import apply_changes, winning_changes
+from shelfline.operators.updates import apply_changes, winning_changes, with_day_labels
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.tables import table_path
 from shelfline.workspace import subfolders
@@ -75,10 +75,18 @@ def start_panel(rows: DataFrame, path: str) -> None:
         write_panel(without_copies(rows), path)
 
 
-def merge_updates(updates: DataFrame, path: str) -> None:
-    """Merge changes into the stored panel. Their order and any repeats do not matter."""
+def merge_updates(updates: DataFrame, path: str, calendar: DataFrame | None = None) -> None:
+    """Merge changes into the stored panel. Their order and any repeats do not matter.
+
+    With a ``calendar``, new days get the day label and retail week that a curated panel has.
+    """
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        merged = apply_changes(stored, changes)
+        return merged if calendar is None else with_day_labels(merged, calendar)
+
     spark = updates.sparkSession
     table = panel_table(spark, path)
     table.recover()
-    changes = winning_changes(updates).withColumns(date_parts(*MONTH_FOLDERS))
-    table.merge(changes, apply_changes, read_panel_with_changes(spark, path).schema)
+    winners = winning_changes(updates).withColumns(date_parts(*MONTH_FOLDERS))
+    table.merge(winners, combine, read_panel_with_changes(spark, path).schema)

@@ -56,6 +56,11 @@ def test_a_panel_from_another_tool_is_merged_into_and_keeps_its_columns(spark, m
     assert rows_of(ingest.merge_panel_updates(spark, source, path), "date", "sales") == MERGED
     assert rows_of(read_panel(spark, path).where("update_id = 2"), "d") == [("d_41",)]
 
+    later = make_dir(sales_panel=[], panel_updates=[update(8, "a", 31, 1), update(9, "a", 99, 1)])
+    ingest.merge_panel_updates(spark, later, path, f"{later}/retail_calendar.parquet")
+    labelled = read_panel(spark, path).where("update_id >= 8")
+    assert rows_of(labelled, "wm_yr_wk", "d") == [(104, "d_32"), (114, "d_100")]
+
 
 def test_updates_can_start_an_empty_panel(spark, make_dir):
     merged = ingest.merge_panel_updates(spark, make_dir(sales_panel=[], panel_updates=UPDATES))
