@@ -21,7 +21,11 @@ class FeedConfig:
     # Quoted line breaks make a CSV file unsplittable, so they are only read on request.
     multiline: bool = False
     date_col: str = "date"
+    # A Spark datetime pattern, for dates that are not written as yyyy-MM-dd.
+    date_format: str | None = None
     target_col: str = "sales"
+    # For goods sold by weight. Otherwise text that is not a whole number counts as missing.
+    fractional_sales: bool = False
     id_cols: tuple[str, ...] = ("store_id", "item_id")
 
     n_splits: int = 4

@@ -35,6 +35,11 @@ def iso_date(cell: Column) -> Column:
     return cast_matching(cell, ISO_DATE, "date")
 
 
+def parse_units(cell: Column) -> Column:
+    """The whole number of units in a possibly padded cell, else null."""
+    return cast_matching(F.trim(cell), SIGNED_UNITS, "bigint")
+
+
 def finite(value: Column) -> Column:
     """The value unless it is NaN or infinite. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < math.inf, value)

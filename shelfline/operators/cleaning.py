@@ -12,12 +12,12 @@ from pyspark.sql.types import IntegralType, StringType
 from shelfline.columns import quoted, require_columns
 from shelfline.functions.parsing import (
     DECIMAL_NUMBER,
-    SIGNED_UNITS,
     WHOLE_NUMBER,
     cast_matching,
     iso_date,
     lenient_number,
     parse_date,
+    parse_units,
     trimmed,
     without_null_marker,
 )
@@ -50,6 +50,8 @@ def screen_postings(
     date_col: str = "date",
     target_col: str = "sales",
     *,
+    date_format: str | None = None,
+    fractional_sales: bool = False,
     carry: Sequence[str] = (),
     rules: Mapping[str, Rule] | None = None,
 ) -> Screened:
@@ -68,11 +70,11 @@ def screen_postings(
 
     whole_units = isinstance(types[target_col], IntegralType)
     typed = {
-        "date": read(date_col, parse_date, F.to_date),
+        "date": read(date_col, lambda cell: parse_date(cell, date_format), F.to_date),
         **{key: read(key, trimmed, lambda value: value) for key in keys},
         "sales": read(
             target_col,
-            lambda cell: cast_matching(F.trim(cell), SIGNED_UNITS, "bigint"),
+            lenient_number if fractional_sales else parse_units,
             lambda value: value.cast("bigint") if whole_units else lenient_number(value),
         ),
         **{name: F.col(name) for name in carry},

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.columns import HORIZON, SERIES_KEYS
 from shelfline.functions.constants import text_array
 from shelfline.functions.metrics import sum_or_zero
-from shelfline.functions.parsing import SIGNED_UNITS, parse_date, trimmed
+from shelfline.functions.parsing import parse_date, parse_units, trimmed
 from shelfline.functions.windows import Span, by_date, so_far
 from shelfline.operators.features import has_full_past, rolling_mean, rolling_std
 from shelfline.operators.reshape import day_columns, melt
@@ -53,7 +53,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     date = parse_date(F.col("date"))
     faults = {
         "bad_dates": date.isNull(),
-        "bad_sales": F.col("sales").isNull() | ~F.trim("sales").rlike(SIGNED_UNITS),
+        "bad_sales": parse_units(F.col("sales")).isNull(),
         "missing_items": trimmed(F.col("item_id")).isNull(),
         "late_rows": F.datediff(F.col("received_at").cast("date"), date) > 1,
     }

@@ -20,7 +20,15 @@ def read_postings(spark: SparkSession, config: FeedConfig, **screening) -> Scree
         raw = read_text_cells(spark, config.raw_path, config.multiline)
     else:
         raw = spark.read.format(config.raw_format).load(config.raw_path)
-    return screen_postings(raw, config.id_cols, config.date_col, config.target_col, **screening)
+    return screen_postings(
+        raw,
+        config.id_cols,
+        config.date_col,
+        config.target_col,
+        date_format=config.date_format,
+        fractional_sales=config.fractional_sales,
+        **screening,
+    )
 
 
 def accept_postings(spark: SparkSession, config: FeedConfig, **screening) -> DataFrame:

@@ -99,6 +99,15 @@ def test_postings_are_typed_sorted_and_all_accounted_for(spark, config):
     ]
 
 
+def test_other_date_formats_and_fractional_sales_are_read_on_request(spark, tmp_path):
+    lines = [["date", "sales"], ["03/12/2019", "0.25"], ["02/12/2019", "1.5"], ["04/12/2019", "2"]]
+    source = write_csv_file(tmp_path / "by_weight.csv", *lines)
+    formats = {"date_format": "dd/MM/yyyy", "fractional_sales": True}
+    config = FeedConfig(source, id_cols=[], lags=[1], rolling_windows=[2], **formats)
+    table = features.configured_features(spark, config)
+    assert rows_of(table, "date", "sales", "lag_1", "roll_mean_2") == [(day(2), 2.0, 0.25, 0.875)]
+
+
 def test_a_missing_date_column_is_named(spark, config):
     with pytest.raises(ValueError, match="sold_on"):
         ingest.load_sales_csv(spark, replace(config, date_col="sold_on"))

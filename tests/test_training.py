@@ -99,6 +99,11 @@ def test_lag_models_cover_every_series(spark, weekly_dir, tmp_path):
     assert {line["id"] for line in only_csv(tmp_path / "best_series")} == {"constant"}
 
 
+def test_a_trial_trains_only_the_first_ids(spark, weekly_dir):
+    board = training.train_lags_only(spark, weekly_dir, max_series=3, trees=5)
+    assert rows_of(board, "id", "trees") == [("constant", 5), ("new", 5), ("s003", 5)]
+
+
 def test_feature_sets_are_compared_on_their_own_usable_rows(spark, weekly_dir, tmp_path):
     result = training.feature_set_comparison(spark, weekly_dir, str(tmp_path))
     sizes = [(3, 600, 168), (6, 600, 140), (15, 800, 140), (17, 900, 140), (24, 1000, 140)]
