@@ -3,12 +3,15 @@
 from shelfline.plans.shared_sql import PANEL, TYPED_FEED, WIDE_CELLS, rolling
 
 CURATION_AUDIT = f"""
-SELECT d, CASE WHEN count(id) = 0 THEN 'no_sales' WHEN date IS NULL THEN 'no_calendar'
+WITH labels AS (
+    SELECT column_name AS d, column_type FROM (DESCRIBE sales_wide) WHERE starts_with(d, 'd_')
+)
+SELECT d, CASE WHEN count(column_type) = 0 THEN 'no_sales' WHEN date IS NULL THEN 'no_calendar'
                ELSE 'matched' END AS status,
        date, count(id) AS cells, count(id) - count(sales) AS null_cells,
        count(*) FILTER (sales = 0) AS zero_cells, count(*) FILTER (sales < 0) AS negative_cells,
        coalesce(sum(sales), 0)::BIGINT AS units
-FROM {WIDE_CELLS} FULL JOIN retail_calendar USING (d) GROUP BY d, date
+FROM labels LEFT JOIN {WIDE_CELLS} USING (d) FULL JOIN retail_calendar USING (d) GROUP BY d, date
 """
 
 FEED_QUALITY_REPORT = f"""
