@@ -25,9 +25,9 @@ def test_thresholds_take_the_best_prefix_in_hash_order(session):
     for row in sorted(mix_counts(docs, rotating_weights).collect(), key=lambda r: draws[r.doc_id]):
         by_source[row.source].append(row)
 
-    # The sources a and b stop at three times their size, and the others share the rest 1 : 1 : 2.
-    unit = (4310 - 30 - 900) * 5.5 / 4
-    targets = {"Z": unit, "a": 165, "b": 4950, "é": unit, None: 2 * unit}
+    # The excess of a and b fills the null source too, and the two of weight 1 share the rest.
+    half = (4310 - 3 * (10 + 300 + 400)) * 5.5 / 2
+    targets = {"Z": half, "a": 165, "b": 4950, "é": half, None: 6600}
     assert {source: rows[0].target for source, rows in by_source.items()} == pytest.approx(targets)
     for source, rows in by_source.items():
         copies = [row.copies for row in rows]
