@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.selection import in_dates_of
+
 _DAY = ["id", "date"]
 
 
@@ -33,6 +35,16 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return both.withColumns(overlay).select(*stored.columns)
 
 
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Like ``apply_changes``, for a long history of which the changes name only a few days.
+
+    Stored rows are only filtered by the changed days, so few changes need no shuffle of them.
+    """
+    named = in_dates_of(stored, changes).join(changes, _DAY, "left_semi").distinct()
+    others = stored.join(changes, _DAY, "left_anti")
+    return others.unionByName(apply_changes(named, changes)).select(*stored.columns)
+
+
 def with_day_labels(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fill the null ``d`` and ``wm_yr_wk`` of new days from the calendar, one row per date."""
     labels = [name for name in ("d", "wm_yr_wk") if name in rows.columns]

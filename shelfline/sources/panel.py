@@ -2,7 +2,8 @@
 
 A month that has been merged with updates has two more columns. ``update_id`` is the change that
 last set a row, and ``deleted`` marks a withdrawn day. Withdrawn days stay in the files so that an
-older change arriving late cannot bring them back; ``read_panel`` hides them.
+older change arriving late cannot bring them back; ``read_panel`` hides them. Streamed changes wait
+in the panel's change log until they are folded in, and both readers here lay them over the files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,13 @@ from shelfline.columns import MONTH_FOLDERS
 from shelfline.functions.dates import date_parts
 from shelfline.functions.parsing import lenient_number
 from shelfline.operators.series import without_copies
-from shelfline.operators.updates import apply_changes, winning_changes, with_day_labels
+from shelfline.operators.updates import (
+    apply_changes,
+    winning_changes,
+    with_changes,
+    with_day_labels,
+)
+from shelfline.sources.changes import ChangeLog
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.tables import table_path
 from shelfline.workspace import subfolders
@@ -26,20 +33,34 @@ def panel_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, MONTH_FOLDERS, sort_by=("store_id", "item_id", "date"))
 
 
-def read_panel_with_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored row with ``update_id`` and ``deleted``, which are null if never changed."""
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path).schema
     absent = [field for field in _CHANGE_FIELDS if field.name not in stored.names]
     return spark.read.schema(StructType([*stored, *absent])).parquet(path)
 
 
+def _dated_winners(updates: DataFrame) -> DataFrame:
+    return winning_changes(updates).withColumns(date_parts(*MONTH_FOLDERS))
+
+
+def read_panel_with_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored row with ``update_id`` and ``deleted``, which are null if never changed."""
+    stored, waiting = _read_files(spark, path), ChangeLog(spark, path).read()
+    return stored if waiting is None else with_changes(stored, _dated_winners(waiting))
+
+
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a panel file or folder.
+    """The ``current_rows`` of a panel file or folder."""
+    return current_rows(read_panel_with_changes(spark, path))
+
+
+def current_rows(stored: DataFrame) -> DataFrame:
+    """The stored rows that have not been withdrawn.
 
     Other tools may store dates as text or timestamps and missing sales as NaN; both are repaired.
     A row without an id or a readable date belongs to no series, and is left out.
     """
-    rows = read_panel_with_changes(spark, path).where("deleted IS NOT TRUE").drop("deleted")
+    rows = stored.where("deleted IS NOT TRUE").drop("deleted")
     types = dict(rows.dtypes)
     if types["date"] != "date":
         rows = rows.withColumn("date", F.col("date").try_cast("date"))
@@ -88,5 +109,11 @@ def merge_updates(updates: DataFrame, path: str, calendar: DataFrame | None = No
     spark = updates.sparkSession
     table = panel_table(spark, path)
     table.recover()
-    winners = winning_changes(updates).withColumns(date_parts(*MONTH_FOLDERS))
-    table.merge(winners, combine, read_panel_with_changes(spark, path).schema)
+    table.merge(_dated_winners(updates), combine, _read_files(spark, path).schema)
+
+
+def log_updates(updates: DataFrame, path: str, fold_every: int) -> None:
+    """Add changes to the panel's change log, and merge them once so many batches are waiting."""
+    log = ChangeLog(updates.sparkSession, path)
+    log.append(updates)
+    log.fold(lambda waiting: merge_updates(waiting, path), fold_every)

@@ -44,14 +44,17 @@ class Inbox:
 
 
 def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str = "append",
 ) -> DataStreamWriter:
-    """A writer that passes each micro-batch to ``handle``.
+    """A writer that passes each micro-batch and its number to ``handle``.
 
     After a stop Spark replays the unfinished batch, so ``handle`` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, _: handle(batch))
+    return writer.foreachBatch(handle)
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

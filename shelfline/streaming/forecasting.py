@@ -2,6 +2,8 @@
 
 Rows may be repeated or late by any delay, so no watermark could ever release their state. It is
 kept in Parquet tables instead of the state store, where it costs storage and not executor memory.
+A batch looks up the keys that it names and writes only their new rows, as changes that are folded
+into the table's files every ``fold_every`` batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +12,26 @@ from pyspark.sql import functions as F
 from shelfline.columns import MONTH_FOLDERS
 from shelfline.functions.arrays import array_mean, array_std, from_end, last_n
 from shelfline.functions.dates import date_parts
-from shelfline.functions.metrics import scores
-from shelfline.operators.actuals import scored_pairs
-from shelfline.operators.selection import date_bounds, in_month_folders
+from shelfline.functions.parsing import finite
+from shelfline.operators.selection import in_month_folders, series_in
 from shelfline.operators.series import histories, last_date
+from shelfline.sources.changes import FOLD_EVERY, ChangeLog, KeyedTable
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.streaming.arrivals import FORECAST_SCHEMA, SALES_SCHEMA, Inbox, catch_up, each_batch
 from shelfline.workspace import cached
 
 _LONGEST_WINDOW = 56
+_SERIES_DAY, _MODEL_DAY = ["id", "date"], ["model", "date"]
+# What one pair of a forecast and its actual adds to the sums of its model and day.
+_ERROR_TERMS = {
+    "pairs": "1",
+    "units": "sales",
+    "absolute_error": "abs(pred - sales)",
+    "squared_error": "(pred - sales) * (pred - sales)",
+}
 _ACCURACY_SCHEMA = (
-    "model string, date date, pairs bigint, units bigint, mae double, rmse double, year int"
+    "model string, date date, pairs bigint, units bigint, mae double, rmse double, "
+    "absolute_error double, squared_error double, last_batch bigint, year int"
 )
 
 
@@ -40,59 +51,98 @@ def _next_day_features(series: DataFrame) -> DataFrame:
 
 
 def stream_next_day_features(
-    spark: SparkSession, inbox: Inbox, output_dir: str, buckets: int = 4
+    spark: SparkSession,
+    inbox: Inbox,
+    output_dir: str,
+    buckets: int = 16,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
     """Keep each series' lags and rolling statistics ready for its next forecast, in ``features``.
 
     The table also holds each series' last 56 rows. A batch is united with them as a set, so a late
     row takes its place by date and a repeat changes nothing. Series are spread over ``buckets``
-    folders, of which a batch rewrites those it touches; keep the number fixed for a table.
+    folders, of which a batch reads those it touches; keep the number fixed for a table.
     """
-    table = PartitionedTable(spark, f"{output_dir}/features", ["bucket"], ["id"])
-    bucket = F.pmod(F.hash("id"), F.lit(buckets))
 
     def gathered(rows: DataFrame) -> DataFrame:
         return _next_day_features(histories(rows, keys=["id", "bucket"]))
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return gathered(arrived.unionByName(stored.select("id", "bucket", F.inline("history"))))
-
+    bucket = F.pmod(F.hash("id"), F.lit(buckets))
     sales = inbox.stream(spark, SALES_SCHEMA).withColumn("bucket", bucket)
-    schema = gathered(sales).schema
-    checkpoint = f"{output_dir}/checkpoint"
-    catch_up(each_batch(sales, lambda arrived: table.merge(arrived, combine, schema), checkpoint))
-    return table.read(schema).drop("history", "bucket")
+    files = PartitionedTable(spark, f"{output_dir}/features", ["bucket"], ["id"])
+    table = KeyedTable(files, ["id", "bucket"], gathered(sales).schema, fold_every)
+
+    def update(arrived: DataFrame, _: int) -> None:
+        touched = [number for (number,) in arrived.select("bucket").distinct().collect()]
+        known = series_in(table.read().where(F.col("bucket").isin(touched)), arrived)
+        earlier = known.select("id", "bucket", F.inline("history"))
+        table.upsert(gathered(earlier.unionByName(arrived)))
+
+    catch_up(each_batch(sales, update, f"{output_dir}/checkpoint"))
+    return table.read().drop("history", "bucket")
+
+
+def _new_error_sums(rows: DataFrame) -> DataFrame:
+    """Add up the pairs of forecast and actual of which at least one side ``is_new``."""
+    actuals = rows.where("sales IS NOT NULL").selectExpr("id", "date", "sales", "is_new AS new_day")
+    pairs = rows.where("pred IS NOT NULL").drop("sales").join(actuals, _SERIES_DAY)
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _ERROR_TERMS.items())
+    return pairs.where("is_new OR new_day").groupBy(*_MODEL_DAY).agg(*sums)
+
+
+def _with_sums_added(scored: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of ``scored`` that ``added`` changes, unless this batch has changed them before."""
+    stored = scored.select(*_MODEL_DAY, F.struct(*_ERROR_TERMS, "last_batch").alias("old"))
+    totals = {name: F.expr(f"{name} + coalesce(old.{name}, 0)") for name in _ERROR_TERMS}
+    return (
+        stored.join(added, _MODEL_DAY, "right")
+        .where(~F.col("old.last_batch").eqNullSafe(batch_id))
+        .withColumns({**totals, "last_batch": F.lit(batch_id).cast("bigint"), **date_parts("year")})
+        .selectExpr("*", "absolute_error / pairs AS mae", "sqrt(squared_error / pairs) AS rmse")
+        .drop("old")
+    )
 
 
 def stream_forecast_accuracy(
-    spark: SparkSession, forecast_inbox: Inbox, sales_inbox: Inbox, output_dir: str
+    spark: SparkSession,
+    forecast_inbox: Inbox,
+    sales_inbox: Inbox,
+    output_dir: str,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
     """Track each model's daily error in ``accuracy`` while forecasts and sales both arrive.
 
-    Both kinds of row are appended to ``received``, and the days that a batch names are scored
-    again from there. Scoring counts repeats once, which also makes a replayed batch harmless.
+    Both kinds of row are kept once in ``received``, sorted by date. A batch pairs only its rows
+    that are new there, and adds their errors to running sums. The sums note the batch that last
+    changed them and are written first, so a replayed batch adds nothing twice.
     """
-    forecasts = forecast_inbox.stream(spark, FORECAST_SCHEMA).withColumn("kind", F.lit("forecast"))
-    sales = sales_inbox.stream(spark, SALES_SCHEMA).withColumn("kind", F.lit("sales"))
-    arrivals = forecasts.unionByName(sales, allowMissingColumns=True)
-    arrivals = arrivals.withColumns(date_parts(*MONTH_FOLDERS))
-    received = PartitionedTable(spark, f"{output_dir}/received", ["kind", *MONTH_FOLDERS])
-    accuracy = PartitionedTable(spark, f"{output_dir}/accuracy", ["year"], ["model", "date"])
-
-    def rescore(batch: DataFrame) -> None:
-        first, last = date_bounds(batch)
-        if first is None:
+    forecasts = forecast_inbox.stream(spark, FORECAST_SCHEMA)
+    sales = sales_inbox.stream(spark, SALES_SCHEMA)
+    is_usable = finite(F.col("pred")).isNotNull() | F.col("sales").isNotNull()
+    arrivals = (
+        forecasts.unionByName(sales, allowMissingColumns=True)
+        .where(is_usable & F.col("date").isNotNull())
+        .withColumns(date_parts(*MONTH_FOLDERS))
+    )
+    received = PartitionedTable(spark, f"{output_dir}/received", MONTH_FOLDERS, ["date", "id"])
+    recent = ChangeLog(spark, received.path)
+    files = PartitionedTable(spark, f"{output_dir}/accuracy", ["year"], _MODEL_DAY)
+    accuracy = KeyedTable(files, _MODEL_DAY, _ACCURACY_SCHEMA, fold_every)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        dates = [date for (date,) in batch.select("date").distinct().collect()]
+        if not dates:
             return
-        received.append(batch)
-        known = in_month_folders(received.read(arrivals.schema), first, last)
-        known = known.join(F.broadcast(batch.select("date").distinct()), "date", "left_semi")
-        log = known.where("kind = 'forecast'").drop("sales")
-        pairs = scored_pairs(log, known.where("kind = 'sales'"))
-        daily = pairs.groupBy("model", "date").agg(
-            F.count("*").alias("pairs"), F.sum("sales").alias("units"), *scores("mae", "rmse")
-        )
-        with cached(daily.withColumns(date_parts("year"))) as changed:
-            accuracy.upsert(changed, ["model", "date"])
-
-    catch_up(each_batch(arrivals, rescore, f"{output_dir}/checkpoint"))
-    return accuracy.read(_ACCURACY_SCHEMA).drop("year")
+        known = in_month_folders(received.read(arrivals.schema), min(dates), max(dates))
+        if (waiting := recent.read()) is not None:
+            known = known.unionByName(waiting.drop("version"))
+        known = series_in(known.where(F.col("date").isin(dates)), batch, _SERIES_DAY)
+        both = known.withColumn("seen", F.lit(True)).unionByName(batch, allowMissingColumns=True)
+        once = both.groupBy(*batch.columns).agg((F.count("seen") == 0).alias("is_new"))
+        with cached(once) as rows:
+            accuracy.upsert(_with_sums_added(accuracy.read(), _new_error_sums(rows), batch_id))
+            recent.append(rows.where("is_new").drop("is_new").sortWithinPartitions("date", "id"))
+        recent.fold(lambda log: received.append(log.drop("version")), fold_every)
+
+    catch_up(each_batch(arrivals, score, f"{output_dir}/checkpoint"))
+    return accuracy.read().select(*_MODEL_DAY, "pairs", "units", "mae", "rmse")

@@ -16,7 +16,8 @@ from shelfline.operators.cleaning import screen_postings
 from shelfline.operators.reshape import to_panel
 from shelfline.operators.selection import in_dates_of
 from shelfline.operators.series import distinct_days
-from shelfline.sources.panel import merge_updates, read_panel, read_panel_with_changes, start_panel
+from shelfline.sources.changes import FOLD_EVERY
+from shelfline.sources.panel import log_updates, read_panel, read_panel_with_changes, start_panel
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.streaming.arrivals import (
     POSTING_SCHEMA,
@@ -62,7 +63,7 @@ def stream_daily_total(spark: SparkSession, inbox: Inbox, output_dir: str) -> Da
     by_year = totals.withColumns(date_parts("year"))
     table = PartitionedTable(spark, f"{output_dir}/totals", ["year"], ["date", "store_id"])
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
             table.upsert(changed, ["date", "store_id"])
 
@@ -74,18 +75,25 @@ def stream_daily_total(spark: SparkSession, inbox: Inbox, output_dir: str) -> Da
 
 
 def stream_panel_upsert(
-    spark: SparkSession, inbox: Inbox, original_path: str, output_dir: str
+    spark: SparkSession,
+    inbox: Inbox,
+    original_path: str,
+    output_dir: str,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
     """Apply sales changes, arriving in any order, to the stored table ``panel``.
 
-    The table starts as a copy of the panel at ``original_path``, which itself is left alone.
+    The table starts as a copy of the panel at ``original_path``, which itself is left alone. A
+    batch writes only its own changes, which ``read_panel`` sees at once; the month folders take
+    them in every ``fold_every`` batches.
+
     Returns every day that a change has named, with its stored and its original sales.
     """
     original, path = read_panel(spark, original_path), f"{output_dir}/panel"
     start_panel(original.select(*PANEL_KEYS, "date", "sales"), path)
     updates = inbox.stream(spark, UPDATE_SCHEMA)
     checkpoint = f"{output_dir}/checkpoint"
-    catch_up(each_batch(updates, lambda batch: merge_updates(batch, path), checkpoint))
+    catch_up(each_batch(updates, lambda batch, _: log_updates(batch, path, fold_every), checkpoint))
 
     changed = read_panel_with_changes(spark, path).where("update_id IS NOT NULL")
     before = distinct_days(in_dates_of(original, changed))

@@ -4,6 +4,7 @@ Each test delivers made-up files in two lots, and most stop the stream in the mi
 """
 
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -11,11 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfline.sources.changes import ChangeLog
 from shelfline.sources.panel import read_panel
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.streaming import forecasting, sales
 from shelfline.streaming.arrivals import Inbox
-from tests.helpers import rows_of, write_csv_file
+from tests.helpers import data_files, rows_of, write_csv_file
 from tests.sample_data import day, keys, moment, series, to_arrow, update
 
 
@@ -34,19 +36,36 @@ def deliver(tmp_path):
 
 
 @contextmanager
-def stop_after_the_next_merge():
-    """Fail a batch after it has changed its table but before Spark has recorded it as done."""
-    merge = PartitionedTable.merge
+def stop_after(owner, step):
+    """Fail a batch after it has changed a table but before Spark has recorded it as done."""
+    original = getattr(owner, step)
 
-    def merge_and_stop(*args):
-        merge(*args)
+    def step_and_stop(*args):
+        original(*args)
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(PartitionedTable, "merge", merge_and_stop)
+        patched.setattr(owner, step, step_and_stop)
         yield
 
 
+@pytest.fixture(params=["logging", "folding"])
+def stopping(request):
+    """How often changes are folded, and the step of a batch after which it is stopped."""
+    if request.param == "logging":
+        return 50, stop_after(ChangeLog, "append")
+    return 1, stop_after(PartitionedTable, "merge")
+
+
+@contextmanager
+def writing_only(rows, folder):
+    """Check that a block replaces no file of a folder, and adds so many rows to it."""
+    before = data_files(folder)
+    yield
+    after = data_files(folder)
+    assert before <= after and sum(pq.read_metadata(f).num_rows for f in after - before) == rows
+
+
 def test_later_wide_files_add_series_to_written_months(spark, make_dir, tmp_path):
     (tmp_path / "in").mkdir()
     inbox = Inbox(str(tmp_path / "in"), "csv")
@@ -64,7 +83,7 @@ def test_daily_totals_take_in_late_postings_once(spark, deliver, tmp_path):
     inbox = deliver("sales_feed", [posting, (str(day(40)), None, "tea", "n/a", moment(41))])
     sales.stream_daily_total(spark, inbox, str(tmp_path))
     deliver("sales_feed", [posting, (*posting[:3], "5", moment(90)), ("soon", *posting[1:])])
-    with stop_after_the_next_merge():
+    with stop_after(PartitionedTable, "merge"):
         sales.stream_daily_total(spark, inbox, str(tmp_path))
     assert rows_of(sales.stream_daily_total(spark, inbox, str(tmp_path))) == [
         (day(0), "CA_1", 9, 3, moment(90)),
@@ -74,45 +93,62 @@ def test_daily_totals_take_in_late_postings_once(spark, deliver, tmp_path):
     assert rows_of(rejected, "date", "reason") == [("soon", "bad_date")]
 
 
-def test_an_older_change_neither_overwrites_nor_revives(spark, make_dir, deliver, tmp_path):
+def test_older_changes_neither_overwrite_nor_revive(spark, make_dir, deliver, tmp_path, stopping):
     original = make_dir(sales_panel=series("a", [10, 11, 12]) * 2) + "/sales_panel.parquet"
     inbox = deliver("panel_updates", [update(5, "a", 0, delete=True), update(6, "a", 1, 60)])
-    with stop_after_the_next_merge():
-        sales.stream_panel_upsert(spark, inbox, original, str(tmp_path))
+    fold_every, stop = stopping
+    catch_up = partial(sales.stream_panel_upsert, spark, inbox, original, str(tmp_path))
+    with stop:
+        catch_up(fold_every)
     deliver("panel_updates", [update(1, "a", 0, 1), update(2, "a", 1, 2), update(3, "b", 40, 3)])
-    assert rows_of(sales.stream_panel_upsert(spark, inbox, original, str(tmp_path))) == [
+    assert rows_of(catch_up(fold_every)) == [
         ("a", day(0), 5, True, None, 10),
         ("a", day(1), 6, False, 60, 11),
         ("b", day(40), 3, False, 3, None),
     ]
     assert rows_of(read_panel(spark, f"{tmp_path}/panel"), "sales") == [(3,), (12,), (60,)]
 
+    deliver("panel_updates", [update(7, "a", 0, 70)])
+    with writing_only(1, tmp_path / "panel"):
+        catch_up()
+    assert rows_of(read_panel(spark, f"{tmp_path}/panel"), "sales") == [(3,), (12,), (60,), (70,)]
+
 
-def test_a_late_row_takes_its_place_in_the_features(spark, deliver, tmp_path):
+def test_a_late_row_takes_its_place_in_the_features(spark, deliver, tmp_path, stopping):
     rows = series("a", range(80))
     inbox = deliver("sales_panel", rows[:75] + rows[76:] + series("b", [1, None]))
-    forecasting.stream_next_day_features(spark, inbox, str(tmp_path))
+    fold_every, stop = stopping
+    catch_up = partial(forecasting.stream_next_day_features, spark, inbox, str(tmp_path), 1)
+    catch_up(fold_every)
     deliver("sales_panel", [rows[75], rows[79], rows[0]])
-    with stop_after_the_next_merge():
-        forecasting.stream_next_day_features(spark, inbox, str(tmp_path))
-    full, brief = rows_of(forecasting.stream_next_day_features(spark, inbox, str(tmp_path)))
+    with stop:
+        catch_up(fold_every)
+    full, brief = rows_of(catch_up(fold_every))
     assert full[:-1] == ("a", day(79), 79, 73, 66, 52, 76, 65.5, 51.5)
     assert full[-1] == pytest.approx(np.std(range(28), ddof=1))
     assert brief == ("b", day(1), *[None] * 8)
 
+    deliver("sales_panel", series("b", [5], start=2))
+    with writing_only(1, tmp_path / "features"):
+        assert rows_of(catch_up()) == [full, ("b", day(2), 5, *[None] * 7)]
 
-def test_forecasts_and_sales_pair_up_whichever_comes_first(spark, deliver, tmp_path):
+
+def test_forecasts_and_sales_pair_up_whichever_comes_first(spark, deliver, tmp_path, stopping):
     actuals = series("a", [10, 20, None], start=29)
     early, late = ("a", "m", day(20), day(30), 23.0), ("a", "m", day(20), day(29), 9.0)
     inboxes = deliver("forecast_log", [early]), deliver("sales_panel", actuals[:1])
-    assert forecasting.stream_forecast_accuracy(spark, *inboxes, str(tmp_path)).count() == 0
+    fold_every, stop = stopping
+    catch_up = partial(forecasting.stream_forecast_accuracy, spark, *inboxes, str(tmp_path))
+    assert catch_up(fold_every).count() == 0
 
     others = [("a", "m", day(21), day(30), 16.0), ("a", "m", day(21), day(31), 1.0)]
     deliver("forecast_log", [late, early, *others])
     deliver("sales_panel", actuals[1:], actuals)
-    with stop_after_the_next_merge():
-        forecasting.stream_forecast_accuracy(spark, *inboxes, str(tmp_path))
-    assert rows_of(forecasting.stream_forecast_accuracy(spark, *inboxes, str(tmp_path))) == [
-        ("m", day(29), 1, 10, 1.0, 1.0),
-        ("m", day(30), 2, 40, 3.5, 12.5**0.5),
-    ]
+    with stop:
+        catch_up(fold_every)
+    second_day = ("m", day(30), 2, 40, 3.5, 12.5**0.5)
+    assert rows_of(catch_up(fold_every)) == [("m", day(29), 1, 10, 1.0, 1.0), second_day]
+
+    deliver("forecast_log", [("a", "m", day(22), day(29), 17.0)])
+    with writing_only(1, tmp_path / "received"), writing_only(1, tmp_path / "accuracy"):
+        assert rows_of(catch_up()) == [("m", day(29), 2, 20, 4.0, 5.0), second_day]
