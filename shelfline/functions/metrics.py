@@ -1,7 +1,7 @@
 """Forecast accuracy as aggregate expressions, usable under any grouping.
 
 A metric is null if any actual or forecast in its group is null: a score over the remaining days
-would flatter a model that skipped the hard ones. Filter first to score only complete pairs.
+would flatter a model that skipped the hard ones. ``skip_missing`` scores only complete pairs.
 """
 
 from pyspark.sql import Column
@@ -24,10 +24,13 @@ def _from_mean(name: str, mean: str) -> Column:
     return F.expr(f"sqrt({mean})" if name == "rmse" else mean)
 
 
-def metric(name: str, pred: str = "pred", actual: str = "sales") -> Column:
+def metric(
+    name: str, pred: str = "pred", actual: str = "sales", skip_missing: bool = False
+) -> Column:
     """``mae``, ``rmse``, ``mape``, ``smape`` (0 to 200) or ``mape_offset``, as an aggregate."""
-    term = _DAILY_TERMS[name].format(actual=f"double({actual})", pred=pred)
-    return _from_mean(name, f"CASE WHEN count({actual}, {pred}) = count(*) THEN avg({term}) END")
+    mean = f"avg({_DAILY_TERMS[name].format(actual=f'double({actual})', pred=pred)})"
+    guarded = f"CASE WHEN count({actual}, {pred}) = count(*) THEN {mean} END"
+    return _from_mean(name, mean if skip_missing else guarded)
 
 
 def scores(*names: str) -> list[Column]:

@@ -56,9 +56,9 @@ def required(parsed: Column, cell: Column, kind: str) -> Column:
     return F.when(parsed.isNull() & cell.isNotNull(), F.raise_error(message)).otherwise(parsed)
 
 
-def strict_cast(cell: Column, data_type: str) -> Column:
-    """The cell as ``data_type``; unreadable text fails the job."""
-    return required(cell.try_cast(data_type), cell, data_type)
+def strict_cast(cell: Column, data_type: str, pattern: str = "") -> Column:
+    """The cell as ``data_type``; text that is unreadable or off the ``pattern`` fails the job."""
+    return required(cast_matching(cell, pattern, data_type), cell, data_type)
 
 
 def parse_date(cell: Column, date_format: str | None = None, strict: bool = False) -> Column:

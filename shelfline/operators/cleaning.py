@@ -35,7 +35,12 @@ class Screened(NamedTuple):
 
 
 def screen(raw: DataFrame, typed: Mapping[str, Column], checks: Mapping[str, Column]) -> Screened:
-    """Accept the rows that pass every check. The first check that a row fails names its reason."""
+    """Accept the rows that pass every check. The first check that a row fails names its reason.
+
+    A line that its reader marked as ``malformed_line`` fails before any check.
+    """
+    if "malformed_line" in raw.columns:
+        checks = {"bad_cell_count": F.col("malformed_line").isNull(), **checks}
     reason = F.coalesce(*(F.when(check, None).otherwise(name) for name, check in checks.items()))
     passed = raw.where(reduce(and_, checks.values()))
     return Screened(
@@ -52,6 +57,7 @@ def screen_postings(
     *,
     date_format: str | None = None,
     fractional_sales: bool = False,
+    allow_blank_dates: bool = False,
     carry: Sequence[str] = (),
     rules: Mapping[str, Rule] | None = None,
 ) -> Screened:
@@ -59,7 +65,8 @@ def screen_postings(
 
     Text cells are trimmed. Unreadable sales become null and do not reject the row. Columns that
     are typed already are taken as they are. ``rules`` names further reasons to reject a row, each
-    with the condition that its typed columns must meet.
+    with the condition that its typed columns must meet. With ``allow_blank_dates`` only a date
+    that is there but cannot be read rejects its row.
     """
     require_columns(raw.columns, [date_col, target_col, *keys], "The sales table")
     types = {field.name: field.dataType for field in raw.schema}
@@ -80,7 +87,10 @@ def screen_postings(
         **{name: F.col(name) for name in carry},
     }
     checks = {name: rule(typed) for name, rule in (rules or {}).items()}
-    return screen(raw, typed, {"bad_date": typed["date"].isNotNull(), **checks})
+    has_date = typed["date"].isNotNull()
+    if allow_blank_dates:
+        has_date |= read(date_col, trimmed, lambda value: value).isNull()
+    return screen(raw, typed, {"bad_date": has_date, **checks})
 
 
 def screen_export_lines(lines: DataFrame) -> Screened:
@@ -100,8 +110,6 @@ def screen_export_lines(lines: DataFrame) -> Screened:
     checks = {"bad_date": typed["date"].isNotNull(), "bad_sales": typed["sales"].isNotNull()}
     for name in ("roll_7", "sell_price"):
         checks[f"bad_{name}"] = typed[name].isNotNull() | without_null_marker(F.col(name)).isNull()
-    if "malformed_line" in lines.columns:
-        checks = {"bad_cell_count": F.col("malformed_line").isNull(), **checks}
     return screen(lines, typed, checks)
 
 

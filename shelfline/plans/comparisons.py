@@ -99,15 +99,16 @@ def price_model(
 ) -> DataFrame:
     """Clean the price exports, then score a linear and two boosted models on each of them.
 
-    Writes ``exports``, ``rejected`` and the test ``predictions``. ``mape`` shifts the actuals by a
-    small offset. An export that is too short, or whose fit fails, has null scores.
+    Writes ``exports``, ``rejected``, the test ``predictions`` and ``scores``. ``mape`` shifts the
+    actuals by a small offset. An export that is too short, or whose fit fails, has null scores, and
+    its ``error`` is kept in the stored ``scores``.
     """
     folder = output_folder(spark, output_dir, "price_model")
     exports = load_price_export(spark, export_dir, folder, multiline=multiline)
     fits = materialize(fit_exports(exports, PRICE_MODELS, test_rows))
     publish(prediction_rows(fits, "export_name", "model"), folder, "predictions")
     scored = score_fits(fits, ["rmse", "mae", "mape_offset"])
-    scored = scored.withColumnRenamed("mape_offset", "mape")
+    scored = publish(scored.withColumnRenamed("mape_offset", "mape"), folder, "scores")
     return scored.select("export_name", "model", "train_rows", "test_rows", "rmse", "mae", "mape")
 
 

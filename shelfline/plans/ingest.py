@@ -10,6 +10,8 @@ from shelfline.columns import MONTH_FOLDERS, PANEL_KEYS, choose_columns
 from shelfline.config import FeedConfig
 from shelfline.functions.dates import EVENT_NAME
 from shelfline.functions.metrics import sum_or_zero
+from shelfline.functions.parsing import trimmed
+from shelfline.operators.cleaning import screen_postings
 from shelfline.operators.features import lags, rolling_mean
 from shelfline.operators.occasions import with_occasions
 from shelfline.operators.prices import PRICE_KEYS, with_week_price
@@ -17,11 +19,9 @@ from shelfline.operators.ranking import in_date_order, with_position
 from shelfline.operators.reshape import fill_absent_days, melt, to_panel, with_calendar
 from shelfline.operators.selection import (
     date_bounds,
-    first_ids,
     in_date_range,
     in_month_folders,
     listed_series,
-    series_in,
 )
 from shelfline.operators.series import week_days, week_rows, without_copies
 from shelfline.sources import csv_files
@@ -32,9 +32,10 @@ from shelfline.sources.panel import (
     read_sales_panel,
     start_panel,
 )
-from shelfline.sources.postings import accept_exports, accept_postings, table_config
+from shelfline.sources.partitioned import PartitionedTable
+from shelfline.sources.postings import accept_exports, accept_postings, read_postings, table_config
 from shelfline.sources.tables import publish, read_table, write_table
-from shelfline.workspace import output_folder
+from shelfline.workspace import materialize, output_folder
 
 
 def curate_sales(
@@ -43,19 +44,15 @@ def curate_sales(
     calendar_path: str,
     panel_path: str,
     extra_calendar_columns: Sequence[str] = (),
-    max_series: int | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Turn the wide sales CSV and the calendar CSV into the stored long panel, and return it.
 
     Only the months that the file covers are replaced, so the job can simply be run again after a
     stop. Pass the event and food-benefit columns as ``extra_calendar_columns`` to keep them on the
-    panel, and ``max_series`` for a dry run on the first few ids. Every input split holds whole
-    series and fills all months, so nothing is shuffled.
+    panel. Every input split holds whole series and fills all months, so nothing is shuffled.
     """
     wide = csv_files.read_wide_sales(spark, wide_path, multiline)
-    if max_series is not None:
-        wide = series_in(wide, first_ids(wide, max_series))
     calendar = csv_files.read_calendar(spark, calendar_path, extra_calendar_columns)
     long_rows = to_panel(wide, calendar)
     table = panel_table(spark, panel_path)
@@ -80,6 +77,53 @@ def load_sales_csv(spark: SparkSession, config: FeedConfig) -> DataFrame:
     return write_table(ordered, output_folder(spark, config.processed_path, "sales_postings"))
 
 
+def load_sales_csv_strict(spark: SparkSession, config: FeedConfig) -> DataFrame:
+    """Load a file of sales postings whole, or fail on an unreadable date and store nothing.
+
+    A line with the wrong number of cells fails it too. A blank date loads as null.
+    """
+    accepted, rejected = read_postings(spark, config, allow_blank_dates=True)
+    if bad := rejected.first():
+        cell = bad[config.date_col if bad.reason == "bad_date" else "malformed_line"]
+        raise ValueError(f"Nothing was loaded from {config.raw_path}: {bad.reason} in {cell!r}")
+    path = output_folder(spark, config.processed_path, "sales_postings")
+    return write_table(in_date_order(accepted), path)
+
+
+def load_uploads_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load each upload of the sales feed whole or not at all, and report every upload's outcome.
+
+    An upload is the postings with one ``received_at``, and any unreadable date fails it. Loaded
+    uploads go to ``postings``, where one that is loaded again replaces itself; failed ones go to
+    ``rejected`` unchanged. ``stored_rows`` and ``units`` are read back from the table.
+    """
+    folder = output_folder(spark, output_dir, "uploads")
+    feed, upload = read_table(spark, data_dir, "sales_feed"), ["received_at"]
+    typed, unreadable = screen_postings(feed, carry=upload, allow_blank_dates=True)
+    findings = F.count("*").alias("bad_dates"), F.min(trimmed(F.col("date"))).alias("bad_value")
+    failed = materialize(unreadable.groupBy(upload).agg(*findings))
+    rejected = feed.join(failed, upload).select(*feed.columns, "bad_value")
+    publish(rejected.withColumn("reason", F.lit("bad_date_in_upload")), folder, "rejected")
+
+    months = {"received_month": F.date_format("received_at", "yyyyMM").cast("int")}
+    loaded = typed.join(failed, upload, "left_anti").withColumns(months)
+    table = PartitionedTable(spark, f"{folder}/postings", list(months), [*upload, "date"])
+    table.upsert(loaded, upload)
+
+    totals = F.count("*").alias("stored_rows"), F.sum("sales").alias("units")
+    status = F.when(F.col("bad_value").isNull(), "loaded").otherwise("failed").alias("status")
+    return (
+        feed.groupBy(upload)
+        .agg(F.count("*").alias("row_count"))
+        .join(failed, upload, "left")
+        .join(table.read(loaded.schema).groupBy(upload).agg(*totals), upload, "left")
+        .select(*upload, status, "row_count", "bad_dates", "bad_value", "stored_rows", "units")
+        .fillna(0, ["bad_dates", "stored_rows", "units"])
+    )
+
+
 def load_price_export(
     spark: SparkSession,
     export_dir: str,

@@ -5,6 +5,7 @@ from shelfline.plans.shared_sql import (
     POSTINGS,
     PRICES,
     SNAP,
+    TYPED_FEED,
     WIDE_CELLS,
     WINNING_UPDATES,
     rolling,
@@ -51,3 +52,13 @@ SELECT id, date, sales, lag(sales, 7) OVER w::DOUBLE AS lag_7, {rolling("avg", 7
 FROM {PANEL} LEFT JOIN {PRICES} USING (store_id, item_id, wm_yr_wk)
 WINDOW w AS (PARTITION BY id ORDER BY date)
 """
+
+LOAD_UPLOADS_STRICT = f"""
+SELECT received_at, if(count(bad) = 0, 'loaded', 'failed') AS status, count(*) AS row_count,
+       count(bad) AS bad_dates, min(bad) AS bad_value,
+       if(count(bad) = 0, count(*), 0) AS stored_rows,
+       if(count(bad) = 0, coalesce(sum(sales), 0), 0)::BIGINT AS units
+FROM (SELECT *, if(date IS NULL, nullif(trim(delivered.date, ' '), ''), NULL) AS bad
+      FROM {TYPED_FEED})
+GROUP BY received_at
+"""

@@ -1,11 +1,16 @@
-"""Single steps that make baseline forecasts, score forecasts and write the results."""
+"""Single steps that make baseline forecasts, score forecasts and write the results.
+
+Logged forecasts run past the known sales and have holes, so their scores here cover the complete
+pairs only. ``scored_days`` and ``skipped_days`` beside each score say how many those are.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.metrics import STANDARD_METRICS, best_first, scores
+from shelfline.functions.metrics import STANDARD_METRICS, best_first, metric
 from shelfline.operators import baselines
-from shelfline.operators.actuals import scored_pairs
+from shelfline.operators.actuals import with_actuals
+from shelfline.operators.cleaning import is_complete
 from shelfline.operators.reshape import stack
 from shelfline.operators.series import histories
 from shelfline.operators.splits import holdout, rolling_folds, with_fold_dates
@@ -39,8 +44,12 @@ def forecast_seasonal_naive(spark: SparkSession, data_dir: str, season: int = 7)
 
 
 def _score_log(spark: SparkSession, data_dir: str, keys: list[str], *metrics: str) -> DataFrame:
+    """Score the days that have a finite forecast and known sales, and count the others."""
     log, panel = read_table(spark, data_dir, "forecast_log"), read_sales_panel(spark, data_dir)
-    return scored_pairs(log, panel).groupBy(*keys).agg(*scores(*metrics))
+    is_pair = is_complete(["pred", "sales"])
+    counts = F.count_if(is_pair).alias("scored_days"), F.count_if(~is_pair).alias("skipped_days")
+    errors = (metric(name, skip_missing=True).alias(name) for name in metrics)
+    return with_actuals(log, panel, "left").groupBy(*keys).agg(*errors, *counts)
 
 
 def metric_mae(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from shelfline.plans.forecasts_sql import BASELINE_FORECASTS
 from shelfline.plans.runs_sql import FEATURE_LIST
 from shelfline.plans.shared_sql import (
-    PAIRS,
+    FORECASTS,
     PANEL,
     TOTAL_BACKTEST,
     backtest,
@@ -12,13 +12,17 @@ from shelfline.plans.shared_sql import (
     scores,
 )
 
+_WITH_COUNTS = f"""count(pred - sales) AS scored_days,
+       count(*) - count(pred - sales) AS skipped_days
+FROM {FORECASTS} LEFT JOIN {PANEL} USING (id, date)"""
+
 
 def _forecast(model: str) -> str:
     return f"SELECT id, step, date, pred FROM ({BASELINE_FORECASTS}) WHERE model = '{model}'"
 
 
 def _metric(name: str) -> str:
-    return f"SELECT id, model, {scores([name])} FROM {PAIRS} GROUP BY id, model"
+    return f"SELECT id, model, {scores([name])}, {_WITH_COUNTS} GROUP BY id, model"
 
 
 FORECAST_NAIVE = _forecast("naive")
@@ -31,9 +35,9 @@ METRIC_MAPE = _metric("mape")
 METRIC_SMAPE = _metric("smape")
 METRIC_MAPE_OFFSET = _metric("mape_offset")
 
-METRICS_TABLE = f"SELECT model, {scores()} FROM {PAIRS} GROUP BY model"
+METRICS_TABLE = f"SELECT model, {scores()}, {_WITH_COUNTS} GROUP BY model"
 
-WRITE_METRICS_REPORT = f"SELECT origin_date, model, {scores()} FROM {PAIRS} GROUP BY 1, 2"
+WRITE_METRICS_REPORT = f"SELECT origin_date, model, {scores()}, {_WITH_COUNTS} GROUP BY 1, 2"
 
 WRITE_BASELINE_PREDICTIONS = f"""
 SELECT held.date, held.id, held.sales, known.sales::DOUBLE AS pred

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfline.columns import CALENDAR_COLUMNS, HORIZON, choose_columns
 from shelfline.functions.dates import EVENT_NAME
-from shelfline.functions.parsing import WHOLE_NUMBER, lenient_number, parse_date, strict_cast
-from shelfline.operators.cleaning import clear_null_markers
+from shelfline.functions.parsing import (
+    WHOLE_NUMBER,
+    cast_matching,
+    lenient_number,
+    parse_date,
+    strict_cast,
+    without_null_marker,
+)
+from shelfline.operators.cleaning import clear_null_markers, screen
 from shelfline.operators.features import panel_feature_rows, past_warm_up
 from shelfline.operators.ranking import with_position
 from shelfline.operators.reshape import melt, with_calendar
@@ -24,7 +31,7 @@ from shelfline.operators.selection import (
 from shelfline.operators.series import daily_totals, distinct_days, mean_sales
 from shelfline.sources.panel import read_panel, read_sales_panel, write_panel
 from shelfline.sources.postings import read_exports, read_postings, table_config
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import publish, read_table
 from shelfline.workspace import output_folder
 
 
@@ -79,10 +86,23 @@ def replace_null_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     return clear_null_markers(read_table(spark, data_dir, "price_export"))
 
 
-def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the export sales that are written as whole numbers, failing if one cannot be read."""
-    lines = read_table(spark, data_dir, "price_export").where(F.col("sales").rlike(WHOLE_NUMBER))
-    return lines.select("export_name", "date", strict_cast(F.col("sales"), "bigint").alias("sales"))
+def cast_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Type the export sales as whole numbers, never turning a garbled cell into a null.
+
+    Null markers become nulls. A line with anything else that is no whole number goes to the table
+    ``rejected`` with its reason, or with ``strict`` fails the job.
+    """
+    lines = read_table(spark, data_dir, "price_export")
+    cell = without_null_marker(F.col("sales"))
+    sales = cast_matching(cell, WHOLE_NUMBER, "bigint")
+    if strict:
+        sales = strict_cast(cell, "bigint", WHOLE_NUMBER)
+    typed = {"export_name": F.col("export_name"), "date": F.col("date"), "sales": sales}
+    accepted, rejected = screen(lines, typed, {"bad_sales": sales.isNotNull() | cell.isNull()})
+    publish(rejected, output_dir, "rejected")
+    return accepted
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

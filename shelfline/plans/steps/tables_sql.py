@@ -27,9 +27,9 @@ REPLACE_NULL_SENTINEL = r"""
 SELECT nullif(nullif(COLUMNS('.*'), '\N'), '') AS "\0" FROM price_export
 """
 
-CAST_STRICT = """
+CAST_STRICT = r"""
 SELECT export_name, date, try_cast(sales AS BIGINT) AS sales FROM price_export
-WHERE regexp_full_match(sales, '-?[0-9]{1,9}')
+WHERE regexp_full_match(sales, '-?[0-9]{1,9}') OR coalesce(sales, '') IN ('', '\N')
 """
 
 COERCE_NUMERIC = """

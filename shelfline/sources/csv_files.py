@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ from shelfline.workspace import require_replaceable
 
 # Quotes are doubled inside quoted cells. A null value that no cell holds keeps "" apart from null.
 READ_OPTIONS = {"escape": '"', "nullValue": "\x00"}
+# Spark only counts the cells of a line if it parses them all, whichever a query goes on to use.
+_KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed_line", "columnPruning": False}
 _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -37,9 +39,6 @@ _CALENDAR_TYPES = {
     **dict.fromkeys(BENEFIT_FLAGS.values(), "int"),
 }
 
-# Spreadsheets stop at about a million lines, and one task should not write more.
-SINGLE_FILE_ROWS = 1_000_000
-
 
 def _header_schema(spark: SparkSession, path: str, type_of: Callable[[str], str]) -> str:
     """Spark matches CSV cells by position, so the declared schema must follow the header."""
@@ -54,9 +53,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
 
 
 def read_text_cells(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read every column as text, so that bad cells can be set aside as they were delivered."""
-    schema = _header_schema(spark, path, lambda name: "string")
-    return read_csv(spark, path, schema, multiLine=multiline)
+    """Read every column as text, so that bad cells can be set aside as they were delivered.
+
+    A line with more or fewer cells than the header is also kept whole in ``malformed_line``.
+    """
+    schema = _header_schema(spark, path, lambda name: "string") + ", malformed_line string"
+    return read_csv(spark, path, schema, multiLine=multiline, **_KEEP_MALFORMED)
 
 
 def read_wide_sales(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -89,13 +91,8 @@ def read_export_lines(spark: SparkSession, path: str, multiline: bool = False) -
     not have five cells is also kept whole in ``malformed_line``.
     """
     schema = ", ".join(f"{name} string" for name in (*EXPORT_CELLS, "malformed_line"))
-    lines = spark.read.options(**READ_OPTIONS).csv(
-        path,
-        schema,
-        multiLine=multiline,
-        recursiveFileLookup=True,
-        columnNameOfCorruptRecord="malformed_line",
-    )
+    reader = spark.read.options(**READ_OPTIONS, **_KEEP_MALFORMED)
+    lines = reader.csv(path, schema, multiLine=multiline, recursiveFileLookup=True)
     folder = _unescape(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2)))
     prefix = "export_name="
     name = F.when(folder.startswith(prefix), _unescape(F.substr(folder, F.lit(len(prefix) + 1))))
@@ -119,18 +116,16 @@ def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> D
     return read_csv(rows.sparkSession, path, rows.schema, multiLine=True)
 
 
-def write_ranking(scored: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``rank``, write the rows in that order and return them.
+def write_ranking(
+    scored: DataFrame, path: str, order: Sequence[Column | str], *, one_file: bool
+) -> DataFrame:
+    """Add each row's ``rank``, write the rows as CSV in that order and return them as stored.
 
-    The ranking is one CSV file, or, if it is too long for that, is ranked and written in ordered
-    parts. ``scored`` is counted first, so it should be a stored table.
+    The ranks come from a distributed sort. The files are ordered parts, or ``one_file`` on request.
     """
-    if scored.count() <= SINGLE_FILE_ROWS:
-        rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return write_report(scored.withColumn("rank", rank), path, ["rank"])
-    ranked = with_position(scored, order, "rank")
-    write_csv(ranked.orderBy("rank"), path)
-    return ranked
+    ranked = with_position(scored, order, "rank").orderBy("rank")
+    write_csv(ranked.coalesce(1) if one_file else ranked, path)
+    return read_csv(scored.sparkSession, path, ranked.schema, multiLine=True)
 
 
 def write_series_files(predictions: DataFrame, path: str) -> None:

@@ -15,9 +15,11 @@ from py4j.protocol import Py4JJavaError
 from shelfline.columns import PANEL_KEYS
 from shelfline.config import FeedConfig
 from shelfline.plans import backtests, features, ingest
+from shelfline.plans.steps import tables
 from shelfline.sources.panel import read_panel, write_panel
+from shelfline.sources.postings import read_postings
 from tests.helpers import data_files, only_csv, rows_of, write_csv_file
-from tests.sample_data import day, keys, series
+from tests.sample_data import day, keys, moment, series
 
 CALENDAR = [
     ["Date", "Event_Name_1", "WM_YR_WK", "Month", "Year", "D"],
@@ -59,11 +61,6 @@ def test_curation_replaces_only_the_months_it_touches(curate):
         assert rows_of(panel, "d", "sales") == [("d_1", 1), ("d_3", 5)]
 
 
-def test_a_dry_run_curates_the_first_ids(curate):
-    lines = ([*keys(name).values(), 1] for name in "cab")
-    assert rows_of(curate(["d_1"], *lines, max_series=2), "id") == [("a",), ("b",)]
-
-
 def test_curation_fails_on_a_missing_column_or_an_unreadable_cell(curate):
     with pytest.raises(ValueError, match="state_id"):
         curate(["d_1"], header=PANEL_KEYS[:-1])
@@ -94,11 +91,57 @@ def test_postings_are_typed_sorted_and_all_accounted_for(spark, config):
     dates = pq.read_table(config.processed_path)["date"].to_pylist()
     assert len(dates) == 71 and dates == sorted(dates)
     assert rows_of(spark.read.parquet(config.rejected_path)) == [
-        ("shop.name", "units", "day", "bad_date"),
-        ("x", "1", "2020-02-30", "bad_date"),
+        ("shop.name", "units", "day", None, "bad_date"),
+        ("x", "1", "2020-02-30", None, "bad_date"),
     ]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_ragged_lines_are_set_aside_whole(spark, tmp_path, multiline):
+    ragged = ["2020-01-01,CA_1", "2020-01-01,CA_1,tea,1,200"]
+    lines = ["date,store_id,item_id,sales", *ragged, "2020-01-01,CA_1,tea,5"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    config = FeedConfig(str(tmp_path / "in.csv"), multiline=multiline)
+    accepted, rejected = read_postings(spark, config)
+    assert rows_of(accepted, "sales") == [(5,)]
+    set_aside = [(line.strip(), why) for line, why in rows_of(rejected, "malformed_line", "reason")]
+    assert set_aside == [(line, "bad_cell_count") for line in ragged]
+
+
+def test_a_strict_load_names_a_bad_date_and_stores_nothing(spark, config, tmp_path):
+    with pytest.raises(ValueError, match="2020-02-30"):
+        ingest.load_sales_csv_strict(spark, config)
+    assert not data_files(tmp_path)
+    write_csv_file(config.raw_path, ["shop.name", "units", "day"], ["x", 1, day(0)], ["y", 2, " "])
+    loaded = ingest.load_sales_csv_strict(spark, config)
+    assert rows_of(loaded) == [(None, "y", 2), (day(0), "x", 1)]
+
+
+def test_an_upload_is_stored_whole_and_once_or_set_aside_whole(spark, make_dir, tmp_path):
+    good = [(str(day(0)), "CA_1", "tea", "2", moment(1))] * 2 + [("", None, "tea", "x", moment(1))]
+    bad = [(date, "CA_1", "tea", "3", moment(2)) for date in (" soon", str(day(0)), "date")]
+    later = [(str(day(2)), "CA_1", "tea", "7", moment(3))]
+    for _ in range(2):
+        report = ingest.load_uploads_strict(spark, make_dir(sales_feed=good + bad), str(tmp_path))
+        assert rows_of(report) == [
+            (moment(1), "loaded", 3, 0, None, 3, 4),
+            (moment(2), "failed", 3, 2, "date", 0, 0),
+        ]
+    assert [row[:5] for row in rows_of(spark.read.parquet(f"{tmp_path}/rejected"))] == bad
+    ingest.load_uploads_strict(spark, make_dir(sales_feed=later), str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/postings").count() == 4
+
+
+def test_a_strict_cast_accounts_for_every_line_or_fails(spark, awkward_dir, tmp_path):
+    typed = tables.cast_strict(spark, awkward_dir, str(tmp_path))
+    rejected = pq.read_table(tmp_path / "rejected")
+    lines = pq.read_table(f"{awkward_dir}/price_export.parquet")
+    assert typed.count() + len(rejected) == len(lines)
+    assert typed.where("sales IS NULL").count() == 3 and "n/a" in rejected["sales"].to_pylist()
+    with pytest.raises(Exception, match="Not a valid bigint"):
+        tables.cast_strict(spark, awkward_dir, strict=True)
+
+
 def test_other_date_formats_and_fractional_sales_are_read_on_request(spark, tmp_path):
     lines = [["date", "sales"], ["03/12/2019", "0.25"], ["02/12/2019", "1.5"], ["04/12/2019", "2"]]
     source = write_csv_file(tmp_path / "by_weight.csv", *lines)
