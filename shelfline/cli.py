@@ -14,6 +14,7 @@ from shelfline.plans import (
     accuracy,
     backtests,
     comparisons,
+    families,
     features,
     forecasts,
     ingest,
@@ -23,6 +24,7 @@ from shelfline.plans import (
     quality,
     reports,
     runs,
+    stored_models,
     training,
 )
 from shelfline.plans.steps import features as feature_steps
@@ -39,7 +41,9 @@ JOB_MODULES = (
     backtests,
     forecasts,
     comparisons,
+    families,
     training,
+    stored_models,
     pooled,
     neural,
     accuracy,

@@ -26,8 +26,8 @@ _LAGS = ("lag_7", "lag_14", "lag_28")
 _MEANS = ("roll_7", "roll_28", "roll_56")
 _RATIOS = ("lag7_over_roll28", "lag14_over_roll28", "lag28_over_roll28")
 _MOMENTUM = ("mom_7_28", "mom_14_28", "mom_28_28", "z_7_28")
-_DATE_PARTS = ("is_weekend", "dow", "dom", "week", "quarter", "is_month_start", "is_month_end")
-_CALENDAR = ("snap", "is_event", *_DATE_PARTS)
+DATE_PARTS = ("is_weekend", "dow", "dom", "week", "quarter", "is_month_start", "is_month_end")
+_CALENDAR = ("snap", "is_event", *DATE_PARTS)
 FEATURE_SETS = {
     "lags_only": _LAGS,
     "lags_plus_rolling": (*_LAGS, *_MEANS),
@@ -112,10 +112,13 @@ def with_sales_features(days: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
     return windowed.selectExpr("*", *(f"{value} AS {name}" for name, value in relative.items()))
 
 
-def panel_feature_rows(panel: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def panel_feature_rows(
+    panel: DataFrame, calendar: DataFrame | None = None, labels: Sequence[str] = ()
+) -> DataFrame:
     """Every day of every series, warm-up included, with the features of all feature sets.
 
     Without a calendar, events and benefit days come from the panel's own columns, if it has them.
+    ``labels`` names further panel columns to keep.
     """
     occasion_columns = {EVENT_NAME, "snap", *BENEFIT_FLAGS.values()}
     own = [name for name in panel.columns if name.lower() in occasion_columns]
@@ -123,8 +126,8 @@ def panel_feature_rows(panel: DataFrame, calendar: DataFrame | None = None) -> D
         carry = ["state_id"]
     else:
         carry = ["state_id", *own] if own else []
-    rows = with_sales_features(series_days(panel, carry=carry))
-    return with_occasions(rows, calendar).withColumns(date_parts(*_DATE_PARTS))
+    rows = with_sales_features(series_days(panel, carry=[*carry, *labels]))
+    return with_occasions(rows, calendar).withColumns(date_parts(*DATE_PARTS))
 
 
 def past_warm_up() -> Column:

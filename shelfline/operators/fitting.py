@@ -7,7 +7,8 @@ small however large the panel is.
 
 import math
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -59,19 +60,36 @@ def gather_examples(
     return examples.groupBy(*keys, "model").agg(history)
 
 
-def _fit_in_isolation(learner: Learner, problems: list[Problem]) -> list[Fit | str]:
-    """Fit all problems at once. On a failure, halve the list until the culprit stands alone."""
+def in_isolation(fit: Callable[[list], list], problems: list) -> list:
+    """Fit all problems at once. On a failure, halve the list until the culprit stands alone.
+
+    The culprit's result is the text of its error.
+    """
     try:
-        fits = learner.fit_predict(problems)
-        for fit, problem in zip(fits, problems, strict=True):
-            if fit.pred.shape != (len(problem.test_x),) or not np.isfinite(fit.pred).all():
-                raise ValueError("the model did not give one finite prediction per test row")
-        return fits
+        return fit(problems)
     except Exception as error:
         if len(problems) == 1:
             return [f"{type(error).__name__}: {error}"]
         halves = problems[: len(problems) // 2], problems[len(problems) // 2 :]
-        return [outcome for half in halves for outcome in _fit_in_isolation(learner, half)]
+        return [outcome for half in halves for outcome in in_isolation(fit, half)]
+
+
+def _checked_fits(learner: Learner, problems: list[Problem]) -> list[Fit]:
+    fits = learner.fit_predict(problems)
+    for fit, problem in zip(fits, problems, strict=True):
+        if fit.pred.shape != (len(problem.test_x),) or not np.isfinite(fit.pred).all():
+            raise ValueError("the model did not give one finite prediction per test row")
+    return fits
+
+
+def spread_fits(rows: DataFrame, expected_fits: int) -> DataFrame:
+    """Deal rows that each need a fit over the cluster.
+
+    Spark's own sizing goes by bytes, and would hand hours of fitting to one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(expected_fits / (cores * _FITS_PER_TASK))
+    return rows.repartition(max(1, min(expected_fits, waves * cores)))
 
 
 def _fit_batch(learners: Mapping[str, Learner], batch: pd.DataFrame) -> pd.DataFrame:
@@ -84,7 +102,7 @@ def _fit_batch(learners: Mapping[str, Learner], batch: pd.DataFrame) -> pd.DataF
             width = len(train_x) // len(train_y)
             problems.append(Problem(train_x.reshape(-1, width), train_y, test_x.reshape(-1, width)))
         started = time.time()
-        fits = _fit_in_isolation(learners[model], problems)
+        fits = in_isolation(partial(_checked_fits, learners[model]), problems)
         # Models that were fitted side by side each account for an equal share of the time.
         ended = started + (time.time() - started) / len(fits)
         for index, fit in zip(rows.index, fits):
@@ -100,8 +118,7 @@ def fit_models(splits: DataFrame, recipes: Mapping[str, Recipe], expected_fits:
     ``sales``, ``pred``), ``coefficients``, ``start_time``, ``end_time`` and ``error``. A fit that
     fails has an error and no predictions, and does not disturb the others.
 
-    ``expected_fits`` only sizes the stage. Spark's own sizing goes by bytes, and would hand hours
-    of fitting to one task.
+    ``expected_fits`` only sizes the stage.
     """
     learners = {name: recipe.learner for name, recipe in recipes.items()}
 
@@ -123,11 +140,8 @@ def fit_models(splits: DataFrame, recipes: Mapping[str, Recipe], expected_fits:
         ),
     )
     labels = splits.drop("train", "test", "train_rows", "test_rows").columns
-    cores = splits.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(expected_fits / (cores * _FITS_PER_TASK))
     return (
-        splits.select(*labels, "train", "test")
-        .repartition(max(1, min(expected_fits, waves * cores)))
+        spread_fits(splits.select(*labels, "train", "test"), expected_fits)
         .withColumn("fit", fit.asNondeterministic()(inputs))
         .select(
             *labels,

@@ -11,7 +11,7 @@ from shelfline.functions import smoothing
 from shelfline.functions.constants import one_to
 from shelfline.functions.metrics import sum_or_zero
 from shelfline.functions.parsing import finite
-from shelfline.functions.smoothing import WEEK
+from shelfline.functions.smoothing import HOLT_WINTERS_WEIGHTS, WEEK
 from shelfline.learners.arima import ArimaFit, fit_seasonal_arima
 from shelfline.learners.least_squares import forecast_recursively
 from shelfline.operators.baselines import backtest, forecast_ahead, moving_average
@@ -146,9 +146,9 @@ def holt_winters_forecast(
     spark: SparkSession,
     data_dir: str,
     horizon: int = HORIZON,
-    alpha: float = 0.2,
-    beta: float = 0.01,
-    gamma: float = 0.1,
+    alpha: float = HOLT_WINTERS_WEIGHTS[0],
+    beta: float = HOLT_WINTERS_WEIGHTS[1],
+    gamma: float = HOLT_WINTERS_WEIGHTS[2],
 ) -> DataFrame:
     """Forecast every series of at least two weeks by smoothing its level, trend and weekly season.
 

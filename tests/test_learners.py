@@ -64,6 +64,14 @@ def test_boosting_equals_an_exhaustive_search(limits):
         np.testing.assert_allclose(fit.pred, expected, atol=1e-5)
 
 
+def test_stored_trees_predict_like_the_fit_itself():
+    learner = BoostedTrees(trees=20, max_leaves=6, max_depth=3, column_fraction=0.7)
+    problems = [problem(1), problem(2, rows=400, distinct=500), problem(3, rows=1)]
+    stored = learner.fit_tables([one[:2] for one in problems])
+    for one, trees, fit in zip(problems, stored, learner.fit_predict(problems)):
+        np.testing.assert_allclose([trees.predict(row) for row in one.test_x], fit.pred)
+
+
 def test_a_series_gets_the_same_model_alone_and_among_others():
     learner = BoostedTrees(trees=30, max_leaves=5, column_fraction=0.7, row_fraction=0.8)
     problems = [problem(1), problem(2, rows=400, distinct=500), problem(3, rows=45, distinct=2)]

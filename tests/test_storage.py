@@ -12,7 +12,7 @@ from shelfline.sources.panel import read_panel
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.sources.runs import RunBatch, read_runs
 from shelfline.sources.tables import write_table
-from tests.helpers import data_files, only_csv, rows_of
+from tests.helpers import data_files, only_csv, root_mean_square, rows_of
 from tests.sample_data import day, series, to_arrow, update, weekly_sales
 
 PANEL = series("a", range(62))
@@ -90,7 +90,19 @@ def test_a_restarted_batch_logs_each_run_once_and_keeps_earlier_records(spark, m
     naive = next(record for record in after if record.run_name == "naive_b_h28")
     assert naive.rmse == pytest.approx((sum(step**2 for step in range(1, 29)) / 28) ** 0.5)
     assert naive.params and naive.start_time <= naive.end_time
-    assert spark.read.parquet(naive.artifact_path).count() == 6 * 28
+    assert spark.read.parquet(naive.artifact_path).where("id = 'b'").count() == 3 * 28
+
+
+def test_a_restart_on_changed_sales_leaves_records_and_predictions_alone(spark, make_dir, tmp_path):
+    before = series("a", range(40)) + series("b", range(30))
+    after = series("a", range(0, 400, 10)) + series("b", range(60)) + series("c", range(40))
+    for panel in (before, after):
+        result = runs.run_log(spark, make_dir(sales_panel=panel), str(tmp_path), batch_id="monday")
+    assert len(set(rows_of(result, "series_id", "model"))) == result.count() == 9
+    for record in read_runs(spark, f"{tmp_path}/runs").where("status = 'FINISHED'").collect():
+        own = [("id", "=", record.series_id), ("model", "=", record.model)]
+        days = pq.read_table(record.artifact_path, filters=own).to_pandas()
+        assert record.rmse == pytest.approx(root_mean_square(days.pred - days.sales))
 
 
 def test_a_batch_id_cannot_leave_the_output_folder(spark):
@@ -103,11 +115,10 @@ def csv_lines(folder):
     return [line for part in parts for line in part.read_text().splitlines()[1:]]
 
 
-def test_a_ranking_too_long_for_one_file_is_split_in_order(uncoalesced, tmp_path, monkeypatch):
+def test_a_ranking_is_the_same_in_one_file_and_in_ordered_parts(uncoalesced, tmp_path):
     scored = uncoalesced.range(40).selectExpr("id", "id * 7 % 11 AS rmse")
-    csv_files.write_ranking(scored, str(tmp_path / "single"), ["rmse", "id"])
-    monkeypatch.setattr(csv_files, "SINGLE_FILE_ROWS", 5)
-    csv_files.write_ranking(scored, str(tmp_path / "parts"), ["rmse", "id"])
+    csv_files.write_ranking(scored, str(tmp_path / "single"), ["rmse", "id"], one_file=True)
+    csv_files.write_ranking(scored, str(tmp_path / "parts"), ["rmse", "id"], one_file=False)
     assert [int(line["rank"]) for line in only_csv(tmp_path / "single")] == list(range(1, 41))
     assert len(list(tmp_path.glob("parts/*.csv"))) > 1
     assert csv_lines(tmp_path / "parts") == csv_lines(tmp_path / "single")

@@ -2,6 +2,8 @@
 
 import os
 import signal
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,14 +13,17 @@ from pyspark import TaskContext
 from shelfline.config import FeedConfig
 from shelfline.learners.base import ExternalEstimator
 from shelfline.learners.least_squares import LeastSquares
-from shelfline.plans import comparisons, training
+from shelfline.learners.trees import BoostedTrees
+from shelfline.operators.features import FEATURE_SETS
+from shelfline.plans import comparisons, families, forecasts, stored_models, training
 from shelfline.plans.features_sql import ALL_EXPORT_FEATURES
 from shelfline.plans.steps import models
 from shelfline.sources.csv_files import csv_writer
 from shelfline.sources.panel import read_sales_panel, write_panel
-from shelfline.sources.runs import read_runs
+from shelfline.sources.runs import RunBatch, read_runs
 from shelfline.sources.tables import read_table
 from tests.helpers import (
+    column_by_date,
     only_csv,
     panel_series,
     root_mean_square,
@@ -26,7 +31,7 @@ from tests.helpers import (
     smallest_norm_fit,
     write_csv_file,
 )
-from tests.sample_data import day, moment, run, series, weekly_sales
+from tests.sample_data import WEEK_SHAPE, day, moment, run, series, update, weekly_sales
 from tests.sql_check import run_sql
 
 PRICE_INPUTS = ["lag_7", "roll_7", "sell_price", "day_of_week", "is_weekend"]
@@ -99,9 +104,109 @@ def test_lag_models_cover_every_series(spark, weekly_dir, tmp_path):
     assert {line["id"] for line in only_csv(tmp_path / "best_series")} == {"constant"}
 
 
-def test_a_trial_trains_only_the_first_ids(spark, weekly_dir):
-    board = training.train_lags_only(spark, weekly_dir, max_series=3, trees=5)
-    assert rows_of(board, "id", "trees") == [("constant", 5), ("new", 5), ("s003", 5)]
+def test_many_partitions_give_one_ordered_lag_leaderboard(uncoalesced, weekly_dir, tmp_path):
+    training.train_lags_only(uncoalesced, weekly_dir, str(tmp_path), trees=5)
+    assert [int(line["rank"]) for line in only_csv(tmp_path / "leaderboard")] == list(range(1, 15))
+
+
+def test_a_short_best_seller_gets_a_record_for_every_feature_set(spark, make_dir, tmp_path):
+    source = make_dir(sales_panel=series("a", weekly_sales(9, 70, seed=1)))
+    training.feature_set_comparison(spark, source, str(tmp_path))
+    records = logged(spark, tmp_path)
+    assert len(records) == 5 and list(records.error_text).count("too_short") == 4
+    assert list(records.variant_name[records.status == "FINISHED"]) == ["lags_only"]
+
+
+@contextmanager
+def stop_in_the_second_part():
+    """Stop a batch that has logged a part between the next one's predictions and records."""
+    log = RunBatch.log
+
+    def log_once(batch, *args):
+        if not batch.records().isEmpty():
+            raise InterruptedError
+        log(batch, *args)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(RunBatch, "log", log_once)
+        yield
+
+
+def test_a_stopped_batch_keeps_its_fits_and_makes_only_the_rest(spark, weekly_dir, tmp_path):
+    train = partial(training.train_all_series, spark, weekly_dir, str(tmp_path), batch_id="night")
+    with stop_in_the_second_part():
+        train(fits_per_core=2)
+    before = set(logged(spark, tmp_path).series_id)
+    assert 0 < len(before) < 11
+
+    # At a rate of 0 a model predicts one value, which shows the series fitted afterwards.
+    result = train(learner=BoostedTrees(trees=1, learning_rate=0)).toPandas()
+    assert len(result) == 11 * 28 and len(logged(spark, tmp_path)) == 11
+    varying = result.groupby("id").pred.nunique() > 1
+    assert set(varying.index[varying]) == before - {"constant"}
+
+
+def test_a_named_experiment_resumes_and_leaves_other_names_alone(spark, weekly_dir, tmp_path):
+    train = partial(training.train_named_experiment, spark, weekly_dir, str(tmp_path))
+    other = rows_of(train("weekday", ["dow"], learner=LeastSquares()))
+    with stop_in_the_second_part():
+        train(fits_per_core=2)
+    result = train().toPandas().set_index("id")
+    assert len(result) == 14 and set(result.run_name) == {"no_running_total"}
+    (features,) = set(result.features)
+    assert features.split(",") == list(FEATURE_SETS["trend_volatility"][:-1])
+    assert set(result.index[result.status == "FAILED"]) == {"new", "short", "void"}
+    assert result.rmse["s300"] < 0.3 * flat_rmse(panel_series(weekly_dir)["s300"])
+    for record in logged(spark, tmp_path).dropna(subset="rmse").itertuples():
+        days = pd.read_parquet(record.artifact_path, filters=[("id", "=", record.series_id)])
+        assert record.rmse == pytest.approx(root_mean_square(days.pred - days.sales))
+
+    assert rows_of(train("weekday", ["dow"], learner=LeastSquares())) == other
+    with pytest.raises(ValueError, match="other settings"):
+        train("weekday", ["dom"], learner=LeastSquares())
+    with pytest.raises(ValueError, match="moon_phase"):
+        train("lunar", ["dow", "moon_phase"])
+
+
+def test_stored_models_forecast_the_updated_sales_without_refitting(spark, make_dir, tmp_path):
+    panel = series("weekly", weekly_sales(200, 224, seed=1)) + series("flat", [4] * 60)
+    panel += series("holed", range(80)) + series("gone", [1])
+    updates = [update(1, "flat", 60, 900), update(2, "holed", 79), update(3, "fresh", 5, 6)]
+    updates += [update(4, "gone", 0, delete=True)]
+    source = make_dir(sales_panel=panel, panel_updates=updates)
+    result = stored_models.forecast_with_stored_models(spark, source, str(tmp_path))
+    assert rows_of(result.where("step = 28 AND id != 'weekly'").drop("step")) == [
+        ("flat", day(88), "boosted", 4, 4.0),
+        ("fresh", day(33), "moving_avg_7", 0, 6.0),
+        ("holed", day(107), "moving_avg_7", 24, 75.5),
+    ]
+    weekly = column_by_date(result.where("id = 'weekly'"), "pred")
+    assert weekly == pytest.approx(200 * np.tile(WEEK_SHAPE, 4), rel=0.2)
+    again = stored_models.forecast_from_series_models(
+        spark, source, str(tmp_path), updates_path=f"{source}/panel_updates.parquet"
+    )
+    assert rows_of(again) == rows_of(result)
+
+
+def test_model_families_forecast_each_fold_blind(spark, make_dir, tmp_path):
+    values = weekly_sales(20, 250, seed=1)
+    panel = series("a", values, skip={100}) + series("b", values[:-28] + [999] * 28, skip={100})
+    config = FeedConfig("", metrics_dir=str(tmp_path))
+    source = make_dir(sales_panel=panel + series("brief", values[:207]))
+    scored = families.model_family_backtest(spark, source, config).toPandas()
+    assert set(zip(scored.fold, scored.fold_end)) == {(3, day(193)), (4, day(221))}
+    means = scored[scored.id == "a"].groupby("model").rmse.mean()
+    assert len(scored) == 16 and means["boosted"] < means["seasonal_naive_7"]
+    assert len(only_csv(tmp_path / "family_ranking")) == 4
+
+    days = pd.read_parquet(tmp_path / "family_forecasts").query("fold == 4").sort_values("date")
+    preds = days.groupby(["id", "model"]).pred.agg(list)
+    assert list(preds["a"]) == list(preds["b"])
+    assert preds["a", "seasonal_naive_7"] == values[-35:-28] * 4
+    known = make_dir(sales_panel=series("a", values[:-28], skip={100}))
+    for model in ("holt_winters", "seasonal_arima"):
+        alone = getattr(forecasts, f"{model}_forecast")(spark, known)
+        assert preds["a", model] == column_by_date(alone, "pred")
 
 
 def test_feature_sets_are_compared_on_their_own_usable_rows(spark, weekly_dir, tmp_path):
@@ -199,6 +304,15 @@ def test_the_pooled_price_model_is_exact(spark, awkward_dir):
     assert list(result) == pytest.approx(expected)
 
 
+def test_each_exports_linear_model_is_exact(spark, awkward_dir):
+    result = {row.export_name: row[1:] for row in models.fit_linear(spark, awkward_dir).collect()}
+    exports = run_sql(ALL_EXPORT_FEATURES, awkward_dir).to_pandas()
+    for name in ("plain", "a b+c%20/é="):
+        train_rows, _, fit, _ = linear_price_fit(exports[exports.export_name == name])
+        assert list(result.pop(name)) == pytest.approx([train_rows, *fit], abs=1e-9)
+    assert set(result.values()) == {(0, *[None] * 6)}
+
+
 def test_price_models_each_use_their_own_rows(spark, awkward_dir, tmp_path):
     folders = str(tmp_path / "exports")
     writer = csv_writer(read_table(spark, awkward_dir, "price_export")).partitionBy("export_name")
@@ -209,6 +323,7 @@ def test_price_models_each_use_their_own_rows(spark, awkward_dir, tmp_path):
     assert unpriced.values.tolist() == [[42, 28], [0, 0], [0, 0]]
     assert list(result.rmse.notna()) == list((result.train_rows > 0) & (result.test_rows > 0))
     assert len(pd.read_parquet(tmp_path / "out" / "predictions")) == result.dropna().test_rows.sum()
+    assert pd.read_parquet(tmp_path / "out" / "scores").error.count() == result.rmse.isna().sum()
 
     exports = run_sql(ALL_EXPORT_FEATURES, awkward_dir).to_pandas()
     for name in ("plain", "a b+c%20/é="):
