@@ -32,9 +32,24 @@ def uncoalesced(spark):
     return session
 
 
+@pytest.fixture
+def set_parallelism(spark):
+    """Make the session report another number of cores, as a cluster of another size would."""
+    settings, before = spark.sparkContext._jsc.sc().conf(), spark.sparkContext.defaultParallelism
+
+    def change(cores):
+        settings.set("spark.default.parallelism", str(cores))
+        assert spark.sparkContext.defaultParallelism == cores
+
+    yield change
+    change(before)
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     """The smallest copy of the invented chain's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 

@@ -103,11 +103,13 @@ def test_sample_has_exact_quotas_whole_histories_and_follows_its_seed(spark, mak
     assert rows_of(stored.groupBy("dept_id", "id").count()) == first
 
 
-def test_weekly_clusters_are_settled_and_repeatable(spark, shop_dir):
-    result, again = (
-        patterns.cluster_weekly_shapes(spark, shop_dir).toPandas().set_index("id").sort_index()
-        for _ in range(2)
-    )
+def test_weekly_clusters_are_settled_on_any_cluster(spark, uncoalesced, set_parallelism, shop_dir):
+    def clusters(session, cores):
+        set_parallelism(cores)
+        found = patterns.cluster_weekly_shapes(session, shop_dir).toPandas()
+        return found.set_index("id").sort_index()
+
+    result, again = clusters(spark, 2), clusters(uncoalesced, 11)
     assert set(result.cluster) == {0, 1, 2, 3} and list(result.cluster) == list(again.cluster)
     means = pd.DataFrame(
         {
