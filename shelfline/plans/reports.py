@@ -110,8 +110,7 @@ def approx_selling_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sold = read_sales_panel(spark, data_dir).where("sales > 0")
     month_start = F.trunc("date", "month").alias("month_start")
-    items = sold.select("store_id", "state_id", month_start, "item_id").distinct()
-    stores = items.groupBy("store_id", "state_id", "month_start").agg(
+    stores = sold.groupBy("store_id", "state_id", month_start).agg(
         F.hll_sketch_agg(F.xxhash64("item_id"), _SKETCH_BITS).alias("items")
     )
     nodes = (

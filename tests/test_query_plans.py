@@ -12,6 +12,7 @@ from shelfline.plans import (
     ingest,
     patterns,
     quality,
+    reports,
     runs,
 )
 
@@ -82,5 +83,9 @@ def test_scoring_reads_only_the_forecast_period_of_the_panel(plan_of):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date,", scan)
 
 
+def test_items_are_sketched_before_any_shuffle(plan_of):
+    assert not re.search(r"Exchange .*item_id", plan_of(reports.approx_selling_items))
+
+
 def test_a_series_runs_are_thinned_out_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(runs.best_run_per_series))
