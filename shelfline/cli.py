@@ -4,7 +4,7 @@ import argparse
 import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -69,11 +69,11 @@ _READERS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -98,13 +98,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_READERS[kind], **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser, with one command per job."""
-    parser = argparse.ArgumentParser(prog="shelfline", description="Retail demand forecasting")
+    parser = argparse.ArgumentParser(prog="shelfline", description="Run a job on Spark")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     parser.add_argument("--save", help="also write the result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -113,9 +113,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    parser = build_parser()
+    parser = build_parser(modules)
     try:
         options = vars(parser.parse_args(argv))
     except OSError as error:
