@@ -7,10 +7,11 @@ problem", SODA 2006).
 
 Buckets are never expanded into all their pairs. First each member is compared with its bucket's
 smallest id, which connects most groups of copies in linear work. The members that are still apart
-then meet in tiles, where a bitmap bound that cannot lose a link picks the pairs to compare.
+then meet in tiles, where a bitmap bound that cannot lose a link rules most of them out. The others
+fetch their texts to the tile, which returns only the links that join two groups.
 """
 
-from collections import namedtuple
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import lru_cache, partial
 from itertools import combinations, groupby
@@ -25,11 +26,11 @@ from pyspark.sql import functions as F
 from shelfline.llm.arrays import bounds_of, changes, scrambled, window_hashes
 from shelfline.llm.components import connected_components, with_components
 from shelfline.llm.frames import map_batches, map_groups, stored
-from shelfline.llm.texts import Words, as_bytes, lists_of, map_texts
+from shelfline.llm.texts import Words, lists_of, map_texts
 from shelfline.llm.tiles import into_tiles
 
 _PAIR_COLUMNS = "doc_id long, other_id long"
-_Member = namedtuple("_Member", "tile side doc_id group n_shingles bitmap")
+_TILE_COLUMNS = ("tile", "side", "second_half", "doc_id", "group", "n_shingles", "halves", "bitmap")
 
 
 def half_keys_needed(threshold: float, hashes_per_half: int, miss_rate: float) -> int:
@@ -83,7 +84,8 @@ def _table_keys(originals: DataFrame, halves: int) -> DataFrame:
     """A ``bucket`` per document and pair of half keys."""
     pairs = ", ".join(f"struct({a}, {b})" for a, b in combinations(range(halves), 2))
     tables = originals.selectExpr("doc_id", "halves", f"inline(array({pairs})) AS (a, b)")
-    return tables.selectExpr("doc_id", "xxhash64(a, b, halves[a], halves[b]) AS bucket")
+    bucket = "xxhash64(a, b, halves[a], halves[b]) AS bucket"
+    return tables.selectExpr("doc_id", bucket, "b AS second_half")
 
 
 def _folded(bitmap: bytes, size: int) -> int:
@@ -94,12 +96,13 @@ def _folded(bitmap: bytes, size: int) -> int:
     return bits
 
 
-def _possible_links(batch: pa.RecordBatch, threshold: Fraction):
-    """The pairs of each tile that neither their sizes nor their bitmaps rule out."""
+def _possible_links(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple]:
+    """The pairs of rows in each tile that neither their sizes nor their bitmaps rule out.
+
+    A pair belongs to the table of the first two half keys that it shares, and so comes up once.
+    """
     share, whole = threshold.as_integer_ratio()
-    pairs = set()
-    rows = map(_Member, *(batch[name].to_numpy(False).tolist() for name in _Member._fields))
-    for _, tile in groupby(rows, attrgetter("tile")):
+    for _, tile in groupby(batch.to_pandas().itertuples(), attrgetter("tile")):
         smaller_ones = []
         for large in tile:
             size = len(large.bitmap)
@@ -113,28 +116,71 @@ def _possible_links(batch: pa.RecordBatch, threshold: Fraction):
                     size = len(small.bitmap)
                     large_bits = _folded(large.bitmap, size)
                 allowed = (small.n_shingles + large.n_shingles) * (whole - share) // (whole + share)
-                if (small_bits ^ large_bits).bit_count() <= allowed:
-                    pairs.add((small.doc_id, large.doc_id))
+                if (small_bits ^ large_bits).bit_count() > allowed:
+                    continue
+                if np.count_nonzero((small.halves == large.halves)[: large.second_half]) == 1:
+                    yield small, large
             smaller_ones.append((large, own_bits))
-    yield [max(pair) for pair in pairs], [min(pair) for pair in pairs]
 
 
-def _confirm(batches, shingle_words: int, threshold: Fraction):
-    """Keep the pairs whose sets of shingles, compared word by word, are similar enough."""
+def _link_test(shingle_words: int, threshold: Fraction) -> Callable[[str, str], bool]:
+    """A test of two texts that compares their sets of shingles word by word."""
 
     @lru_cache(maxsize=4)
-    def shingles(text: bytes) -> set:
-        words = text.lower().split()
+    def shingles(text: str) -> set:
+        words = text.encode().lower().split()
         return set(zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
 
-    def is_link(text: bytes, other: bytes) -> bool:
+    def is_link(text: str, other: str) -> bool:
         first, second = shingles(text), shingles(other)
         shared = len(first & second)
         return shared > 0 and shared >= threshold * (len(first) + len(second) - shared)
 
-    for batch in batches:
-        links = list(map(is_link, as_bytes(batch["text"]), as_bytes(batch["other_text"])))
-        yield batch.select(["doc_id", "other_id"]).filter(pa.array(links, pa.bool_())).columns
+    return is_link
+
+
+def _links_to_leaders(
+    members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """Compare every member of a bucket with that bucket's smallest id."""
+
+    def confirm(batches):
+        is_link = _link_test(shingle_words, threshold)
+        for batch in batches:
+            links = list(map(is_link, batch["text"].to_pylist(), batch["other_text"].to_pylist()))
+            yield batch.select(["doc_id", "other_id"]).filter(pa.array(links, pa.bool_())).columns
+
+    pairs = stored(members.select("doc_id", "other_id").where("doc_id != other_id").distinct())
+    both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
+    return map_batches(both, confirm, _PAIR_COLUMNS)
+
+
+def _links_between_groups(
+    tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """Pairs of groups that have linked members: enough of them to connect all that are linked."""
+
+    def screen(batch):
+        rows = {member.Index for pair in _possible_links(batch, threshold) for member in pair}
+        yield batch.take(pa.array(sorted(rows), pa.int64())).columns
+
+    def confirm(batch):
+        is_link, joined = _link_test(shingle_words, threshold), {}
+
+        def root(group: int) -> int:
+            while group in joined:
+                group = joined[group]
+            return group
+
+        for small, large in _possible_links(batch, threshold):
+            low, high = sorted((root(small.group), root(large.group)))
+            if low != high and is_link(small.text, large.text):
+                joined[high] = low
+        yield list(joined), list(joined.values())
+
+    tiles = tiles.select(*_TILE_COLUMNS)
+    possible = map_groups(tiles, "tile", ["n_shingles"], screen, tiles.schema).join(texts, "doc_id")
+    return map_groups(possible, "tile", ["n_shingles"], confirm, _PAIR_COLUMNS)
 
 
 def near_duplicates(
@@ -180,26 +226,20 @@ def near_duplicates(
     keys = _table_keys(originals, len(multipliers))
     leaders = keys.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
     members = stored(keys.join(stored(leaders.where("n > 1").drop("n")), "bucket"))
-    texts = stored(docs.join(stored(members.select("doc_id").distinct()), "doc_id").distinct())
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select("doc_id", "other_id").where("doc_id != other_id").distinct())
-        both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
-        confirm = partial(_confirm, shingle_words=shingle_words, threshold=exactly)
-        return map_batches(both, confirm, _PAIR_COLUMNS)
-
-    groups = connected_components(confirmed(members).union(copies.select("doc_id", "other_id")))
-    grouped = with_components(members, "doc_id", groups).withColumnRenamed("component_id", "group")
-    tiles = into_tiles(grouped, "doc_id", chunk_rows).join(originals, "doc_id")
-    still_apart = map_groups(
-        tiles.select(*_Member._fields),
-        "tile",
-        ["n_shingles"],
-        partial(_possible_links, threshold=exactly),
-        _PAIR_COLUMNS,
+    candidates = stored(members.select("doc_id").distinct())
+    texts = stored(docs.where("text IS NOT NULL").join(candidates, "doc_id").distinct())
+
+    links = _links_to_leaders(members, texts, shingle_words, exactly)
+    groups = connected_components(links.union(copies.select("doc_id", "other_id")))
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        return with_components(rows, "doc_id", groups).withColumnRenamed("component_id", "group")
+
+    tiles = into_tiles(with_group(members), "doc_id", chunk_rows).join(originals, "doc_id")
+    merged = connected_components(_links_between_groups(tiles, texts, shingle_words, exactly))
+    return with_components(with_group(sketches), "group", merged).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
     )
-    components = connected_components(groups.union(confirmed(still_apart)))
-    return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", components)
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
