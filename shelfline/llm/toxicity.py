@@ -1,6 +1,7 @@
 """Scoring texts for toxicity by the abusive clauses in them, not by their isolated words."""
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,18 @@ from shelfline.llm.clause_grammar import TRIGGERS, Transducer, abuse_grammar, ma
 from shelfline.llm.frames import map_batches
 from shelfline.llm.texts import in_portions, map_texts
 
+# How much of the weight so far carries over into the next clause. A few mild words that lie pages
+# apart then do not add up to abuse.
+_CARRY_OVER = 0.99
+
+
+def _heaviest_stretch(clauses: list[tuple]) -> float:
+    heaviest = total = 0.0
+    for (earlier, _, _), (number, _, weight) in pairwise([(0, None, 0.0), *clauses]):
+        total = total * _CARRY_OVER ** (number - earlier) + weight
+        heaviest = max(heaviest, total)
+    return heaviest
+
 
 def _score(texts: pa.Array, lexicon: Lexicon, grammar: Transducer) -> tuple[np.ndarray, list]:
     tokens = tokenize(texts)
@@ -20,7 +33,7 @@ def _score(texts: pa.Array, lexicon: Lexicon, grammar: Transducer) -> tuple[np.n
     for row in np.flatnonzero(sums(np.isin(symbols, TRIGGERS), bounds)):
         own = symbols[bounds[row] : bounds[row + 1]].tolist()
         clauses[row] = list(matched_clauses(grammar, own))
-        totals[row] = sum(weight for _, _, weight in clauses[row])
+        totals[row] = _heaviest_stretch(clauses[row])
     return 1 - np.exp(-totals), clauses
 
 
@@ -28,8 +41,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """Per row, ``doc_id``, a ``score`` from 0 to 1, and the matched ``clauses`` that explain it.
 
     Each clause has its ``number`` in the text, its ``kind`` (insult or threat) and its ``weight``
-    (see ``clause_grammar``). The score is ``1 - exp(-total weight)`` and depends on the text alone.
-    ``abuse_lexicon.learn_lexicon`` adapts the lexicon to labelled documents in any language.
+    (see ``clause_grammar``). The weights of nearby clauses add up, and the score is
+    ``1 - exp(-weight)`` of the heaviest stretch. ``abuse_lexicon.learn_lexicon`` adapts the lexicon
+    to labelled documents in any language.
 
     A null or empty text scores 0. Long texts are read whole, and their length does not dilute a
     clause. Ids may be null or repeated. An empty table gives no rows. Nothing is shuffled.

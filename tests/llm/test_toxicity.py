@@ -33,6 +33,7 @@ CLEAN = [
     "This will kill the process.",
     "Thank you. The trash goes out today.",
     "Did the fall hurt you?",
+    ("A stupid delay. " + "All is well. " * 100) * 5,
 ]
 
 
