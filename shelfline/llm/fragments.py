@@ -190,8 +190,8 @@ class Windows:
             is_first = arrays.changes(rows) | (starts > np.roll(stops, 1))
             rows, starts, stops = rows[is_first], starts[is_first], stops[np.roll(is_first, -1)]
             by_row = np.searchsorted(rows, np.arange(len(batch) + 1))
-            origins = units.bounds[rows]
-            spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "end"])
+            offsets = [starts - units.bounds[rows], stops - units.bounds[rows]]
+            spans = pa.StructArray.from_arrays(offsets, ["start", "end"])
             n_units, n_removed = np.diff(units.bounds), arrays.sums(stops - starts, by_row)
             resumes = np.append(0, stops)
             positions = arrays.ranges(resumes, np.append(starts, len(units.codes)) - resumes)
@@ -200,7 +200,7 @@ class Windows:
 
 
 def _merged(rows: DataFrame, *keys: str) -> DataFrame:
-    """Add up the ``copies`` of each key. The other columns only have a meaning for a single copy."""
+    """Add up the ``copies`` of each key. The other columns only matter for a single copy."""
     places = [F.min(name).alias(name) for name in rows.columns if name not in (*keys, "copies")]
     return rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), *places)
 
@@ -229,7 +229,7 @@ def bounded_buckets(pieces: DataFrame, windows: Windows, bucket_fragments: int)
 
 
 def remove_repeated_windows(docs: DataFrame, windows: Windows, bucket_fragments: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_units``, ``n_removed``, the ``removed`` spans and what is ``kept``."""
+    """Per row: ``doc_id``, ``n_units``, ``n_removed``, the ``removed`` spans, the ``kept`` rest."""
     if windows.width < 1:
         raise ValueError("A window needs at least one unit")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))

@@ -14,7 +14,8 @@ windows AS (
 repeated AS (
     SELECT row, place FROM windows WHERE five IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY row, five) > 1),
-covered AS (SELECT row, count(DISTINCT place + step) AS n FROM repeated, range(5) t(step) GROUP BY row),
+covered AS (
+    SELECT row, count(DISTINCT place + step) AS n FROM repeated, range(5) t(step) GROUP BY row),
 lines AS (
     SELECT row, list_filter(string_split(body, chr(10)),
         lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines

@@ -29,7 +29,7 @@ def edited(text, n_edits, seed):
 
 def odd_rows(first_id=1000):
     """Null, empty, blank and very long texts, repeated rows, a repeated id and null ids."""
-    texts = [None, "", " \t\r\n", "One", "one", "a b\x0bc 🙂", prose("long", 90_000)]
+    texts = [None, "", " \t\r\n", "One", "one", "a\xa0b\x0bc\x1cd\0 🙂", prose("long", 90_000)]
     twice = (first_id + 50, prose("twice", 60))
     same_id = [(first_id + 51, prose(seed, 60)) for seed in ("first", "second")]
     no_id = [(None, prose("nobody", 60)), (None, None)]

@@ -73,7 +73,7 @@ def test_an_empty_table_gives_no_rows(session):
     assert embedding_duplicates(session.createDataFrame(table([]))).collect() == []
 
 
-@pytest.mark.parametrize(("dimension", "cosine"), [(64, 0.95), (64, 0.0), (130, 0.6)])
+@pytest.mark.parametrize(("dimension", "cosine"), [(64, 0.95), (64, 0.0), (130, 0.6), (8, 0.6)])
 def test_estimates_are_unbiased_and_within_their_bound(dimension, cosine):
     axis = np.eye(dimension)[0]
     pair = np.array([axis, at_cosine(axis, cosine, np.random.default_rng(0))])

@@ -41,7 +41,7 @@ def by_brute_force(rows, size):
 
 
 def planted():
-    """Copies, a cloud of variants around the threshold, a chain, and pairs right at and below it."""
+    """Copies, a cloud of variants around the threshold, a chain, and pairs at and just below it."""
     original, long_run = prose("original", 200), prose("chain", 400).split(" ")
     texts = [original] * 20 + [original.upper(), original.replace(" ", "\t")]
     texts += [edited(prose("cloud", 200), 2 + n % 9, n) for n in range(70)]
@@ -75,6 +75,12 @@ def test_tables_grow_with_the_square_of_the_minhashes():
     assert (halves * 3, len(list(combinations(range(halves), 2)))) == (51, 136)
 
 
+def test_no_pair_right_at_the_threshold_is_missed(spark):
+    rows = [(2 * n + cut, prose(n, 51 - 10 * cut)) for n in range(1000) for cut in (0, 1)]
+    result = near_duplicates(documents(spark, rows), shingle_words=2).collect()
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in result)
+
+
 def test_a_threshold_of_zero_is_refused(session):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicates(documents(session, []), threshold=0)

@@ -18,7 +18,8 @@ from shelfline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shelfline.llm.tokens import ChunkTokenizer
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose, stored_rows
 
-PARTS = [*" \n\t\r\x00\x1c\x85\xa0 　éß語🙂.'7a", "  ", " the", "'ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\u2003\u3000"
+PARTS = [*SPACES, *"\0éß語🙂.'7a", "  ", " the", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,8 @@ def sequence_lengths(placed):
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PARTS)).map("".join), min_size=1))
 def test_chunks_give_the_ids_of_whole_texts(plain, chunked, texts):
     ids, counts = chunked.encode(pa.array(texts, pa.string()))
-    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == list(map(plain, texts))
+    by_text = np.split(ids, np.cumsum(counts)[:-1])
+    assert [own.tolist() for own in by_text] == [plain(text) for text in texts]
 
 
 @settings(deadline=None, max_examples=300)
@@ -120,6 +122,10 @@ def test_the_report_packs_the_stored_documents_tightly(spark, shop_dir, plain):
     assert max(lengths) <= 2048 and len(lengths) == fewest_possible([p[3] for p in pieces], 2048)
 
 
+def test_an_empty_table_gives_no_rows(session):
+    assert queries.placed_checksums(documents(session, [])).collect() == []
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(session):
     lower_casing = Path(queries.default_tokenizer()).with_name("word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
