@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and recount ``n_chars``, which is null without text."""
+    """Replace every secret by a placeholder, and recount ``n_chars``, null without a text."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
