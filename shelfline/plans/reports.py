@@ -53,12 +53,23 @@ def sales_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = No
         .groupBy("id", *labels, F.trunc("date", "month").alias("month_start"))
         .agg(sum_or_zero("sales").alias("units"), F.bool_or(F.col("sales") > 0).alias("sold"))
     )
-    places = at_levels(months, ["total", "state", "store"], "place_level", "place")
+    # A series that moved in a month sold under several labels, yet counts once in a cell that has
+    # them all. So series are counted by that set of labels, before the levels multiply the rows.
+    sold_in = F.collect_set(F.when(F.col("sold"), F.struct(*labels)))
+    sold_in = F.sort_array(sold_in.over(Window.partitionBy("id", "month_start")))
+    groups = (
+        months.withColumn("sold_in", sold_in)
+        .groupBy(*labels, "month_start", "sold_in")
+        .agg(F.sum("units").alias("units"), F.count_if("sold").alias("sellers"))
+    )
+    places = at_levels(groups, ["total", "state", "store"], "place_level", "place")
     cells = at_levels(places, ["total", "cat", "dept"], "product_level", "product")
     cell = ["place_level", "place", "product_level", "product"]
-    totals = cells.groupBy(*cell, "month_start").agg(
-        F.sum("units").alias("units"),
-        F.count_distinct(F.when(F.col("sold"), F.col("id"))).alias("selling_series"),
+    totals = (
+        cells.groupBy(*cell, "month_start", "sold_in")
+        .agg(F.sum("units").alias("units"), F.max("sellers").alias("sellers"))
+        .groupBy(*cell, "month_start")
+        .agg(F.sum("units").alias("units"), F.sum("sellers").alias("selling_series"))
     )
     by_month = Window.partitionBy(*cell).orderBy(month_number(F.col("month_start")))
     year_ago = F.expr("max(if(units > 0, units, NULL))").over(by_month.rangeBetween(-12, -12))
