@@ -6,11 +6,14 @@
    threshold. A pair belongs to the first table in which it collides, so it is counted once.
 4. Only rows with an open pair fetch their vector. Tasks recompute those pairs exactly, and return
    a count and a spanning link per row instead of the pairs.
+
+A cloud of near copies that would overfill its buckets gets a *core*: the vectors within half the
+threshold angle of its centre. Those are all linked to each other, so they are counted, not paired.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,13 @@ from shelfline.llm.frames import map_batches, map_groups, stored
 from shelfline.llm.texts import Bytes, binaries_of, lists_of
 from shelfline.llm.tiles import into_tiles
 
-_CODE_COLUMNS = "dimension int, code binary, factors array<float>, buckets array<long>"
+_CODE_COLUMNS = "dimension int, code binary, factors array<float>, buckets array<long>, core long"
 _PLACE_COLUMNS = "row long, tile long, table int, side int"
 _LINK_COLUMNS = "row long, vec_id long, root long, n_links long"
 _ROUNDING_MARGIN = 1e-4
 _NUMBERS_AT_ONCE = 1 << 20
+# Clouds are looked for in a sample of this size, of which one must hold so many rows at least.
+_SAMPLE_ROWS, _MIN_CLOUD_SAMPLE = 2048, 4
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -43,6 +48,35 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(np.float64), -exponents)
 
 
+def _directions(rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """For each dimension in turn, the rows whose vector has a direction, and their unit vectors."""
+    dimensions = pc.list_value_length(rows["embedding"]).to_numpy()
+    for dimension in np.unique(dimensions):
+        alike = rows.filter(dimensions == dimension)
+        vectors = _matrix(alike["embedding"])
+        usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+        if usable.any():
+            vectors = _rescaled(vectors[usable])
+            yield alike.filter(usable), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _cloud_centres(rows: DataFrame, threshold: float, min_share: float) -> list[np.ndarray]:
+    """The centres of the clouds of linked vectors that hold ``min_share`` of a sample.
+
+    They only spare work: any centres, or none, give the same links.
+    """
+    sample = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(_SAMPLE_ROWS).toArrow()
+    centres, needed = [], max(_MIN_CLOUD_SAMPLE, min_share * len(sample))
+    for _, units in chain.from_iterable(map(_directions, sample.combine_chunks().to_batches())):
+        linked = units @ units.T >= threshold
+        while (degrees := linked.sum(axis=1)).max() >= needed:
+            cloud = np.flatnonzero(linked[degrees.argmax()])
+            total = units[cloud].sum(axis=0)
+            centres.append(total / np.linalg.norm(total))
+            linked[:, cloud] = False
+    return centres
+
+
 def _tiles_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     firsts = np.flatnonzero(changes(batch["tile"].to_numpy())).tolist()
     return (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
@@ -66,6 +100,7 @@ class _Search:
     threshold: float
     confidence: float
     masks: np.ndarray
+    centres: list[np.ndarray]
     seed: int
     codebooks: dict[int, Codebook] = field(default_factory=dict)
 
@@ -81,27 +116,27 @@ class _Search:
             keys = scrambled(scrambled(keys ^ (words[:, None] & masks)))
         return keys.view(np.int64)
 
+    def cores(self, units: np.ndarray) -> np.ndarray:
+        """The first core that each unit vector lies in, numbered from 1; else 0."""
+        cores, rim = np.zeros(len(units), np.int64), np.sqrt((1 + self.threshold) / 2) + 1e-9
+        for number, centre in enumerate(self.centres, 1):
+            if len(centre) == units.shape[1]:
+                cores[(cores == 0) & (units @ centre >= rim)] = number
+        return cores
+
     def encode(self, batches):
         """Add the code columns, and drop the vectors that have no direction."""
-        for batch in batches:
-            dimensions = pc.list_value_length(batch["embedding"]).to_numpy()
-            for dimension in np.unique(dimensions).tolist():
-                rows = batch.filter(dimensions == dimension)
-                vectors = _matrix(rows["embedding"])
-                usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-                if not usable.any():
-                    continue
-                vectors = _rescaled(vectors[usable])
-                units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                codes, factors = self.codebook(dimension).encode(units)
-                steps = np.arange(len(codes) + 1)
-                yield (
-                    *rows.filter(usable).columns,
-                    np.full(len(codes), dimension, np.int32),
-                    binaries_of(codes.ravel(), steps * codes.shape[1]),
-                    lists_of(factors.ravel().astype(np.float32), steps * 2),
-                    lists_of(self.buckets(codes, dimension).ravel(), steps * len(self.masks)),
-                )
+        for rows, units in chain.from_iterable(map(_directions, batches)):
+            dimension, steps = units.shape[1], np.arange(len(units) + 1)
+            codes, factors = self.codebook(dimension).encode(units)
+            yield (
+                *rows.columns,
+                np.full(len(codes), dimension, np.int32),
+                binaries_of(codes.ravel(), steps * codes.shape[1]),
+                lists_of(factors.ravel().astype(np.float32), steps * 2),
+                lists_of(self.buckets(codes, dimension).ravel(), steps * len(self.masks)),
+                self.cores(units),
+            )
 
     def open_pairs(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The tile's own pairs whose cosine may reach the threshold, judged by the codes alone."""
@@ -109,8 +144,8 @@ class _Search:
         codes, factors = Bytes(tile["code"]).codes.reshape(len(tile), -1), _matrix(tile["factors"])
         margins = self.confidence * codebook.deviations(factors, self.threshold) + _ROUNDING_MARGIN
         left, right = np.nonzero(codebook.estimates(codes, factors) + margins >= self.threshold)
-        sides, words = tile["side"].to_numpy(), key_words(codes)
-        own = (left < right) & (sides[left] + sides[right] == 0)
+        sides, groups, words = tile["side"].to_numpy(), tile["group"].to_numpy(), key_words(codes)
+        own = (left < right) & (sides[left] + sides[right] == 0) & (groups[left] != groups[right])
         left, right = left[own], right[own]
         for earlier in self.masks[: tile["table"][0].as_py()]:
             apart = ((words[left] ^ words[right]) & earlier).any(axis=1)
@@ -140,6 +175,42 @@ class _Search:
         yield batch["row"], batch["vec_id"], np.concatenate(roots), n_links
 
 
+def _coded(rows: DataFrame, search: _Search) -> DataFrame:
+    """Each distinct vector with its codes. Its ``group`` is its core, or else its own ``row``."""
+    copies = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    distinct = rows.groupBy("embedding").agg(*copies)
+    schema = StructType([*distinct.schema, *StructType.fromDDL(_CODE_COLUMNS)])
+    return stored(
+        map_batches(distinct, search.encode, schema)
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("group", F.expr("if(core > 0, -core, row)"))
+    )
+
+
+def _links(coded: DataFrame, search: _Search, chunk_rows: int) -> DataFrame:
+    """What ``_Search.confirm`` finds between different groups, over all tiles."""
+    buckets = F.posexplode("buckets").alias("table", "bucket")
+    members = coded.select("row", "group", "dimension", "code", "factors", buckets)
+    tiles = into_tiles(members, "row", chunk_rows).drop("bucket")
+    places = map_groups(tiles, "tile", [], search.screen, _PLACE_COLUMNS)
+    fetched = places.join(coded.drop("buckets"), "row")
+    return stored(map_groups(fetched, "tile", ["vec_id"], search.confirm, _LINK_COLUMNS))
+
+
+def _per_vector(coded: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct vector's ``n_links``, and the ``original`` id of its copies or its core."""
+    totals = links.groupBy("row").agg(F.sum("n_links").alias("n_links"))
+    of_core = F.min("vec_id").alias("core_id"), F.sum("copies").alias("core_rows")
+    # The sample bounds the number of cores.
+    cores = F.broadcast(coded.where("core > 0").groupBy("core").agg(*of_core))
+    counted = coded.join(totals, "row", "left").join(cores, "core", "left")
+    return counted.selectExpr(
+        "embedding",
+        "coalesce(core_id, vec_id) AS original",
+        "coalesce(n_links, 0) + coalesce(core_rows, copies) - 1 AS n_links",
+    )
+
+
 def embedding_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -162,36 +233,16 @@ def embedding_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    key_size = (rows.count() // bucket_rows).bit_length()
-    search = _Search(threshold, confidence, table_masks(key_size, threshold, miss_rate, seed), seed)
-
-    distinct = (
-        rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
-        .groupBy("embedding")
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    )
-    schema = StructType([*distinct.schema, *StructType.fromDDL(_CODE_COLUMNS)])
-    coded = map_batches(distinct, search.encode, schema)
-    coded = stored(coded.withColumn("row", F.monotonically_increasing_id()))
+    linkable = rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
+    n_rows, chunk_rows = rows.count(), 2 * bucket_rows
+    masks = table_masks((n_rows // bucket_rows).bit_length(), threshold, miss_rate, seed)
+    centres = _cloud_centres(linkable, threshold, chunk_rows / max(n_rows, 1))
+    search = _Search(threshold, confidence, masks, centres, seed)
+    coded = _coded(linkable, search)
+    links = _links(coded, search, chunk_rows)
 
-    members = coded.select(
-        *("row", "dimension", "code", "factors"),
-        F.col("row").alias("group"),
-        F.posexplode("buckets").alias("table", "bucket"),
-    )
-    tiles = into_tiles(members, "row", 2 * bucket_rows).drop("group", "bucket")
-    places = map_groups(tiles, "tile", [], search.screen, _PLACE_COLUMNS)
-    fetched = places.join(coded.drop("buckets"), "row")
-    links = stored(map_groups(fetched, "tile", ["vec_id"], search.confirm, _LINK_COLUMNS))
-
-    totals = links.groupBy("row").agg(F.sum("n_links").alias("n_links"))
-    per_vector = coded.join(totals, "row", "left").select(
-        "embedding",
-        F.col("vec_id").alias("original"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
     n_links = F.coalesce(F.when(F.col("vec_id").isNotNull(), F.col("n_links")), F.lit(0))
-    per_row = rows.join(per_vector, "embedding", "left")
+    per_row = rows.join(_per_vector(coded, links), "embedding", "left")
     per_row = stored(per_row.select("vec_id", "original", n_links.alias("n_links")))
     edges = links.select("vec_id", "root").union(per_row.select("vec_id", "original"))
     return with_components(per_row.drop("original"), "vec_id", connected_components(edges))

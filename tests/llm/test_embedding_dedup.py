@@ -24,11 +24,12 @@ def at_cosine(vector, cosine, generator):
 
 
 def planted():
-    """Loners, pairs just over and under the threshold, copies, a dense cloud and a chain."""
+    """Loners, pairs just over and under the threshold, copies, two clouds and a chain."""
     generator = np.random.default_rng(3)
     vectors = list(unit(generator.normal(size=(150, 64))))
     vectors += [at_cosine(vectors[n], (0.9501, 0.9499)[n % 2], generator) for n in range(80)]
     vectors += [vectors[100]] * 30 + [vectors[100] * 7]
+    vectors += [at_cosine(vectors[100], 0.999 - n / 5000, generator) for n in range(120)]
     vectors += [at_cosine(vectors[101], 0.975, generator) for _ in range(90)]
     for _ in range(12):
         vectors.append(at_cosine(vectors[-1], 0.96, generator))
