@@ -4,6 +4,7 @@ from shelfline.plans.forecasts_sql import BASELINE_FORECASTS
 from shelfline.plans.runs_sql import FEATURE_LIST
 from shelfline.plans.shared_sql import (
     FORECASTS,
+    PAIRS,
     PANEL,
     TOTAL_BACKTEST,
     backtest,
@@ -12,17 +13,22 @@ from shelfline.plans.shared_sql import (
     scores,
 )
 
-_WITH_COUNTS = f"""count(pred - sales) AS scored_days,
-       count(*) - count(pred - sales) AS skipped_days
-FROM {FORECASTS} LEFT JOIN {PANEL} USING (id, date)"""
-
 
 def _forecast(model: str) -> str:
     return f"SELECT id, step, date, pred FROM ({BASELINE_FORECASTS}) WHERE model = '{model}'"
 
 
+def _logged_scores(keys: str, errors: str) -> str:
+    return f"""
+SELECT {keys}, scored.* EXCLUDE ({keys}), scored_days, days - scored_days AS skipped_days
+FROM (SELECT {keys}, count(pred - sales) AS scored_days, count(*) AS days
+      FROM {FORECASTS} LEFT JOIN {PANEL} USING (id, date) GROUP BY {keys})
+LEFT JOIN (SELECT {keys}, {errors} FROM {PAIRS} GROUP BY {keys}) scored USING ({keys})
+"""
+
+
 def _metric(name: str) -> str:
-    return f"SELECT id, model, {scores([name])}, {_WITH_COUNTS} GROUP BY id, model"
+    return _logged_scores("id, model", scores([name]))
 
 
 FORECAST_NAIVE = _forecast("naive")
@@ -35,9 +41,9 @@ METRIC_MAPE = _metric("mape")
 METRIC_SMAPE = _metric("smape")
 METRIC_MAPE_OFFSET = _metric("mape_offset")
 
-METRICS_TABLE = f"SELECT model, {scores()}, {_WITH_COUNTS} GROUP BY model"
+METRICS_TABLE = _logged_scores("model", scores())
 
-WRITE_METRICS_REPORT = f"SELECT origin_date, model, {scores()}, {_WITH_COUNTS} GROUP BY 1, 2"
+WRITE_METRICS_REPORT = _logged_scores("origin_date, model", scores())
 
 WRITE_BASELINE_PREDICTIONS = f"""
 SELECT held.date, held.id, held.sales, known.sales::DOUBLE AS pred
