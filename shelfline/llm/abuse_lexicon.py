@@ -108,21 +108,29 @@ def _occurrences(docs: DataFrame, candidates: pa.Table) -> np.ndarray:
     return np.unpackbits(packed, axis=1, count=len(entries)).view(bool).T
 
 
-def _explaining(occurs: np.ndarray, clean: np.ndarray, known: np.ndarray) -> list[int]:
+def _explaining(occurs: np.ndarray, candidates: pa.Table, known: list[int]) -> list[int]:
     """Choose entries greedily, after the ``known`` ones, by the toxic texts they newly explain.
 
     A harmless word that happens to occur only in toxic texts explains none that the real insults
-    in them have not, and so stays out. Ties go to the earlier entry.
+    in them have not, and so stays out. So does another stem of a chosen word. Ties go to the
+    earlier entry.
     """
-    chosen, explanations = known.tolist(), occurs[known].sum(axis=0)
+    stems = np.strings.rstrip(candidates["entry"].to_pylist(), "*")
+
+    def akin(place: int) -> np.ndarray:
+        stem = stems[place]
+        return np.strings.startswith(stems, stem) | np.strings.startswith(stem, stems)
+
+    chosen, explanations = list(known), occurs[known].sum(axis=0)
     for wanted, least in enumerate(_MIN_EXPLAINED, 1):
-        gains = occurs[:, explanations < wanted].sum(axis=1) - clean
-        gains[chosen] = 0
+        gains = occurs[:, explanations < wanted].sum(axis=1) - candidates["clean"].to_numpy()
+        for place in chosen:
+            gains[akin(place)] = 0
         while gains[best := int(gains.argmax())] >= least:
             chosen.append(best)
             explanations += occurs[best]
             gains -= occurs[:, occurs[best] & (explanations == wanted)].sum(axis=1)
-            gains[best] = 0
+            gains[akin(best)] = 0
     return chosen
 
 
@@ -158,9 +166,9 @@ def learn_lexicon(
     entries, times = candidates["entry"].to_pylist(), candidates["times"].to_pylist()
     if not entries:
         return start
-    known = np.flatnonzero([entry in start and n == 1 for entry, n in zip(entries, times)])
+    known = [place for place, word in enumerate(entries) if word in start and times[place] == 1]
     occurs, lexicon = _occurrences(sample.where("label = 1"), candidates), dict(start)
-    for place in _explaining(occurs, candidates["clean"].to_numpy(), known):
+    for place in _explaining(occurs, candidates, known):
         listed = lexicon.get(entries[place], Symbol.OTHER)
         lexicon[entries[place]] = max(listed, _CLASS_BY_TIMES[times[place]])
     return lexicon

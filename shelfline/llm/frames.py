@@ -80,7 +80,7 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """The ``text`` and 0/1 ``label`` of up to ``max_rows`` labelled ids, chosen by their ``draw``.
 
-    The draw is a hash of the id. Labels without an id or a value are skipped, and repeated rows
+    The draw is a hash of the id. Labels without an id or a value are skipped, and copies of a text
     count once. The sample is stored, so the corpus is scanned for it once and never shuffled.
     """
     chosen = (
@@ -92,4 +92,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
         .limit(max_rows)
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return stored(sample.select("draw", "label", "text").distinct())
+    return stored(sample.groupBy("label", "text").agg(F.min("draw").alias("draw")))

@@ -76,7 +76,8 @@ def test_tables_grow_with_the_square_of_the_minhashes():
 
 
 def test_no_pair_right_at_the_threshold_is_missed(spark):
-    rows = [(2 * n + cut, prose(n, 51 - 10 * cut)) for n in range(1000) for cut in (0, 1)]
+    seeds = [n for n in range(1000) if len(shingles(prose(n, 51), 2)) == 50]
+    rows = [(2 * n + cut, prose(n, 51 - 10 * cut)) for n in seeds for cut in (0, 1)]
     result = near_duplicates(documents(spark, rows), shingle_words=2).collect()
     assert all(row.component_id == row.doc_id // 2 * 2 for row in result)
 

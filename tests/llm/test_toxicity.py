@@ -62,7 +62,8 @@ def test_insults_of_an_unknown_language_are_learned(session):
         words = [stem + "".join(pick.choices("aeiouwxyz", k=3)) for stem in stems]
         return ". ".join([prose(n, 40), *words])
 
-    rows = [(n, text(n)) for n in range(600)] + [(1000 + n, text(0)) for n in range(10)]
+    near_copies = [(1000 + n, f"{text(0)} {n}") for n in range(10)]
+    rows = [(n, text(n)) for n in range(600)] + near_copies
     known = [(n, int(n % 10 < 2 or n >= 1000)) for n, _ in rows if not 300 <= n < 600]
     labels = session.createDataFrame([*known, (None, 1), (305, None)], "doc_id long, toxic int")
     lexicon = learn_lexicon(documents(session, rows), labels)
