@@ -2,13 +2,17 @@
 
 Such a tokenizer never merges across the gap between a visible character and a following space. A
 text can be cut into *chunks* at those gaps, and its ids are those of its chunks, end to end.
+
+``tokenizers`` defines the ids. Plain words of alphabetic scripts go through ``tiktoken`` with the
+same vocabulary, which merges them alike in a quarter of the time.
 """
 
 import json
-from itertools import batched, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import tokenizers
 
 from shelfline.llm.arrays import bounds_of, ranges, sums
@@ -16,7 +20,11 @@ from shelfline.llm.texts import Bytes, as_bytes, binaries_of
 
 TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 1_000_000
-_CHUNKS_PER_CALL = 256
+
+# How byte-level tokenizers split a text, and the bytes that their vocabularies show as themselves.
+# The other bytes are shown, in their order, as the characters from 256 on.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
 
 def require_byte_level(definition: str) -> None:
@@ -31,6 +39,9 @@ def require_byte_level(definition: str) -> None:
         or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts["added_tokens"])
     ):
         raise ValueError("The tokenizer must be byte-level BPE that leaves texts unchanged")
+    merges = (pair.split() if isinstance(pair, str) else pair for pair in parts["model"]["merges"])
+    if (np.diff([parts["model"]["vocab"][left + right] for left, right in merges]) <= 0).any():
+        raise ValueError("The tokenizer must number its tokens in the order of their merges")
 
 
 def _ends_visibly(data: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -50,28 +61,34 @@ class ChunkTokenizer:
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes[token_id] = len(token.content.encode())
+        shown_as = dict(enumerate(sorted(set(range(256)) - _PRINTABLE), 256))
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {token.translate(shown_as).encode("latin-1"): n for token, n in vocabulary.items()}
+        self.plain = tiktoken.Encoding(
+            "plain words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        # The two libraries may class characters of three bytes or more by other Unicode versions.
+        self.is_unusual = np.arange(256) >= 0xE0
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            self.is_unusual[token.content.encode()[0]] = True
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, chunks: list[bytes]) -> None:
-        """Tokenize new chunks. Those that can be cut apart again share a call to the tokenizer."""
+        """Tokenize new chunks. The plain ones are joined for that, and their ids cut apart."""
         data = np.frombuffer(b"".join(chunks), np.uint8)
         sizes = np.fromiter(map(len, chunks), np.int64)
         bounds = bounds_of(sizes)
-        joins = (data[bounds[:-1]] == 0x20) & _ends_visibly(data, bounds[1:])
-        joined, single = (list(compress(chunks, kind.tolist())) for kind in (joins, ~joins))
-        encoded = (
-            self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
-            for text in (*map(b"".join, batched(joined, _CHUNKS_PER_CALL)), *single)
-        )
-        ids = np.concatenate([np.array(one, TOKEN_ID) for one in encoded])
-        chunk_bounds = bounds_of(np.r_[sizes[joins], sizes[~joins]])
-        id_bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), chunk_bounds)
-        self.known.update(zip(joined + single, as_bytes(binaries_of(ids, id_bounds))))
+        is_plain = (data[bounds[:-1]] == 0x20) & _ends_visibly(data, bounds[1:])
+        is_plain &= sums(self.is_unusual[data], bounds) == 0
+        plain = list(compress(chunks, is_plain.tolist()))
+        ids = self.plain.encode_to_numpy(b"".join(plain).decode()).astype(TOKEN_ID)
+        id_bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of(sizes[is_plain]))
+        self.known.update(zip(plain, as_bytes(binaries_of(ids, id_bounds))))
+        for chunk in compress(chunks, (~is_plain).tolist()):
+            encoded = self.tokenizer.encode(chunk.decode(), add_special_tokens=False)
+            self.known[chunk] = np.array(encoded.ids, TOKEN_ID).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. A null text has none."""
@@ -85,9 +102,10 @@ class ChunkTokenizer:
         if len(self.known) > _REMEMBERED_CHUNKS:
             self.known.clear()
         distinct = as_bytes(chunks.dictionary)
-        if new := [chunk for chunk in distinct if chunk not in self.known]:
+        encoded = list(map(self.known.get, distinct))
+        if new := [chunk for chunk, ids in zip(distinct, encoded) if ids is None]:
             self._learn(new)
-        encoded = [self.known[chunk] for chunk in distinct]
+            encoded = [ids or self.known[chunk] for chunk, ids in zip(distinct, encoded)]
         sizes = np.fromiter(map(len, encoded), np.int64) // TOKEN_ID.itemsize
         places = chunks.indices.to_numpy()
         positions = ranges(bounds_of(sizes)[places], sizes[places])

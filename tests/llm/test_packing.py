@@ -69,6 +69,11 @@ def test_chunks_give_the_ids_of_whole_texts(plain, chunked, texts):
     assert [own.tolist() for own in by_text] == [plain(text) for text in texts]
 
 
+def test_every_character_of_a_plain_word_is_classed_alike(plain, chunked):
+    text = "".join(f" a{c}'s 1{c}2 .{c}{c}. {c} x" for c in map(chr, range(0x900)))
+    assert chunked.encode(pa.array([text]))[0].tolist() == plain(text)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(1, 21) | st.integers(4, 10), min_size=1, max_size=9))
 def test_small_packings_are_optimal(lengths):
