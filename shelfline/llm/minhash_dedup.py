@@ -29,6 +29,7 @@ from shelfline.llm.frames import map_batches, map_groups, stored
 from shelfline.llm.texts import Words, lists_of, map_texts
 from shelfline.llm.tiles import into_tiles
 
+_KEYS_PER_TASK = 1_000_000
 _PAIR_COLUMNS = "doc_id long, other_id long"
 _TILE_COLUMNS = ("tile", "side", "second_half", "doc_id", "group", "n_shingles", "halves", "bitmap")
 
@@ -82,8 +83,11 @@ def _sketch(texts: pa.Array, shingle_words: int, multipliers: np.ndarray):
 
 def _table_keys(originals: DataFrame, halves: int) -> DataFrame:
     """A ``bucket`` per document and pair of half keys."""
-    pairs = ", ".join(f"struct({a}, {b})" for a, b in combinations(range(halves), 2))
-    tables = originals.selectExpr("doc_id", "halves", f"inline(array({pairs})) AS (a, b)")
+    pairs = [f"struct({a}, {b})" for a, b in combinations(range(halves), 2)]
+    # Spark sizes tasks by the bytes they read, which say nothing of the keys they will make.
+    tasks = originals.count() * len(pairs) // _KEYS_PER_TASK + 1
+    spread = originals.select("doc_id", "halves").repartition(tasks)
+    tables = spread.selectExpr("*", f"inline(array({', '.join(pairs)})) AS (a, b)")
     bucket = "xxhash64(a, b, halves[a], halves[b]) AS bucket"
     return tables.selectExpr("doc_id", bucket, "b AS second_half")
 
