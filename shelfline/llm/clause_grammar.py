@@ -1,9 +1,9 @@
 """A grammar of abusive clauses: five small weighted transducers, composed into one.
 
 Each transducer reads one symbol, writes one and multiplies a weight. The first two recognise a
-*cue*, an insult or a threat. The next two weaken a cue that is denied or merely reported, and the
-last strengthens a clause that is aimed at someone. A clause weighs as much as its gravest cue
-times the weight of the arc that ends it.
+*cue*: an insult, which is graver when it follows others in its clause, or a threat. The next two
+weaken a cue that is denied or merely reported, and the last strengthens a clause that is aimed at
+someone. A clause weighs as much as its gravest cue times the weight of the arc that ends it.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -37,12 +37,14 @@ _CLAUSE_ENDS = (Symbol.STOP, Symbol.LINE_END)
 # A text without one of these words cannot hold a cue.
 TRIGGERS = (Symbol.RUDE, Symbol.CHARGED, Symbol.ABUSIVE, Symbol.HARM)
 
-# A text is toxic from a total of ln 2 = 0.69: by three rude clauses, two charged ones or an abusive
-# one, or by any cue with a target. One denied or reported cue never gets there.
+# A text is toxic from a total of ln 2 = 0.69: by three rude cues, two charged ones or an abusive
+# one, or by any cue with a target. One denied or reported clause never gets there.
 _INSULT_WEIGHTS = {Symbol.RUDE: 0.3, Symbol.CHARGED: 0.4, Symbol.ABUSIVE: 2.0}
 _THREAT_WEIGHT, _TARGET_WEIGHT, _NEGATED_WEIGHT, _REPORTED_WEIGHT = 0.6, 3.0, 0.05, 0.1
 # How many words an intent or a negator reaches ahead.
 _INTENT_REACH, _NEGATION_REACH = 4, 3
+# How many insults of one clause build on each other.
+_MAX_PILE = 3
 
 
 @dataclass(frozen=True)
@@ -54,14 +56,15 @@ class Transducer:
     @classmethod
     def of(cls, start: Hashable, step: Callable[[Hashable, Symbol], tuple]) -> "Transducer":
         """Tabulate ``step`` for all states that are reachable from ``start``, which becomes 0."""
-        states, arcs = [start], []
+        states, numbers, arcs = [start], {start: 0}, []
         for state in states:
             arcs.append([])
             for symbol in Symbol:
                 following, output, weight = step(state, symbol)
-                if following not in states:
+                if following not in numbers:
+                    numbers[following] = len(states)
                     states.append(following)
-                arcs[-1].append((states.index(following), int(output), weight))
+                arcs[-1].append((numbers[following], int(output), weight))
         return cls(arcs)
 
     def compose(self, second: "Transducer") -> "Transducer":
@@ -75,10 +78,13 @@ class Transducer:
         return Transducer.of((0, 0), step)
 
 
-def _insult(state, symbol):
+def _insult(pile, symbol):
+    """Insults pile up in a clause, as in "stupid, ugly fool", to the weight of an abusive one."""
     if symbol in _INSULT_WEIGHTS:
-        return state, Symbol.INSULT, _INSULT_WEIGHTS[symbol]
-    return state, symbol, 1.0
+        pile = min(pile + 1, _MAX_PILE)
+        weight = min(pile * _INSULT_WEIGHTS[symbol], _INSULT_WEIGHTS[Symbol.ABUSIVE])
+        return pile, Symbol.INSULT, weight
+    return 0 if symbol in _CLAUSE_ENDS else pile, symbol, 1.0
 
 
 def _reach_after(reach: int, symbol: Symbol, opener: Symbol, full_reach: int) -> int:
@@ -119,7 +125,7 @@ def _target(is_aimed, symbol):
 def abuse_grammar() -> Transducer:
     """The composition of the insult, threat, negation, reported-speech and target transducers."""
     parts = (
-        Transducer.of(None, _insult),
+        Transducer.of(0, _insult),
         Transducer.of(0, _threat),
         Transducer.of(0, _negation),
         Transducer.of((False, False), _reported_speech),

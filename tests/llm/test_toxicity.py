@@ -23,6 +23,7 @@ TOXIC = [
     'She said "hello". You are \'scum\'.',
     'An open " quote\nyou loser',
     "Stupid. Worthless. Disgusting.",
+    "Stupid, worthless, disgusting.",
 ]
 CLEAN = [
     "You are not an idiot.",
@@ -34,6 +35,8 @@ CLEAN = [
     "Thank you. The trash goes out today.",
     "Did the fall hurt you?",
     ("A stupid delay. " + "All is well. " * 100) * 5,
+    "What a stupid, ugly bug.",
+    "He said that you are a stupid, ugly, worthless, pathetic fool.",
 ]
 
 
