@@ -1,31 +1,52 @@
 """Steps on DataFrames that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfline.workspace import materialize
+from shelfline.workspace import exists, materialize, subfolders
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared workspace, and have Spark release the shuffles that made them.
 
     Nothing reads those shuffles again, so a chain of steps needs the disk of its largest step only.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished in ``folder``, or else ``compute()`` written there.
+
+    Every attempt has its own subfolder, so what a stopped one left is neither read nor removed.
+    """
+    for attempt in subfolders(spark, folder):
+        if exists(spark, f"{attempt}/_SUCCESS"):
+            return spark.read.parquet(attempt)
+    rows, attempt = compute(), f"{folder}/{uuid4().hex}"
+    with _releasing_shuffles(spark):
+        rows.write.parquet(attempt)
+    return spark.read.parquet(attempt)
 
 
 def map_batches(
