@@ -2,22 +2,35 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of ``documents``. ``sf_dir`` is the data folder, which holds ``labels`` too.
+Each stage reads long texts whole and turns an empty table into an empty one. Further columns, of
+any name, pass through all but the last unchanged.
+
+``run`` reports where every piece of text ends up. ``build_sequences``, which is also what running
+this file does, delivers the token ids themselves and can be restarted.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import stored
+from shelfline.llm.frames import stored, stored_once
 from shelfline.llm.minhash_dedup import drop_near_duplicates
 from shelfline.llm.mixing import mix_sources, rotating_weights
-from shelfline.llm.queries import lexicon_from_labels, placed_checksums
+from shelfline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from shelfline.llm.queries import default_tokenizer, lexicon_from_labels, placed_checksums
 from shelfline.llm.secret_scan import redact_secrets
 from shelfline.llm.toxicity import drop_toxic
+from shelfline.session import job_session
 from shelfline.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a toxicity score of 0.5 or more. Null and empty texts stay."""
+    """Drop the documents with a toxicity score of 0.5 or more. Null and empty texts stay.
+
+    Rows are judged by their text alone, so repeated ones stay or go together.
+    """
     return drop_toxic(docs, lexicon_from_labels(docs, sf_dir))
 
 
@@ -30,7 +43,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and recount ``n_chars``, null without a text."""
+    """Replace every secret by a placeholder, and recount ``n_chars``, null without a text.
+
+    Every row stays, repeated ones and those without an id too.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -43,7 +59,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null or empty text is one end token."""
+    """Place every row's tokens in sequences of 2,048. A null or empty text is one end token.
+
+    Each copy of a repeated row gets places of its own, and a null id stays null.
+    """
     return placed_checksums(docs)
 
 
@@ -65,3 +84,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def _sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pack_pieces(cut_pieces(docs, default_tokenizer())))
+
+
+def build_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Make the training set: per sequence its token ``ids``, ``doc_ids`` and their ``offsets``.
+
+    Every stage's result stays in ``output_dir`` under its name, the last under ``sequences``. A
+    call with the same folder goes on after the last finished stage, so new input needs a new one.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES[:-1], ("sequences", _sequences)]:
+        docs = stored_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents and labels")
+    parser.add_argument("output_dir", help="a new folder, or that of a stopped run")
+    given = parser.parse_args()
+    sequences = build_sequences(job_session("corpus pipeline"), given.data_dir, given.output_dir)
+    sequences.agg(F.count("*").alias("sequences"), F.sum("length").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
