@@ -229,6 +229,7 @@ def embedding_duplicates(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and so does a row without an id. Vectors of different lengths never link. Repeated rows link
     with each other, and rows that share an id share a component. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

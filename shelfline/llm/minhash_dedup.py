@@ -203,8 +203,13 @@ def near_duplicates(
     pair right at it is missed with a chance of ``miss_rate``, and closer pairs far more rarely.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text links with
-    nothing, and so does a row without an id. Long texts count whole. Rows that share an id, such
-    as repeated rows, share a component. An empty table gives no rows.
+    nothing, and so does a row without an id. Long texts count whole. Rows that share an id, such as
+    repeated rows, share a component. An empty table gives no rows. Other columns are ignored,
+    whatever their names.
+
+    Texts of similarity ``s`` share a given bucket with a chance of ``s ** (2 * hashes_per_half)``.
+    Raise ``hashes_per_half`` where many texts are somewhat alike: that takes more tables for the
+    same ``miss_rate``, and leaves far fewer unlinked members to screen.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -110,6 +110,7 @@ def mix_counts(
     ``source`` and ``copies``. A null text has size 0, and the null source is a source. Ids may be
     null. Repeats of one row are taken or left together, as if they were one long document. An empty
     table gives no rows. The result depends on the rows and the seed, not on their partitioning.
+    Other columns are ignored, whatever their names.
     """
     sizes = _measured(docs, seed)
     planned = join_with_nulls(sizes, _plan(sizes, weights, share, max_epochs), ["source"], "inner")
@@ -122,7 +123,10 @@ def mix_counts(
 def mix_sources(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_epochs: float = 3, seed: int = 42
 ) -> DataFrame:
-    """The mix itself: every row, with all its columns, as often as ``mix_counts`` decides."""
+    """The mix itself: every row, with all its columns, as often as ``mix_counts`` decides.
+
+    Copies keep their id. No column is added, and none clashes with a working column.
+    """
     plan = _plan(_measured(docs, seed), weights, share, max_epochs)
     rows = docs.select("source", _draw(seed), F.struct("*").alias("doc"))
     each_copy = F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))

@@ -34,7 +34,8 @@ def cut_pieces(
     32-bit integers. Only a document's first piece may be shorter than ``max_tokens``.
 
     A null or empty text is the end id alone, and long texts are tokenized whole. Every row is cut
-    on its own, so ids may be null or repeated. An empty table gives no rows.
+    on its own, so ids may be null or repeated. An empty table gives no rows. Other columns are
+    ignored, whatever their names.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     require_byte_level(definition)
@@ -80,7 +81,8 @@ def pack_pieces(
     Pieces are dealt by a hash into pools of about ``pool_pieces``, each packed by bin completion
     with a search of ``steps_per_piece``. Offsets in a sequence have no gaps. Ties between equal
     lengths go by that hash, so the result does not depend on the partitioning, except that the
-    copies of a row repeated very often are spread over the pools by where they were read.
+    copies of a row repeated very often are spread over the pools by where they were read. Columns
+    with the two new names are replaced, and the others kept. An empty table gives no rows.
     """
     rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
     rows = stored(rows.withColumn("draw", F.xxhash64("row")))

@@ -186,7 +186,8 @@ def score_quality(
     - ``tier``: low, medium from ``keep_from``, or high from ``high_from``.
 
     A null or empty text has counts of 0 and fails. Long texts count whole. Rows are judged one by
-    one, so ids may be null or repeated. An empty table gives no rows.
+    one, so ids may be null or repeated. An empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
 
     def measure(texts):

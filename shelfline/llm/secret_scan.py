@@ -120,7 +120,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     Places count code points. Spans are ordered by start and then by rule; those of one rule never
     overlap, and those of different rules may. A null or empty text has an empty list, and long
     texts are scanned whole. Rows are scanned one by one, so ids may be null or repeated. An empty
-    table gives no rows.
+    table gives no rows. Other columns are ignored, whatever their names.
     """
     scanner = Scanner(rules)
     columns = "secrets array<struct<kind: string, start: long, end: long>>"

@@ -22,7 +22,7 @@ def remove_repeated_words(
 
     A null text has no words, and a text shorter than a window loses none. Long texts count whole.
     Every row is a document of its own whatever its id, null included, so a repeated row is a copy.
-    An empty table gives no rows.
+    An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     windows = Windows(Words, window_words, window_ranks)
     return remove_repeated_windows(docs, windows, bucket_fragments).select(

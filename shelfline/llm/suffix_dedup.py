@@ -90,8 +90,8 @@ def remove_repeated_bytes(
     character.
 
     A null text is empty, and a text shorter than ``min_length`` loses nothing. Long texts count
-    whole. Every row is a document of its own whatever its id, null included, so a repeated row is
-    a copy. An empty table gives no rows.
+    whole. Every row is a document of its own whatever its id, null included, so a repeated row is a
+    copy. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     windows = Windows(Bytes, min_length, prefix_classes)
     removed = remove_repeated_windows(docs, windows, bucket_fragments)

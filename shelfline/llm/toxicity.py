@@ -46,14 +46,18 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     to labelled documents in any language.
 
     A null or empty text scores 0. Long texts are read whole, and their length does not dilute a
-    clause. Ids may be null or repeated. An empty table gives no rows. Nothing is shuffled.
+    clause. Ids may be null or repeated. An empty table gives no rows. Nothing is shuffled. Other
+    columns are ignored, whatever their names.
     """
     columns = "score double, clauses array<struct<number: int, kind: string, weight: double>>"
     return map_texts(docs, partial(_score, lexicon=lexicon, grammar=abuse_grammar()), columns)
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH, threshold: float = 0.5) -> DataFrame:
-    """Keep the rows, with all their columns, that ``score_toxicity`` puts below ``threshold``."""
+    """Keep the rows, with all their columns, that ``score_toxicity`` puts below ``threshold``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     grammar = abuse_grammar()
 
     def keep_clean(batches):
