@@ -234,9 +234,12 @@ def near_duplicates(
 
     keys = _table_keys(originals, len(multipliers))
     leaders = keys.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
-    members = stored(keys.join(stored(leaders.where("n > 1").drop("n")), "bucket"))
+    # Spark judges keys and texts by the size of their files, which is a small part of their size in
+    # memory. Left to choose, it would gather them on the driver for a broadcast.
+    members = stored(keys.hint("merge").join(stored(leaders.where("n > 1").drop("n")), "bucket"))
     candidates = stored(members.select("doc_id").distinct())
     texts = stored(docs.where("text IS NOT NULL").join(candidates, "doc_id").distinct())
+    texts = texts.hint("merge")
 
     links = _links_to_leaders(members, texts, shingle_words, exactly)
     groups = connected_components(links.union(copies.select("doc_id", "other_id")))

@@ -34,8 +34,9 @@ def into_tiles(members: DataFrame, id_column: str, chunk_rows: int) -> DataFrame
     chunk = F.when(in_large, others + F.pmod(draw, large)).otherwise(F.pmod(draw, others))
     partners = F.when(in_large, others).otherwise(others + large)
     pair = F.least("chunk", "partner"), F.greatest("chunk", "partner")
+    # Both sides grow with the input and compress too well for Spark to judge a broadcast.
     return (
-        members.join(buckets, "bucket")
+        members.join(buckets.hint("merge"), "bucket")
         .withColumn("chunk", chunk)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(

@@ -32,6 +32,21 @@ def uncoalesced(spark):
     return session
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys):
+    """The physical plans of all that is written during the test, in order."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def explained_writer(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(explained_writer))
+    return plans
+
+
 @pytest.fixture
 def set_parallelism(spark):
     """Make the session report another number of cores, as a cluster of another size would."""

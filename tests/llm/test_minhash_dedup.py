@@ -1,6 +1,7 @@
 """Near-duplicate documents, against comparing every pair of shingle sets."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -70,6 +71,13 @@ def test_the_report_covers_the_stored_documents(spark, shop_dir):
     assert in_any_order(result.collect()) == by_brute_force(stored_rows(shop_dir), 2)
 
 
+def test_keys_and_texts_are_never_broadcast(session, written_plans):
+    near_duplicates(documents(session, planted()), shingle_words=2)
+    plans = "".join(written_plans)
+    assert "SortMergeJoin [bucket#" in plans and "BroadcastHashJoin [bucket#" not in plans
+    assert not re.search(r"BroadcastExchange.*\n(.*- (Project|Filter).*\n)*.*FileScan.*text#", plans)
+
+
 def test_tables_grow_with_the_square_of_the_minhashes():
     halves = half_keys_needed(0.8, 3, 1e-4)
     assert (halves * 3, len(list(combinations(range(halves), 2)))) == (51, 136)
