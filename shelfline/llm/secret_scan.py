@@ -20,7 +20,7 @@ from shelfline.llm.texts import as_bytes, in_portions, lists_of, map_texts
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``secret`` pattern, after a ``context`` pattern that is not part of the reported span.
+    """A ``secret`` pattern after a ``context`` pattern, which is in the span if ``with_context``.
 
     Both match as much as they can. A secret under ``min_bytes`` is matched but not reported.
     """
@@ -29,6 +29,7 @@ class Rule:
     secret: str
     context: str = ""
     min_bytes: int = 1
+    with_context: bool = False
 
     @property
     def pattern(self) -> str:
@@ -72,6 +73,7 @@ class _Locator:
         self.context = compile_patterns([rule.context])
         self.secret = compile_patterns([rule.secret])
         self.min_bytes = rule.min_bytes
+        self.with_context = rule.with_context
 
     def spans(self, data: memoryview, completions: list[int]) -> Iterator[tuple[int, int]]:
         """The byte spans of the secrets, from left to right, whose matches do not overlap."""
@@ -81,7 +83,7 @@ class _Locator:
                 start = place - back + self.context.longest_match(data[place - back :])
                 done = start + self.secret.longest_match(data[start:])
                 if done - start >= self.min_bytes:
-                    yield start, done
+                    yield (place - back if self.with_context else start), done
 
 
 class Scanner:

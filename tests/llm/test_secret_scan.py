@@ -93,8 +93,15 @@ def test_odd_rows_are_scanned_and_secrets_redacted(session):
 def test_the_report_digests_the_base_spans_only(spark, tmp_path):
     rows = [(1, f"{ACCESS} Bearer {'Z' * 24} secret={HEX}"), (2, None)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "access:0:20,assign:60:92,hex:60:92"
+    base = "access:0:20,assign:53:92,hex:60:92"
     assert in_any_order(queries.secret_spans(spark, str(tmp_path)).collect()) == [
         (1, 1, 1, 1, sha256(base.encode()).hexdigest(), base.replace(",", ",bearer:28:52,", 1)),
         (2, 0, 0, 0, sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_the_report_spans_an_assignment_from_its_name_but_judges_its_value(spark, tmp_path):
+    rows = [(1, "é🙂 API_KEY : '12345678'"), (2, "password=1234567"), (3, f"{HEX}apikey=12345678")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans")
+    assert dict(report.collect()) == {1: "assign:3:22", 2: "", 3: "hex:0:33,assign:32:47"}
