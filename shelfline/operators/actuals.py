@@ -29,7 +29,8 @@ def with_actuals(
     lose their copies first, so copies cannot multiply each other.
     """
     actuals = distinct_days(in_dates_of(panel, forecast_log), carry)
-    found = actuals.withColumn("in_panel", F.lit(True))
+    # Both tables compress so well that Spark would broadcast millions of their rows.
+    found = actuals.withColumn("in_panel", F.lit(True)).hint("merge")
     return distinct_forecasts(forecast_log).join(found, ["id", "date"], how)
 
 

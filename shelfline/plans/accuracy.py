@@ -142,8 +142,8 @@ def weighted_scaled_error(spark: SparkSession, data_dir: str) -> DataFrame:
         scored_pairs(log, panel)
         .groupBy("id", "origin_date", "model")
         .agg(F.avg(_squared_error()).alias("mse"))
-        .join(_scales(log, panel).where("scale > 0"), ["id", "origin_date"])
-        .join(revenue, ["id", "origin_date"], "left")
+        .join(_scales(log, panel).where("scale > 0").hint("merge"), ["id", "origin_date"])
+        .join(revenue.hint("merge"), ["id", "origin_date"], "left")
     )
     error, weight = F.sqrt(F.col("mse") / F.col("scale")), F.greatest("revenue", F.lit(0.0))
     return series.groupBy("model", "origin_date").agg(

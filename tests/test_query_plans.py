@@ -78,6 +78,12 @@ def test_growing_tables_are_neither_broadcast_nor_paired_off(plan_of, job):
     assert not re.search("Broadcast|CartesianProduct|SinglePartition", plan)
 
 
+def test_prices_and_forecasts_are_not_broadcast_however_small_their_files(spark, shop_dir, capsys):
+    accuracy.weighted_scaled_error(spark, shop_dir).explain()
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", capsys.readouterr().out)
+    assert {re.sub(r"#\d+", "", keys) for keys in joins} <= {"id", "date"}
+
+
 def test_scoring_reads_only_the_forecast_period_of_the_panel(plan_of):
     (scan,) = re.findall(".*sales_panel.*", plan_of(accuracy.score_forecasts))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(date,", scan)
