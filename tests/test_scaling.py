@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfline.operators.series import series_days, spread_days
-from shelfline.plans import training
+from shelfline.plans import families, training
 from tests.helpers import rows_of
 from tests.sample_data import series
 
@@ -41,3 +41,8 @@ def test_more_rows_get_more_tasks(panel_of, monkeypatch):
 def test_a_batch_never_stores_its_examples(spark, weekly_dir, many_fits, written_plans):
     assert training.train_all_series(spark, weekly_dir).count() == 11 * 28
     assert_examples_stay_in_their_task(written_plans)
+
+
+def test_backtest_folds_are_never_shuffled(spark, weekly_dir, many_fits, written_plans):
+    families.model_family_backtest(spark, weekly_dir)
+    assert_examples_stay_in_their_task(written_plans)
