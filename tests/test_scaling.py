@@ -5,7 +5,9 @@ import re
 import pytest
 
 from shelfline.operators.series import series_days, spread_days
-from shelfline.plans import families, training
+from shelfline.plans import families, neural, training
+from shelfline.sources.panel import read_sales_panel
+from shelfline.sources.tables import read_table
 from tests.helpers import rows_of
 from tests.sample_data import series
 
@@ -46,3 +48,9 @@ def test_a_batch_never_stores_its_examples(spark, weekly_dir, many_fits, written
 def test_backtest_folds_are_never_shuffled(spark, weekly_dir, many_fits, written_plans):
     families.model_family_backtest(spark, weekly_dir)
     assert_examples_stay_in_their_task(written_plans)
+
+
+def test_the_network_holds_a_day_in_a_few_bytes(spark, weekly_dir):
+    panel = read_sales_panel(spark, weekly_dir)
+    lookups = (read_table(spark, weekly_dir, name) for name in ("retail_calendar", "sell_prices"))
+    assert neural._sequences(panel, *lookups).toArrow().nbytes < 24 * panel.count()
