@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def last_n(values: Column, count: int) -> Column:
+def last_n(values: Column, count: Column | int) -> Column:
     """The last ``count`` entries, or all if there are fewer."""
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 

@@ -19,7 +19,9 @@ _MODEL_COLUMNS = (
 )
 
 
-def fit_tree_tables(examples: DataFrame, learner: BoostedTrees, expected_fits: int) -> DataFrame:
+def fit_tree_tables(
+    examples: DataFrame, learner: BoostedTrees, expected_fits: int, dealt: bool = False
+) -> DataFrame:
     """Replace each row's non-empty ``history`` with its fitted ``trees`` or an ``error``."""
     if learner.max_depth is None:
         raise ValueError("Only trees with a depth limit can be stored")
@@ -35,7 +37,7 @@ def fit_tree_tables(examples: DataFrame, learner: BoostedTrees, expected_fits: i
 
     sales = F.col("history.sales").cast("array<double>")
     trees = fit.asNondeterministic()(F.flatten("history.x"), sales)
-    fitted = spread_fits(examples, expected_fits).withColumn("trees", trees).drop("history")
+    fitted = spread_fits(examples, expected_fits, dealt).withColumn("trees", trees).drop("history")
     usable = F.when(F.col("trees.error").isNull(), F.col("trees").dropFields("error"))
     return fitted.withColumns({"error": F.col("trees.error"), "trees": usable})
 

@@ -11,10 +11,10 @@ from shelfline.learners.presets import ASSORTMENT_MODEL
 from shelfline.learners.trees import BoostedTrees
 from shelfline.operators.baselines import moving_average
 from shelfline.operators.features import DATE_PARTS, FEATURE_SETS, is_trainable, panel_feature_rows
-from shelfline.operators.fitting import Recipe, gather_examples
+from shelfline.operators.fitting import Recipe, fit_tasks, gather_examples
 from shelfline.operators.occasions import with_occasions
 from shelfline.operators.selection import estimate_series
-from shelfline.operators.series import forecast_days, histories, last_date
+from shelfline.operators.series import forecast_days, histories, last_date, spread_days
 from shelfline.operators.stored_trees import (
     RECENT_ROWS,
     SALES_FEATURES,
@@ -22,9 +22,14 @@ from shelfline.operators.stored_trees import (
     recursive_forecast,
 )
 from shelfline.operators.updates import winning_changes, with_changes
-from shelfline.sources.panel import current_rows, read_panel_with_changes, read_sales_panel
+from shelfline.sources.panel import (
+    current_rows,
+    read_panel_with_changes,
+    read_sales_panel,
+    readable_rows,
+)
 from shelfline.sources.tables import publish, read_table, table_path
-from shelfline.workspace import output_folder
+from shelfline.workspace import materialize, output_folder
 
 _FEATURES = FEATURE_SETS["rich"]
 
@@ -38,7 +43,8 @@ def store_series_models(
     series whose fit fails has an ``error`` instead of trees.
     """
     panel = read_sales_panel(spark, data_dir)
-    rows = panel_feature_rows(panel, read_table(spark, data_dir, "retail_calendar"))
+    calendar, series = read_table(spark, data_dir, "retail_calendar"), estimate_series(panel)
+    rows = panel_feature_rows(panel, calendar, tasks=fit_tasks(spark, series))
     recipe = Recipe(learner, _FEATURES, is_trainable(_FEATURES))
     examples = gather_examples(rows, SERIES_KEYS, {"boosted": recipe}).select(
         "id",
@@ -47,10 +53,23 @@ def store_series_models(
         last_date().alias("last_train_date"),
         "history",
     )
-    models = fit_tree_tables(examples.where("train_rows > 0"), learner, estimate_series(panel))
+    models = fit_tree_tables(examples.where("train_rows > 0"), learner, series, dealt=True)
     return publish(models, model_dir, "series_models")
 
 
+def _latest_rows(stored: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """Each series' last stored rows: so many that ``RECENT_ROWS`` outlast all its deleted days."""
+    carry, history = ["state_id", "update_id", "deleted"], F.col("history")
+    series = histories(spread_days(readable_rows(stored), carry), carry=carry)
+    repeated_dates = F.size(history) - F.size(F.array_distinct(history.date))
+    spare = F.size(F.filter(history.deleted, lambda deleted: deleted)) + repeated_dates
+    if changes is not None:
+        deletes = changes.where("deleted").groupBy("id").agg(F.count("*").alias("deletes"))
+        series = series.join(deletes.hint("shuffle_hash"), "id", "left")
+        spare += F.coalesce("deletes", F.lit(0)).cast("int")
+    return materialize(series.select("id", F.inline(last_n(history, spare + RECENT_ROWS))))
+
+
 def _with_coming_days(panel: DataFrame, calendar: DataFrame, horizon: int) -> DataFrame:
     """Per series: its ``last_date``, ``recent`` sales and known inputs of the ``coming`` days."""
     history = F.col("history")
@@ -88,8 +107,10 @@ def forecast_from_series_models(
     if not models.where(F.col("features") != text_array(_FEATURES)).isEmpty():
         raise ValueError(f"The models in {model_dir} use other features; store them again")
     panel = read_panel_with_changes(spark, table_path(data_dir, "sales_panel"))
-    if updates_path:
-        panel = with_changes(panel, winning_changes(spark.read.parquet(updates_path)))
+    changes = winning_changes(spark.read.parquet(updates_path)) if updates_path else None
+    panel = _latest_rows(panel, changes)
+    if changes is not None:
+        panel = with_changes(panel, changes.hint("merge"))
     calendar = read_table(spark, data_dir, "retail_calendar")
     series = _with_coming_days(current_rows(panel), calendar, horizon).join(models, "id", "left")
 

@@ -55,12 +55,16 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def current_rows(stored: DataFrame) -> DataFrame:
-    """The stored rows that have not been withdrawn.
+    """The ``readable_rows`` that have not been withdrawn."""
+    return readable_rows(stored.where("deleted IS NOT TRUE").drop("deleted"))
+
+
+def readable_rows(rows: DataFrame) -> DataFrame:
+    """The stored rows that belong to a series, with their usual types.
 
     Other tools may store dates as text or timestamps and missing sales as NaN; both are repaired.
     A row without an id or a readable date belongs to no series, and is left out.
     """
-    rows = stored.where("deleted IS NOT TRUE").drop("deleted")
     types = dict(rows.dtypes)
     if types["date"] != "date":
         rows = rows.withColumn("date", F.col("date").try_cast("date"))

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from shelfline.operators.series import series_days, spread_days
-from shelfline.plans import families, neural, training
+from shelfline.plans import families, neural, stored_models, training
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
 from tests.helpers import rows_of
-from tests.sample_data import series
+from tests.sample_data import day, series, update
 
 DEALT_BY_SERIES = r"Exchange hashpartitioning\(id#\d+, \d+\), REPARTITION_BY_NUM"
 
@@ -54,3 +54,16 @@ def test_the_network_holds_a_day_in_a_few_bytes(spark, weekly_dir):
     panel = read_sales_panel(spark, weekly_dir)
     lookups = (read_table(spark, weekly_dir, name) for name in ("retail_calendar", "sell_prices"))
     assert neural._sequences(panel, *lookups).toArrow().nbytes < 24 * panel.count()
+
+
+def test_stored_models_reach_back_past_deleted_days(spark, make_dir, many_fits, written_plans):
+    updates = [update(number, "a", number, delete=True) for number in range(100, 200)]
+    panel = series("a", [4] * 200) + series("b", [2] * 200)
+    source = make_dir(sales_panel=panel, panel_updates=[*updates, update(1, "b", 3)])
+    result = stored_models.forecast_with_stored_models(spark, source).where("step = 1")
+    assert rows_of(result, "id", "date", "model", "pred") == [
+        ("a", day(100), "boosted", 4.0),
+        ("b", day(200), "boosted", 2.0),
+    ]
+    assert_examples_stay_in_their_task(written_plans)
+    assert "sales_panel" not in written_plans[-1]
