@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfline.columns import SERIES_KEYS
 from shelfline.operators.series import mean_sales
+from shelfline.workspace import materialize
+
+# So many ids make a hash table of about a hundred megabytes.
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 def date_bounds(rows: DataFrame) -> tuple[dt.date | None, dt.date | None]:
@@ -47,6 +51,16 @@ def series_in(panel: DataFrame, chosen: DataFrame, keys: Sequence[str] = SERIES_
     return panel.join(chosen.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def counted_ids(chosen: DataFrame) -> DataFrame:
+    """The distinct ids, counted so that ``series_in`` can filter wide rows without moving them.
+
+    Spark would judge the ids by the table they come from. Too many for a broadcast are still
+    matched through a shuffle, but without a sort.
+    """
+    ids = materialize(chosen.select("id").distinct())
+    return ids.hint("broadcast" if ids.count() <= _MAX_BROADCAST_IDS else "shuffle_hash")
+
+
 def first_ids(rows: DataFrame, count: int) -> DataFrame:
     """The first ``count`` distinct ids in text order, since files have no order to rely on."""
     return rows.select("id").distinct().orderBy("id").limit(count)

@@ -21,6 +21,7 @@ from shelfline.operators.ranking import with_position
 from shelfline.operators.reshape import melt, with_calendar
 from shelfline.operators.selection import (
     best_seller_ids,
+    counted_ids,
     date_bounds,
     days_before,
     first_ids,
@@ -67,7 +68,8 @@ def filter_date_range(spark: SparkSession, data_dir: str, days: int = HORIZON) -
 
 def keep_selected_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the panel rows of the series that have logged forecasts."""
-    return series_in(read_sales_panel(spark, data_dir), read_table(spark, data_dir, "forecast_log"))
+    chosen = counted_ids(read_table(spark, data_dir, "forecast_log"))
+    return series_in(read_sales_panel(spark, data_dir), chosen)
 
 
 def first_series(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:

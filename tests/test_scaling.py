@@ -6,6 +6,7 @@ import pytest
 
 from shelfline.operators.series import series_days, spread_days
 from shelfline.plans import families, neural, stored_models, training
+from shelfline.plans.steps import tables
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
 from tests.helpers import rows_of
@@ -20,6 +21,14 @@ def many_fits(monkeypatch):
     monkeypatch.setattr("shelfline.operators.fitting._EVEN_FITS_PER_CORE", 1)
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """A session in which no table is small enough to broadcast unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def assert_examples_stay_in_their_task(plans):
     fitting = [plan for plan in plans if "ArrowEvalPython [fit(" in plan]
     assert fitting
@@ -67,3 +76,14 @@ def test_stored_models_reach_back_past_deleted_days(spark, make_dir, many_fits,
     ]
     assert_examples_stay_in_their_task(written_plans)
     assert "sales_panel" not in written_plans[-1]
+
+
+def test_selecting_series_does_not_shuffle_their_rows(no_small_tables, shop_dir, capsys):
+    tables.keep_selected_series(no_small_tables, shop_dir).explain()
+    assert re.search(r"BroadcastHashJoin \[id#\d+\].*LeftSemi", capsys.readouterr().out)
+
+
+def test_too_many_ids_to_broadcast_select_the_same_rows(spark, awkward_dir, monkeypatch):
+    wanted = rows_of(tables.keep_selected_series(spark, awkward_dir))
+    monkeypatch.setattr("shelfline.operators.selection._MAX_BROADCAST_IDS", 0)
+    assert wanted and rows_of(tables.keep_selected_series(spark, awkward_dir)) == wanted
