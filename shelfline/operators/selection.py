@@ -67,8 +67,8 @@ def first_ids(rows: DataFrame, count: int) -> DataFrame:
 
 
 def estimate_series(rows: DataFrame, key: str = "id") -> int:
-    """Roughly how many series there are, without a shuffle of the rows."""
-    return rows.agg(F.approx_count_distinct(key)).first()[0]
+    """How many series there are. Only each task's distinct keys are shuffled."""
+    return rows.select(key).distinct().count()
 
 
 def best_selling_first() -> list[Column]:

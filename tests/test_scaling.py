@@ -6,7 +6,7 @@ import pytest
 
 from shelfline.operators.series import series_days, spread_days
 from shelfline.plans import families, neural, stored_models, training
-from shelfline.plans.steps import tables
+from shelfline.plans.steps import models, tables
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
 from tests.helpers import rows_of
@@ -87,3 +87,9 @@ def test_too_many_ids_to_broadcast_select_the_same_rows(spark, awkward_dir, monk
     wanted = rows_of(tables.keep_selected_series(spark, awkward_dir))
     monkeypatch.setattr("shelfline.operators.selection._MAX_BROADCAST_IDS", 0)
     assert wanted and rows_of(tables.keep_selected_series(spark, awkward_dir)) == wanted
+
+
+@pytest.mark.parametrize("job", [models.fit_per_series])
+def test_linear_fits_never_shuffle_examples(spark, weekly_dir, many_fits, written_plans, job):
+    assert job(spark, weekly_dir).count() == 14
+    assert_examples_stay_in_their_task(written_plans)
