@@ -89,7 +89,7 @@ def test_too_many_ids_to_broadcast_select_the_same_rows(spark, awkward_dir, monk
     assert wanted and rows_of(tables.keep_selected_series(spark, awkward_dir)) == wanted
 
 
-@pytest.mark.parametrize("job", [models.fit_per_series])
+@pytest.mark.parametrize("job", [models.fit_per_series, training.linear_per_series])
 def test_linear_fits_never_shuffle_examples(spark, weekly_dir, many_fits, written_plans, job):
     assert job(spark, weekly_dir).count() == 14
     assert_examples_stay_in_their_task(written_plans)
