@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfline.operators.series import series_days, spread_days
-from shelfline.plans import families, neural, stored_models, training
+from shelfline.plans import families, features, neural, stored_models, training
 from shelfline.plans.steps import models, tables
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
@@ -93,3 +93,10 @@ def test_too_many_ids_to_broadcast_select_the_same_rows(spark, awkward_dir, monk
 def test_linear_fits_never_shuffle_examples(spark, weekly_dir, many_fits, written_plans, job):
     assert job(spark, weekly_dir).count() == 14
     assert_examples_stay_in_their_task(written_plans)
+
+
+def test_a_refresh_shuffles_the_stored_features_once(spark, awkward_dir, written_plans):
+    features.refresh_features(spark, awkward_dir)
+    assert "REBALANCE" not in written_plans[0]
+    comparison = next(plan for plan in written_plans if "change_type" in plan)
+    assert "FullOuter" not in comparison and len(re.findall(DEALT_BY_SERIES, comparison)) == 1
