@@ -100,3 +100,9 @@ def test_a_refresh_shuffles_the_stored_features_once(spark, awkward_dir, written
     assert "REBALANCE" not in written_plans[0]
     comparison = next(plan for plan in written_plans if "change_type" in plan)
     assert "FullOuter" not in comparison and len(re.findall(DEALT_BY_SERIES, comparison)) == 1
+
+
+def test_prices_are_shuffled_by_the_week_and_never_by_the_day(spark, awkward_dir, capsys):
+    features.features_weekly_price(spark, awkward_dir).explain()
+    daily, exploded, weekly = capsys.readouterr().out.partition("Generate posexplode")
+    assert exploded and "Exchange" not in daily and re.search(DEALT_BY_SERIES, weekly)
