@@ -11,7 +11,7 @@ from shelfline.functions.metrics import sum_or_zero
 from shelfline.operators.hierarchy import at_levels
 from shelfline.operators.prices import PRICE_KEYS, with_week_price
 from shelfline.operators.ranking import with_position
-from shelfline.operators.selection import best_sellers, best_selling_first, series_in
+from shelfline.operators.selection import best_sellers, best_selling_first, counted_ids, series_in
 from shelfline.operators.series import (
     distinct_days,
     mean_sales,
@@ -166,5 +166,6 @@ def sample_series(
         "id", "dept_id", "days", (F.col("draw") <= F.col("quota")).alias("chosen")
     )
     path = f"{output_folder(spark, output_dir, 'sample')}/sample/sales_panel.parquet"
-    write_panel(series_in(without_copies(panel), sample.where("chosen")), path, replace_all=True)
+    chosen = series_in(panel, counted_ids(sample.where("chosen")))
+    write_panel(without_copies(chosen), path, replace_all=True)
     return sample

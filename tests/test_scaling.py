@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfline.operators.series import series_days, spread_days
-from shelfline.plans import families, features, neural, stored_models, training
+from shelfline.plans import families, features, neural, reports, stored_models, training
 from shelfline.plans.steps import models, tables
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
@@ -106,3 +106,8 @@ def test_prices_are_shuffled_by_the_week_and_never_by_the_day(spark, awkward_dir
     features.features_weekly_price(spark, awkward_dir).explain()
     daily, exploded, weekly = capsys.readouterr().out.partition("Generate posexplode")
     assert exploded and "Exchange" not in daily and re.search(DEALT_BY_SERIES, weekly)
+
+
+def test_only_the_sampled_rows_are_shuffled(no_small_tables, weekly_dir, written_plans):
+    reports.sample_series(no_small_tables, weekly_dir)
+    assert re.search(r"partial_bit_or(.|\n)*BroadcastHashJoin.*LeftSemi", written_plans[-1])
