@@ -15,7 +15,7 @@ from shelfline.operators.hierarchy import at_levels
 from shelfline.operators.prices import PRICE_KEYS, with_week_price
 from shelfline.operators.ranking import with_position
 from shelfline.operators.selection import in_dates_of, series_in
-from shelfline.operators.series import distinct_days, histories
+from shelfline.operators.series import distinct_days, spread_days, tasks_for
 from shelfline.sources.csv_files import write_csv
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import publish, read_table
@@ -39,15 +39,15 @@ def _origins(log: DataFrame) -> DataFrame:
     return log.select("id", F.col("origin_date").alias("date")).distinct()
 
 
-def _known_sales(log: DataFrame, panel: DataFrame) -> DataFrame:
+def _known_sales(log: DataFrame, panel: DataFrame, tasks: int) -> DataFrame:
     """The days with sales of the series that have forecasts."""
-    known = histories(panel.where("sales IS NOT NULL"))
-    return series_in(known, log).select("id", F.inline("history"))
+    known = spread_days(panel.where("sales IS NOT NULL"), tasks=tasks)
+    return series_in(known, log.hint("shuffle_hash"))
 
 
-def _at_origins(log: DataFrame, daily: DataFrame) -> DataFrame:
+def _at_origins(log: DataFrame, daily: DataFrame, tasks: int) -> DataFrame:
     """The values of ``daily`` as they stood at each ``origin_date`` of each series."""
-    latest = join_as_of(_origins(log), daily, SERIES_KEYS, "date")
+    latest = join_as_of(_origins(log), daily, SERIES_KEYS, "date", tasks)
     return latest.withColumnRenamed("date", "origin_date")
 
 
@@ -82,7 +82,9 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     The naive forecast is the last sales known at the origin; ``relative_mae`` below 1 beats it.
     """
     log, panel = _inputs(spark, data_dir)
-    naive = _at_origins(log, _known_sales(log, panel).withColumnRenamed("sales", "naive"))
+    tasks = tasks_for(panel)
+    known = _known_sales(log, panel, tasks).withColumnRenamed("sales", "naive")
+    naive = _at_origins(log, known, tasks)
     pairs = scored_pairs(log, panel).join(naive.where("naive IS NOT NULL"), ["id", "origin_date"])
     by_step = pairs.groupBy("model", "step").agg(
         F.count("*").alias("pairs"),
@@ -115,9 +117,11 @@ def _scales(log: DataFrame, panel: DataFrame) -> DataFrame:
     """Per series and origin, the mean squared day-to-day change since the first non-zero sales."""
     has_started = F.bool_or(F.col("sales") != 0).over(so_far(SERIES_KEYS, include_current=False))
     move = (F.col("sales") - F.lag("sales").over(by_date(SERIES_KEYS))).cast("double")
-    moves = _known_sales(log, panel).select("id", "date", F.when(has_started, move).alias("move"))
+    tasks = tasks_for(panel)
+    known = _known_sales(log, panel, tasks)
+    moves = known.select("id", "date", F.when(has_started, move).alias("move"))
     scale = F.avg(F.col("move") * F.col("move")).over(so_far(SERIES_KEYS))
-    return _at_origins(log, moves.select("id", "date", scale.alias("scale")))
+    return _at_origins(log, moves.select("id", "date", scale.alias("scale")), tasks)
 
 
 def _recent_revenue(log: DataFrame, panel: DataFrame, sell_prices: DataFrame) -> DataFrame:

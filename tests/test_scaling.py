@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfline.operators.series import series_days, spread_days
-from shelfline.plans import families, features, neural, reports, stored_models, training
+from shelfline.plans import accuracy, families, features, neural, reports, stored_models, training
 from shelfline.plans.steps import models, tables
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
@@ -111,3 +111,16 @@ def test_prices_are_shuffled_by_the_week_and_never_by_the_day(spark, awkward_dir
 def test_only_the_sampled_rows_are_shuffled(no_small_tables, weekly_dir, written_plans):
     reports.sample_series(no_small_tables, weekly_dir)
     assert re.search(r"partial_bit_or(.|\n)*BroadcastHashJoin.*LeftSemi", written_plans[-1])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        accuracy.error_by_horizon,
+    ],
+)
+def test_days_are_sorted_only_in_tasks_of_bounded_size(spark, shop_dir, capsys, job):
+    job(spark, shop_dir).explain()
+    plan = capsys.readouterr().out
+    assert re.search(DEALT_BY_SERIES, plan) and "partial_bit_or" in plan
+    assert "ObjectHashAggregate" not in plan
