@@ -32,6 +32,17 @@ def rolling_folds(
     return numbered.where(F.col("train_rows") >= max(min_train_rows, 1))
 
 
+def with_full_past(series: DataFrame, rows: int) -> DataFrame:
+    """Keep in each ``history`` the entries that have sales, as have the ``rows`` before them."""
+    history = F.col("history")
+    known = F.array_compact(F.transform(history, lambda day, at: F.when(day.sales.isNotNull(), at)))
+    later = F.slice(known, rows + 1, F.size(history))
+    full = F.zip_with(known, later, lambda first, last: F.when(last - first == rows, history[last]))
+    # A generator, so that filters on the result do not each compute it again.
+    kept = series.withColumn("kept", F.explode(F.array(F.array_compact(full))))
+    return kept.drop("history").withColumnRenamed("kept", "history")
+
+
 def expanding_folds(series: DataFrame, folds: int = 4) -> DataFrame:
     """Folds that cut a history into ``folds + 1`` equal parts; the first takes the remainder."""
     part = F.floor(F.size("history") / (folds + 1)).cast("int")

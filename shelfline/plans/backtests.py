@@ -12,6 +12,7 @@ from shelfline.operators.splits import (
     expanding_folds,
     rolling_folds,
     with_fold_dates,
+    with_full_past,
     with_holdout_roles,
 )
 from shelfline.sources.csv_files import write_report
@@ -103,8 +104,7 @@ def rolling_origin_splits(
 
 def expanding_splits(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
     """Lay out every series' expanding folds over the rows that have four full weeks behind them."""
-    days = series_days(read_sales_panel(spark, data_dir))
-    usable = days.withColumn("usable", has_full_past(28)).where("usable")
+    usable = with_full_past(histories(read_sales_panel(spark, data_dir)), 28)
     sizes = (F.col(name).cast("bigint") for name in ("train_rows", "test_rows"))
-    laid_out = with_fold_dates(expanding_folds(histories(usable), folds))
+    laid_out = with_fold_dates(expanding_folds(usable, folds))
     return laid_out.select("id", "fold", *sizes, *_FOLD_DATES)

@@ -58,6 +58,11 @@ def test_all_features_come_from_one_window_over_only_the_needed_columns(plan_of)
     assert "struct<id:string,state_id:string,sales:bigint,date:date,deleted:boolean>" in plan
 
 
+def test_expanding_folds_need_no_sort_of_daily_rows(plan_of):
+    plan = plan_of(backtests.expanding_splits)
+    assert "- Sort " not in plan and plan.count("partial_collect_set") == 1
+
+
 def test_reshaping_shuffles_nothing(plan_of):
     assert "Exchange hashpartitioning" not in plan_of(ingest.melt_with_calendar_flags)
 
