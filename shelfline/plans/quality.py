@@ -10,7 +10,7 @@ from shelfline.functions.parsing import parse_date, parse_units, trimmed
 from shelfline.functions.windows import Span, by_date, so_far
 from shelfline.operators.features import has_full_past, rolling_mean, rolling_std
 from shelfline.operators.reshape import day_columns, melt
-from shelfline.operators.series import histories, series_days
+from shelfline.operators.series import histories, series_days, spread_days
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
 
@@ -147,7 +147,7 @@ def sales_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> Da
     The deviation counts as at least one unit, so that a slow seller's single sale is no outlier.
     ``capped_sales`` is the nearest value within the limit.
     """
-    days = series_days(read_sales_panel(spark, data_dir))
+    days = spread_days(read_sales_panel(spark, data_dir))
     recent = {"roll_28": rolling_mean(days, 28), "roll_std_28": rolling_std(days, 28)}
     spread = F.greatest("roll_std_28", F.lit(1.0))
     return (

@@ -5,7 +5,16 @@ import re
 import pytest
 
 from shelfline.operators.series import series_days, spread_days
-from shelfline.plans import accuracy, families, features, neural, reports, stored_models, training
+from shelfline.plans import (
+    accuracy,
+    families,
+    features,
+    neural,
+    quality,
+    reports,
+    stored_models,
+    training,
+)
 from shelfline.plans.steps import features as feature_steps
 from shelfline.plans.steps import models, tables
 from shelfline.sources.panel import read_sales_panel
@@ -119,6 +128,7 @@ def test_only_the_sampled_rows_are_shuffled(no_small_tables, weekly_dir, written
     [
         accuracy.error_by_horizon,
         feature_steps.lag_ratios,
+        quality.sales_outliers,
     ],
 )
 def test_days_are_sorted_only_in_tasks_of_bounded_size(spark, shop_dir, capsys, job):
