@@ -131,6 +131,7 @@ def test_only_the_sampled_rows_are_shuffled(no_small_tables, weekly_dir, written
         quality.sales_outliers,
         feature_steps.rolling_std,
         feature_steps.lag_zscore,
+        feature_steps.lag_features,
     ],
 )
 def test_days_are_sorted_only_in_tasks_of_bounded_size(spark, shop_dir, capsys, job):
