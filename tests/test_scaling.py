@@ -132,6 +132,7 @@ def test_only_the_sampled_rows_are_shuffled(no_small_tables, weekly_dir, written
         feature_steps.rolling_std,
         feature_steps.lag_zscore,
         feature_steps.lag_features,
+        feature_steps.momentum,
     ],
 )
 def test_days_are_sorted_only_in_tasks_of_bounded_size(spark, shop_dir, capsys, job):
