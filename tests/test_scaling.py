@@ -40,7 +40,7 @@ def no_small_tables(spark):
 
 
 def assert_examples_stay_in_their_task(plans):
-    fitting = [plan for plan in plans if "ArrowEvalPython [fit(" in plan]
+    fitting = [plan for plan in plans if re.search(r"ArrowEvalPython .*\bfit\(", plan)]
     assert fitting
     for plan in fitting:
         above, gathered, below = plan.partition("partial_collect_list")
