@@ -1,11 +1,13 @@
 """The task-side learners against slow, obvious versions of the same methods."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfline.learners import recurrent
+from shelfline.learners import presets, recurrent
 from shelfline.learners.arima import fit_seasonal_arima
 from shelfline.learners.base import Problem
 from shelfline.learners.least_squares import solve_rows
@@ -64,6 +66,14 @@ def test_boosting_equals_an_exhaustive_search(limits):
         np.testing.assert_allclose(fit.pred, expected, atol=1e-5)
 
 
+def test_trees_within_their_leaf_limit_grow_by_whole_levels(monkeypatch):
+    monkeypatch.delattr("shelfline.learners.trees._next_to_split")
+    learner, one = replace(presets.SERIES_MODELS["lags_only"], trees=1), problem(5, rows=680)
+    mean = one.train_y.mean()
+    step = learner.learning_rate * exhaustive_tree(one.train_x, one.train_y - mean, learner)
+    np.testing.assert_allclose(learner.fit_predict([one])[0].pred, mean + step, atol=1e-6)
+
+
 def test_stored_trees_predict_like_the_fit_itself():
     learner = BoostedTrees(trees=20, max_leaves=6, max_depth=3, column_fraction=0.7)
     problems = [problem(1), problem(2, rows=400, distinct=500), problem(3, rows=1)]
