@@ -11,7 +11,7 @@ from shelfline.learners import presets, recurrent
 from shelfline.learners.arima import fit_seasonal_arima
 from shelfline.learners.base import Problem
 from shelfline.learners.least_squares import solve_rows
-from shelfline.learners.trees import BoostedTrees, RandomForest
+from shelfline.learners.trees import BoostedTrees, RandomForest, _best_cuts
 from tests.helpers import root_mean_square, smallest_norm_fit
 from tests.sample_data import weekly_sales
 
@@ -74,6 +74,25 @@ def test_trees_within_their_leaf_limit_grow_by_whole_levels(monkeypatch):
     np.testing.assert_allclose(learner.fit_predict([one])[0].pred, mean + step, atol=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("learner", "columns", "drawn"),
+    [
+        (presets.EXPERIMENT_MODEL, 16, 14),
+    ],
+)
+def test_a_tree_scores_only_the_cuts_of_its_own_columns(monkeypatch, learner, columns, drawn):
+    widths = set()
+
+    def noting_the_width(left, *args):
+        widths.add(left.shape[1])
+        return _best_cuts(left, *args)
+
+    monkeypatch.setattr("shelfline.learners.trees._best_cuts", noting_the_width)
+    x = np.random.default_rng(0).integers(0, 5, (200, columns)).astype(float)
+    replace(learner, trees=3).fit_predict([Problem(x, x.sum(axis=1), x)])
+    assert widths == {5 * drawn}
+
+
 def test_stored_trees_predict_like_the_fit_itself():
     learner = BoostedTrees(trees=20, max_leaves=6, max_depth=3, column_fraction=0.7)
     problems = [problem(1), problem(2, rows=400, distinct=500), problem(3, rows=1)]
