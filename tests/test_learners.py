@@ -78,6 +78,7 @@ def test_trees_within_their_leaf_limit_grow_by_whole_levels(monkeypatch):
     ("learner", "columns", "drawn"),
     [
         (presets.EXPERIMENT_MODEL, 16, 14),
+        (presets.PRICE_MODELS["boosted_full"], 11, 9),
     ],
 )
 def test_a_tree_scores_only_the_cuts_of_its_own_columns(monkeypatch, learner, columns, drawn):
