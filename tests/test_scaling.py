@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfline.operators.series import series_days, spread_days
+from shelfline.operators.series import deal_series, series_days, spread_days
 from shelfline.plans import (
     accuracy,
     families,
@@ -47,6 +47,10 @@ def assert_examples_stay_in_their_task(plans):
         assert gathered and "Exchange" not in above and re.search(DEALT_BY_SERIES, below)
 
 
+def assert_one_shuffle_by_series(plan):
+    assert plan.count("Exchange hashpartitioning") == 1 and re.search(DEALT_BY_SERIES, plan)
+
+
 def test_spread_days_are_the_distinct_rows(panel_of):
     rows = series("a", [0, 1, None, -2] * 40, skip={9}) + series("old", range(70), start=-18_260)
     panel = panel_of(rows, rows, series("a", [7, None]), series("a", [0], store="TX_1"))
@@ -140,3 +144,14 @@ def test_days_are_sorted_only_in_tasks_of_bounded_size(spark, shop_dir, capsys,
     plan = capsys.readouterr().out
     assert re.search(DEALT_BY_SERIES, plan) and "partial_bit_or" in plan
     assert "ObjectHashAggregate" not in plan
+
+
+def test_a_flood_of_copies_is_merged_before_it_is_dealt_out(panel_of, monkeypatch):
+    monkeypatch.setattr("shelfline.operators.series._ROWS_PER_TASK", 100)
+    panel = panel_of(series("a", [3]) * 200, series("b", [None]))
+    assert rows_of(deal_series(panel)) == [("a", day(0), 3), ("b", day(0), None)]
+
+
+def test_linear_fits_shuffle_the_sales_once(spark, weekly_dir, many_fits, written_plans):
+    training.linear_per_series(spark, weekly_dir)
+    assert_one_shuffle_by_series(written_plans[-1])
