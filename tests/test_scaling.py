@@ -155,3 +155,11 @@ def test_a_flood_of_copies_is_merged_before_it_is_dealt_out(panel_of, monkeypatc
 def test_linear_fits_shuffle_the_sales_once(spark, weekly_dir, many_fits, written_plans):
     training.linear_per_series(spark, weekly_dir)
     assert_one_shuffle_by_series(written_plans[-1])
+
+
+def test_a_resumed_batch_groups_weeks_in_dealt_tasks(spark, make_dir, written_plans):
+    source = make_dir(sales_panel=series("a", range(9)), run_records=[])
+    result = training.resume_batch_training(spark, source)
+    assert rows_of(result, "id", "outcome") == [("a", "failed")]
+    weekly = next(plan for plan in written_plans if "week_sales" in plan)
+    assert re.search(DEALT_BY_SERIES, weekly)
