@@ -6,7 +6,11 @@ A batch looks up the keys that it names and writes only their new rows, as chang
 into the table's files every ``fold_every`` batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.columns import MONTH_FOLDERS
@@ -14,13 +18,14 @@ from shelfline.functions.arrays import array_mean, array_std, from_end, last_n
 from shelfline.functions.dates import date_parts
 from shelfline.functions.parsing import finite
 from shelfline.operators.selection import in_month_folders, series_in
-from shelfline.operators.series import histories, last_date
+from shelfline.operators.series import deal_series, histories, last_date
 from shelfline.sources.changes import FOLD_EVERY, ChangeLog, KeyedTable
 from shelfline.sources.partitioned import PartitionedTable
 from shelfline.streaming.arrivals import FORECAST_SCHEMA, SALES_SCHEMA, Inbox, catch_up, each_batch
 from shelfline.workspace import cached
 
 _LONGEST_WINDOW = 56
+_MAX_BROADCAST_KEYS = 500_000
 _SERIES_DAY, _MODEL_DAY = ["id", "date"], ["model", "date"]
 # What one pair of a forecast and its actual adds to the sums of its model and day.
 _ERROR_TERMS = {
@@ -82,10 +87,42 @@ def stream_next_day_features(
     return table.read().drop("history", "bucket")
 
 
+def _rows_by_date(rows: DataFrame) -> dict[dt.date, int]:
+    return dict(rows.groupBy("date").count().collect())
+
+
+def _touched_by(batch: DataFrame, arrived: Mapping[dt.date, int], known: DataFrame) -> DataFrame:
+    """At least those ``known`` rows that share a series and day with the batch, found in place.
+
+    A few late rows touch many old dates. On those, their keys are looked up by a broadcast. Dates
+    for which too many rows have ``arrived`` are taken whole.
+    """
+    stored = _rows_by_date(known)
+    thin = sorted((date for date in stored if 2 * arrived[date] < stored[date]), key=arrived.get)
+    so_far = accumulate(arrived[date] for date in thin)
+    looked_up = [date for date, keys in zip(thin, so_far) if keys <= _MAX_BROADCAST_KEYS]
+    if not looked_up:
+        return known
+    is_looked_up = F.col("date").isin(looked_up)
+    keys = F.broadcast(batch.where(is_looked_up).select(*_SERIES_DAY))
+    found = known.where(is_looked_up).join(keys, _SERIES_DAY, "left_semi")
+    return known.where(~is_looked_up).unionByName(found)
+
+
+def _marked_new(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of both, dealt out by series. A row ``is_new`` unless it is ``known``."""
+    both = known.withColumn("seen", F.lit(True)).unionByName(batch, allowMissingColumns=True)
+    dealt = deal_series(both, both.drop(*_SERIES_DAY, "sales", *MONTH_FOLDERS).columns)
+    once = dealt.withColumns(date_parts(*MONTH_FOLDERS)).groupBy(*batch.columns)
+    return once.agg((F.count("seen") == 0).alias("is_new"))
+
+
 def _new_error_sums(rows: DataFrame) -> DataFrame:
     """Add up the pairs of forecast and actual of which at least one side ``is_new``."""
-    actuals = rows.where("sales IS NOT NULL").selectExpr("id", "date", "sales", "is_new AS new_day")
-    pairs = rows.where("pred IS NOT NULL").drop("sales").join(actuals, _SERIES_DAY)
+    actual = F.expr("if(sales IS NULL, NULL, struct(sales, is_new AS new_day))")
+    actuals = F.collect_list(actual).over(Window.partitionBy("date", "id"))
+    forecasts = rows.withColumn("actuals", actuals).where("pred IS NOT NULL AND id IS NOT NULL")
+    pairs = forecasts.select(*_MODEL_DAY, "pred", "is_new", F.inline("actuals"))
     sums = (F.expr(f"sum({term}) AS {name}") for name, term in _ERROR_TERMS.items())
     return pairs.where("is_new OR new_day").groupBy(*_MODEL_DAY).agg(*sums)
 
@@ -130,16 +167,14 @@ def stream_forecast_accuracy(
     accuracy = KeyedTable(files, _MODEL_DAY, _ACCURACY_SCHEMA, fold_every)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        dates = [date for (date,) in batch.select("date").distinct().collect()]
-        if not dates:
+        arrived = _rows_by_date(batch)
+        if not (dates := list(arrived)):
             return
         known = in_month_folders(received.read(arrivals.schema), min(dates), max(dates))
         if (waiting := recent.read()) is not None:
             known = known.unionByName(waiting.drop("version"))
-        known = series_in(known.where(F.col("date").isin(dates)), batch, _SERIES_DAY)
-        both = known.withColumn("seen", F.lit(True)).unionByName(batch, allowMissingColumns=True)
-        once = both.groupBy(*batch.columns).agg((F.count("seen") == 0).alias("is_new"))
-        with cached(once) as rows:
+        known = _touched_by(batch, arrived, known.where(F.col("date").isin(dates)))
+        with cached(_marked_new(batch, known).sortWithinPartitions("date", "id")) as rows:
             accuracy.upsert(_with_sums_added(accuracy.read(), _new_error_sums(rows), batch_id))
             recent.append(rows.where("is_new").drop("is_new").sortWithinPartitions("date", "id"))
         recent.fold(lambda log: received.append(log.drop("version")), fold_every)

@@ -152,3 +152,20 @@ def test_forecasts_and_sales_pair_up_whichever_comes_first(spark, deliver, tmp_p
     deliver("forecast_log", [("a", "m", day(22), day(29), 17.0)])
     with writing_only(1, tmp_path / "received"), writing_only(1, tmp_path / "accuracy"):
         assert rows_of(catch_up()) == [("m", day(29), 2, 20, 4.0, 5.0), second_day]
+
+
+def test_a_batch_meets_the_known_rows_in_one_shuffle(spark, capsys):
+    schema = "id string, model string, date date, pred double, sales bigint, year int, month int"
+    date, folder = day(3), (day(3).year, day(3).month)
+    actuals = [(name, None, date, None, 10, *folder) for name in "abcdefghij"]
+    late = [("a", "m", date, 13.0, None, *folder), (None, "m", date, 1.0, None, *folder)]
+    unnamed = (None, None, date, None, 5, *folder)
+    batch = spark.createDataFrame([*late, actuals[0], unnamed], schema)
+    known = forecasting._touched_by(batch, {date: 4}, spark.createDataFrame(actuals, schema))
+    assert rows_of(known, "id") == [("a",)]
+
+    sums = forecasting._new_error_sums(forecasting._marked_new(batch, known))
+    sums.explain()
+    above, _, below = capsys.readouterr().out.partition("partial_sum")
+    assert above.count("Exchange hashpartitioning") == below.count("Exchange hashpartitioning") == 1
+    assert rows_of(sums) == [("m", date, 1, 10, 3.0, 9.0)]
