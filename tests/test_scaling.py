@@ -163,3 +163,14 @@ def test_a_resumed_batch_groups_weeks_in_dealt_tasks(spark, make_dir, written_pl
     assert rows_of(result, "id", "outcome") == [("a", "failed")]
     weekly = next(plan for plan in written_plans if "week_sales" in plan)
     assert re.search(DEALT_BY_SERIES, weekly)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.features_horizon_safe,
+    ],
+)
+def test_days_travel_once_to_tasks_sized_by_rows(spark, awkward_dir, capsys, job):
+    job(spark, awkward_dir).explain()
+    assert_one_shuffle_by_series(capsys.readouterr().out)
