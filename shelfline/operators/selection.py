@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.columns import SERIES_KEYS
-from shelfline.operators.series import mean_sales
+from shelfline.operators.series import deal_series, mean_sales
 from shelfline.workspace import materialize
 
 # So many ids make a hash table of about a hundred megabytes.
@@ -76,9 +76,28 @@ def best_selling_first() -> list[Column]:
     return [F.col("mean_sales").desc_nulls_last(), F.col("id")]
 
 
+def _contenders(panel: DataFrame, count: int) -> DataFrame:
+    """The rows of all series that may be among the ``count`` best sellers.
+
+    Any ``count`` series set a bar with their exact means, and a series whose best day is below it
+    cannot reach it. Copies do not change a best day, so only the others need to lose theirs.
+    """
+    rough = F.avg("sales").alias("mean_sales"), F.max("sales").alias("best_day")
+    series = materialize(panel.groupBy("id").agg(*rough))
+    likely = series.orderBy(*best_selling_first()).limit(count).hint("broadcast")
+    exact = mean_sales(series_in(panel, likely))
+    known, bar = exact.agg(F.count("mean_sales"), F.min("mean_sales").cast("double")).first()
+    if bar is None or known < count:
+        return panel
+    # Rounding can lift a mean a little above the largest of its values.
+    within_reach = series.where(F.col("best_day") >= bar - 1e-6 * (1 + abs(bar)))
+    return series_in(panel, counted_ids(within_reach))
+
+
 def best_sellers(panel: DataFrame, count: int) -> DataFrame:
     """The ``count`` series with the highest mean sales: ``id, rank, mean_sales, days``."""
-    leaders = mean_sales(panel).orderBy(*best_selling_first()).limit(count)
+    means = mean_sales(deal_series(_contenders(panel, count)))
+    leaders = means.orderBy(*best_selling_first()).limit(count)
     rank = F.row_number().over(Window.orderBy(*best_selling_first()))
     return leaders.select("id", rank.alias("rank"), "mean_sales", "days")
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfline.operators import selection
 from shelfline.operators.series import deal_series, series_days, spread_days
 from shelfline.plans import (
     accuracy,
@@ -174,3 +175,11 @@ def test_a_resumed_batch_groups_weeks_in_dealt_tasks(spark, make_dir, written_pl
 def test_days_travel_once_to_tasks_sized_by_rows(spark, awkward_dir, capsys, job):
     job(spark, awkward_dir).explain()
     assert_one_shuffle_by_series(capsys.readouterr().out)
+
+
+def test_best_sellers_are_exact_though_only_contenders_lose_their_copies(panel_of):
+    flattered = series("flattered", [9, 0, 0]) + series("flattered", [9]) * 50
+    panel = panel_of(flattered, series("steady", [5, 5]), series("slow", [2]), series("x", [None]))
+    assert set(rows_of(selection._contenders(panel, 1), "id")) == {("flattered",), ("steady",)}
+    assert selection.best_seller_ids(panel, 1) == ["steady"]
+    assert selection.best_seller_ids(panel, 4) == ["steady", "flattered", "slow", "x"]
