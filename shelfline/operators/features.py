@@ -131,14 +131,16 @@ def panel_feature_rows(
     calendar: DataFrame | None = None,
     labels: Sequence[str] = (),
     tasks: int | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Every day of every series, warm-up included, with the features of all feature sets.
 
     Without a calendar, events and benefit days come from the panel's own columns, if it has them.
-    ``labels`` names further panel columns to keep. Given ``tasks``, series are dealt over so many.
+    ``labels`` names further panel columns to keep. Given ``tasks``, series are dealt over so many;
+    with ``spread``, over as many as keep each of them small.
     """
     carry = [*occasion_inputs(panel, calendar), *labels]
-    days = spread_days(panel, carry, tasks) if tasks else series_days(panel, carry=carry)
+    days = spread_days(panel, carry, tasks) if tasks or spread else series_days(panel, carry=carry)
     return with_panel_features(days, calendar)
 
 

@@ -6,15 +6,14 @@ from shelfline.columns import SERIES_KEYS
 from shelfline.functions.dates import date_parts
 from shelfline.functions.windows import running_sales
 from shelfline.operators import features
-from shelfline.operators.series import distinct_days, series_days, tasks_for
+from shelfline.operators.series import distinct_days, series_days
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.postings import read_exports
 from shelfline.sources.tables import read_table
 
 
 def _from_sales(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    panel = read_sales_panel(spark, data_dir)
-    rows = features.panel_feature_rows(panel, tasks=tasks_for(panel))
+    rows = features.panel_feature_rows(read_sales_panel(spark, data_dir), spread=True)
     return rows.select("id", "date", "sales", *names)
 
 
