@@ -11,6 +11,7 @@ from shelfline.plans import (
     families,
     features,
     neural,
+    pooled,
     quality,
     reports,
     stored_models,
@@ -20,6 +21,7 @@ from shelfline.plans.steps import features as feature_steps
 from shelfline.plans.steps import models, tables
 from shelfline.sources.panel import read_sales_panel
 from shelfline.sources.tables import read_table
+from shelfline.workspace import cached
 from tests.helpers import rows_of
 from tests.sample_data import day, series, update
 
@@ -187,3 +189,20 @@ def test_best_sellers_are_exact_though_only_contenders_lose_their_copies(panel_o
     assert set(rows_of(selection._contenders(panel, 1), "id")) == {("flattered",), ("steady",)}
     assert selection.best_seller_ids(panel, 1) == ["steady"]
     assert selection.best_seller_ids(panel, 4) == ["steady", "flattered", "slow", "x"]
+
+
+def assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return cached(rows.limit(0))
+
+    monkeypatch.setattr("shelfline.operators.pooled.cached", explained)
+    monkeypatch.setattr("shelfline.operators.pooled._MIN_TASK_ROWS", 1)
+    job(spark, make_dir(sales_panel=series("a", range(28)), sell_prices=[]))
+    above, windows, below = capsys.readouterr().out.partition("Window")
+    assert windows and "Exchange" not in above and re.search(DEALT_BY_SERIES, below)
+
+
+def test_the_global_model_never_shuffles_examples(spark, make_dir, monkeypatch, capsys):
+    job = pooled.global_boosted_model
+    assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkeypatch, capsys)
