@@ -206,3 +206,8 @@ def assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkey
 def test_the_global_model_never_shuffles_examples(spark, make_dir, monkeypatch, capsys):
     job = pooled.global_boosted_model
     assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkeypatch, capsys)
+
+
+def test_the_pooled_comparison_never_shuffles_examples(spark, make_dir, monkeypatch, capsys):
+    job = pooled.pooled_model_comparison
+    assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkeypatch, capsys)
