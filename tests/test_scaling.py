@@ -211,3 +211,8 @@ def test_the_global_model_never_shuffles_examples(spark, make_dir, monkeypatch,
 def test_the_pooled_comparison_never_shuffles_examples(spark, make_dir, monkeypatch, capsys):
     job = pooled.pooled_model_comparison
     assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkeypatch, capsys)
+
+
+def test_choosing_the_best_model_never_shuffles_examples(spark, make_dir, monkeypatch, capsys):
+    job = pooled.persist_best_and_forecast
+    assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkeypatch, capsys)
