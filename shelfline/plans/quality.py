@@ -147,7 +147,7 @@ def sales_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> Da
     The deviation counts as at least one unit, so that a slow seller's single sale is no outlier.
     ``capped_sales`` is the nearest value within the limit.
     """
-    days = spread_days(read_sales_panel(spark, data_dir))
+    days = spread_days(read_sales_panel(spark, data_dir, portioned=True))
     recent = {"roll_28": rolling_mean(days, 28), "roll_std_28": rolling_std(days, 28)}
     spread = F.greatest("roll_std_28", F.lit(1.0))
     return (

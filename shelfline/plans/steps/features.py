@@ -13,8 +13,8 @@ from shelfline.sources.tables import read_table
 
 
 def _from_sales(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    rows = features.panel_feature_rows(read_sales_panel(spark, data_dir), spread=True)
-    return rows.select("id", "date", "sales", *names)
+    panel = read_sales_panel(spark, data_dir, portioned=True)
+    return features.panel_feature_rows(panel, spread=True).select("id", "date", "sales", *names)
 
 
 def _from_calendar(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the jobs shuffle and store stays narrow, in tasks that are sized by rows."""
 
 import re
+import statistics
 
 import pytest
 
@@ -216,3 +217,28 @@ def test_the_pooled_comparison_never_shuffles_examples(spark, make_dir, monkeypa
 def test_choosing_the_best_model_never_shuffles_examples(spark, make_dir, monkeypatch, capsys):
     job = pooled.persist_best_and_forecast
     assert_examples_are_cached_where_they_are_built(job, spark, make_dir, monkeypatch, capsys)
+
+
+def test_a_large_panel_is_read_in_portions_before_its_shuffle(spark, weekly_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    whole, settings = read_sales_panel(session, weekly_dir), session.conf.getAll
+    wanted, read_tasks = rows_of(feature_steps.lag_zscore(session, weekly_dir)), []
+
+    def noting_tasks(panel, *arguments):
+        read_tasks.append(panel.rdd.getNumPartitions())
+        return deal_series(panel, *arguments)
+
+    monkeypatch.setattr("shelfline.operators.series.deal_series", noting_tasks)
+    monkeypatch.setattr("shelfline.sources.panel._ROWS_PER_READ", whole.count() // 10)
+    result = feature_steps.lag_zscore(session, weekly_dir)
+    assert read_tasks[0] >= 10 > whole.rdd.getNumPartitions() and rows_of(result) == wanted
+    assert result.sparkSession is session and session.conf.getAll == settings
+
+
+def test_deviations_are_exact_before_during_and_after_bulk_orders(spark, make_dir):
+    sales = [1, 2**18, -3] * 10 + [5 * 10**9, -(2**18) - 1] + [0, 4] * 20
+    rows = feature_steps.rolling_std(spark, make_dir(sales_panel=series("a", sales)))
+    wanted = [statistics.stdev(sales[end - 28 : end]) for end in range(28, len(sales))]
+    found = [row.roll_std_28 for row in rows.orderBy("date").collect()[28:]]
+    assert found == pytest.approx(wanted, rel=1e-14)
