@@ -93,11 +93,16 @@ def deal_series(panel: DataFrame, carry: Sequence[str] = (), tasks: int | None =
 
 def _set_days(sets: DataFrame) -> DataFrame:
     values = sets.drop("id", "block", "day_mask").columns
+    # Most bits of a mask are not set, so a byte's days are looked up instead of tried one by one.
+    bits = (", ".join(str(bit) for bit in range(8) if byte >> bit & 1) for byte in range(256))
+    of_byte = f"array({', '.join(f'array({own})' for own in bits)})"
     return (
         sets.sortWithinPartitions("id", "block")
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
-        .where("getbit(day_mask, slot) = 1")
-        .select("id", F.date_add("block", "slot").alias("date"), *values)
+        .withColumn("byte_start", F.explode(F.lit(list(range(0, _BLOCK_DAYS, 8)))))
+        .withColumn("day_byte", F.expr("int(shiftright(day_mask, byte_start) & 255)"))
+        .where("day_byte > 0")
+        .withColumn("slot", F.explode(F.expr(f"{of_byte}[day_byte]")))
+        .select("id", F.expr("date_add(block, byte_start + slot) AS date"), *values)
     )
 
 

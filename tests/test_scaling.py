@@ -242,3 +242,12 @@ def test_deviations_are_exact_before_during_and_after_bulk_orders(spark, make_di
     wanted = [statistics.stdev(sales[end - 28 : end]) for end in range(28, len(sales))]
     found = [row.roll_std_28 for row in rows.orderBy("date").collect()[28:]]
     assert found == pytest.approx(wanted, rel=1e-14)
+
+
+def test_unpacking_days_makes_few_rows_only_to_drop_them(spark, make_dir, capsys):
+    source = make_dir(sales_panel=series("a", range(130)))
+    rows = feature_steps.lag_features(spark, source)
+    assert rows_of(rows.dropna(), "date", "lag_28") == [(day(n), n - 28) for n in range(28, 130)]
+    rows.explain()
+    tried = re.findall(r"Generate explode\(\[([\d,]+)\]\)", capsys.readouterr().out)
+    assert tried and all(len(slots.split(",")) <= 8 for slots in tried)
