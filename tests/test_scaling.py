@@ -251,3 +251,15 @@ def test_unpacking_days_makes_few_rows_only_to_drop_them(spark, make_dir, capsys
     rows.explain()
     tried = re.findall(r"Generate explode\(\[([\d,]+)\]\)", capsys.readouterr().out)
     assert tried and all(len(slots.split(",")) <= 8 for slots in tried)
+
+
+def test_portions_keep_momentum_when_the_cluster_has_changed(
+    spark, awkward_dir, set_parallelism, monkeypatch, capsys
+):
+    wanted = rows_of(feature_steps.momentum(spark, awkward_dir))
+    set_parallelism(3)
+    monkeypatch.setattr("shelfline.sources.panel._ROWS_PER_READ", 50)
+    rows = feature_steps.momentum(spark, awkward_dir)
+    rows.explain()
+    assert_one_shuffle_by_series(capsys.readouterr().out)
+    assert rows_of(rows) == wanted
