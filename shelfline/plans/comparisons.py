@@ -17,6 +17,7 @@ from shelfline.operators.features import PRICE_FEATURE_SETS, lag_window_features
 from shelfline.operators.fitting import (
     Recipe,
     fit_models,
+    fit_tasks,
     gather_examples,
     prediction_rows,
     score_fits,
@@ -79,7 +80,9 @@ def fit_exports(
         features = PRICE_FEATURE_SETS[name]
         usable = is_complete(features if name == "boosted_full" else [])
         recipes[name] = Recipe(learner, features, usable)
-    examples = gather_examples(price_feature_rows(exports), EXPORT_KEYS, recipes)
+    fits = estimate_series(exports, "export_name") * len(recipes)
+    dealt = exports.repartition(fit_tasks(exports.sparkSession, fits), *EXPORT_KEYS)
+    examples = gather_examples(price_feature_rows(dealt), EXPORT_KEYS, recipes)
     keeps_gaps = F.col("model") != "linear"
     splits = with_parts(holdout(examples, test_rows)).withColumns(
         {
@@ -87,7 +90,7 @@ def fit_exports(
             for part in ("train", "test")
         }
     )
-    return fit_models(splits, recipes, estimate_series(exports, "export_name") * len(recipes))
+    return fit_models(splits, recipes, fits, dealt=True)
 
 
 def price_model(

@@ -18,13 +18,14 @@ from shelfline.columns import (
 from shelfline.functions.dates import BENEFIT_FLAGS
 from shelfline.functions.parsing import NULL_MARKER
 from shelfline.operators.ranking import with_position
+from shelfline.sources.tables import reading_session
 from shelfline.workspace import require_replaceable
 
 # Quotes are doubled inside quoted cells. A null value that no cell holds keeps "" apart from null.
 READ_OPTIONS = {"escape": '"', "nullValue": "\x00"}
 # Spark only counts the cells of a line if it parses them all, whichever a query goes on to use.
 _KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed_line", "columnPruning": False}
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -91,17 +92,26 @@ def read_export_lines(spark: SparkSession, path: str, multiline: bool = False) -
     not have five cells is also kept whole in ``malformed_line``.
     """
     schema = ", ".join(f"{name} string" for name in (*EXPORT_CELLS, "malformed_line"))
-    reader = spark.read.options(**READ_OPTIONS, **_KEEP_MALFORMED)
+    # Left alone, Spark starts a task to list each folder, and another to read every 32 files.
+    many_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.files.openCostInBytes": 256 << 10,
+    }
+    reader = reading_session(spark, many_files).read.options(**READ_OPTIONS, **_KEEP_MALFORMED)
     lines = reader.csv(path, schema, multiLine=multiline, recursiveFileLookup=True)
     folder = _unescape(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2)))
     prefix = "export_name="
     name = F.when(folder.startswith(prefix), _unescape(F.substr(folder, F.lit(len(prefix) + 1))))
-    return lines.select(name.otherwise(folder).alias("export_name"), "*")
+    named = lines.select(name.otherwise(folder).alias("export_name"), "*")
+    # A union belongs to the session of its first part.
+    return spark.createDataFrame([], named.schema).limit(0).union(named)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """An overwriting CSV writer that leaves the text of every cell as it is."""
-    return rows.write.format("csv").mode("overwrite").options(**_WRITE_OPTIONS)
+    return rows.write.format("csv").mode("overwrite").options(**WRITE_OPTIONS)
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:

@@ -6,7 +6,7 @@ from shelfline.config import FeedConfig
 from shelfline.operators.cleaning import Screened, screen_export_lines, screen_postings
 from shelfline.sources.csv_files import read_export_lines, read_text_cells
 from shelfline.sources.tables import read_table, table_path, write_table
-from shelfline.workspace import output_folder
+from shelfline.workspace import materialize, output_folder
 
 
 def table_config(data_dir: str, table: str = "sales_feed", **settings) -> FeedConfig:
@@ -52,9 +52,10 @@ def accept_exports(
 ) -> DataFrame:
     """The usable lines of export files, after writing the others to ``rejected_path``.
 
-    With ``strict``, a single rejected line fails the job.
+    With ``strict``, a single rejected line fails the job. Each file is opened once.
     """
-    accepted, rejected = screen_export_lines(read_export_lines(spark, export_dir, multiline))
+    lines = materialize(read_export_lines(spark, export_dir, multiline))
+    accepted, rejected = screen_export_lines(lines)
     quarantined = write_table(rejected, rejected_path)
     if strict and (count := quarantined.count()):
         raise ValueError(f"{count} export line(s) were rejected; see {rejected_path}")

@@ -1,7 +1,7 @@
 """Plain Parquet tables: the named inputs in a data folder, and job outputs."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def reading_session(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    """A copy of a session with other ``settings`` for reading files."""
+    reader = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if reader.conf.get(name, None) != value:
+            # Settings of the whole application cannot be copied, and need not be.
+            with suppress(AnalysisException):
+                reader.conf.set(name, value)
+    return reader
+
+
 def read_in_portions(
     spark: SparkSession, read: Callable[[SparkSession], DataFrame], rows_per_task: int
 ) -> DataFrame:
@@ -35,15 +46,9 @@ def read_in_portions(
     waves = math.ceil(rows.count() / (rows_per_task * cores))
     if waves <= 1:
         return rows
-    reader = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if reader.conf.get(name, None) != value:
-            # Settings of the whole application cannot be copied, and need not be.
-            with suppress(AnalysisException):
-                reader.conf.set(name, value)
-    reader.conf.set(_READ_TASKS, max(waves * cores, int(spark.conf.get(_READ_TASKS, None) or 0)))
+    tasks = max(waves * cores, int(spark.conf.get(_READ_TASKS, None) or 0))
     # A union belongs to the session of its first part.
-    return rows.limit(0).union(read(reader))
+    return rows.limit(0).union(read(reading_session(spark, {_READ_TASKS: tasks})))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -25,6 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path on a disk or a mount; ``None`` in any other store."""
+    files, location = _locate(spark, path)
+    address = files.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     files, location = _locate(spark, path)

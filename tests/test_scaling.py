@@ -5,12 +5,15 @@ import statistics
 
 import pytest
 
+from shelfline.learners.least_squares import LeastSquares
 from shelfline.operators import selection
 from shelfline.operators.series import deal_series, series_days, spread_days
 from shelfline.plans import (
     accuracy,
+    comparisons,
     families,
     features,
+    ingest,
     neural,
     pooled,
     quality,
@@ -21,8 +24,9 @@ from shelfline.plans import (
 from shelfline.plans.steps import features as feature_steps
 from shelfline.plans.steps import models, tables
 from shelfline.sources.panel import read_sales_panel
+from shelfline.sources.postings import read_exports
 from shelfline.sources.tables import read_table
-from shelfline.workspace import cached
+from shelfline.workspace import cached, materialize
 from tests.helpers import rows_of
 from tests.sample_data import day, series, update
 
@@ -263,3 +267,28 @@ def test_portions_keep_momentum_when_the_cluster_has_changed(
     rows.explain()
     assert_one_shuffle_by_series(capsys.readouterr().out)
     assert rows_of(rows) == wanted
+
+
+def test_many_small_exports_are_read_once_in_few_tasks(spark, tmp_path, written_plans):
+    for number in range(200):
+        (tmp_path / f"item_{number}").mkdir()
+        (tmp_path / f"item_{number}" / "part.csv").write_text(f"2020-01-01,{number},1,1,1\n")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small_exports")
+    try:
+        loaded = ingest.load_price_export(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small_exports"))
+    assert 0 < sum(tracker.getStageInfo(n).numTasks for job in jobs for n in job.stageIds) < 20
+    assert sum(plan.count("FileScan csv") for plan in written_plans) == 1
+    assert rows_of(loaded, "sales", "export_name") == rows_of(
+        spark.range(200).selectExpr("id", "concat('item_', id)")
+    )
+    assert loaded.sparkSession is spark
+
+
+def test_price_examples_are_built_where_they_are_fitted(spark, shop_dir, written_plans, many_fits):
+    materialize(comparisons.fit_exports(read_exports(spark, shop_dir), {"linear": LeastSquares()}))
+    above, gathered, below = written_plans[-1].partition("partial_collect_list")
+    assert gathered and "Exchange" not in above and below.count("Exchange") == 1
