@@ -4,6 +4,7 @@ import os
 import signal
 from contextlib import contextmanager
 from functools import partial
+from threading import Semaphore
 
 import numpy as np
 import pandas as pd
@@ -146,6 +147,26 @@ def test_a_stopped_batch_keeps_its_fits_and_makes_only_the_rest(spark, weekly_di
     assert set(varying.index[varying]) == before - {"constant"}
 
 
+def test_the_next_parts_are_fitted_while_one_is_logged(spark, weekly_dir, monkeypatch):
+    fit, log, begun, ahead = training._fit_holdouts, RunBatch.log, Semaphore(0), []
+
+    def counted_fit(*args):
+        begun.release()
+        return fit(*args)
+
+    def waiting_log(*args):
+        if not ahead:
+            ahead.extend(begun.acquire(timeout=seconds) for seconds in (10, 10, 10, 1))
+        log(*args)
+
+    monkeypatch.setattr(training, "_fit_holdouts", counted_fit)
+    monkeypatch.setattr(RunBatch, "log", waiting_log)
+    settings = {"features": ["dow"], "learner": LeastSquares(), "fits_per_core": 2}
+    result = training.train_named_experiment(spark, weekly_dir, **settings).toPandas()
+    assert ahead == [True, True, True, False]
+    assert len(result) == result.id.nunique() == 14
+
+
 def test_a_named_experiment_resumes_and_leaves_other_names_alone(spark, weekly_dir, tmp_path):
     train = partial(training.train_named_experiment, spark, weekly_dir, str(tmp_path))
     other = rows_of(train("weekday", ["dow"], learner=LeastSquares()))
